@@ -129,3 +129,62 @@ def profile_by_key(cleaned: dict[str, DataFrame], multiplicity: bool = False) ->
             part = keyed.withColumn(f"_m_{name}", F.lit(1))
         profile = part if profile is None else profile.join(part, ["_k_state", "_k_city"], "full_outer")
     return profile
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+# Independent statements of the cleaning rules, used by the tests to check the jobs above.
+
+_NUMBER_RE = r"[+-]?[0-9]+(\.[0-9]+)?"
+
+
+def _strip_sql(col: str) -> str:
+    out = col
+    for token in (" city", " town", " CDP"):
+        out = f"regexp_replace({out}, '^(?:{token})+|(?:{token})+$', '', 'g')"
+    return out
+
+
+def accepted_sql(dim: Dimension) -> str:
+    """DuckDB: rows of the raw table with every measure a marker or a number, measures as DOUBLE."""
+    valid = " AND ".join(f"({m} IS NULL OR {m} IN ('', '-', '(X)') OR regexp_full_match({m}, '{_NUMBER_RE}'))"
+                         for m in dim.raw_measures)
+    measures = ", ".join(
+        f"CASE WHEN regexp_full_match({r}, '{_NUMBER_RE}') THEN TRY_CAST({r} AS DOUBLE) END AS {m}"
+        for r, m in zip(dim.raw_measures, dim.measures))
+    return f"SELECT state, city, {measures} FROM {dim.table} WHERE {valid}"
+
+
+def normalized_sql(dim: Dimension) -> str:
+    measures = ", ".join(dim.measures)
+    strip = _strip_sql("city")
+    return (f"SELECT state, city, {strip} AS city_cleaned, {measures}, state || '-' || {strip} AS id "
+            f"FROM ({accepted_sql(dim)})")
+
+
+def _preference_sql(dim: Dimension) -> str:
+    measures = ", ".join(f"{m} ASC NULLS LAST" for m in dim.measures)
+    return ("CASE WHEN city LIKE '%CDP%' THEN 3 WHEN city LIKE '% city' THEN 0 "
+            f"WHEN city LIKE '% town' THEN 1 ELSE 2 END, city, {measures}, state")
+
+
+def cleaned_sql(dim: Dimension) -> str:
+    """DuckDB: one preferred row per place, in the job's output column order."""
+    cols = "state, city, city_cleaned, " + ", ".join(dim.measures) + ", id"
+    label = ""
+    if dim.name == "race_share":
+        label = (", CASE WHEN share_black < 50 THEN 'Black_minority' "
+                 "WHEN share_black >= 50 THEN 'Black_majority' END AS black_pop_ratio")
+    return (f"SELECT {cols}{label} FROM ({normalized_sql(dim)}) "
+            f"QUALIFY row_number() OVER (PARTITION BY lower(strip_accents(state)), "
+            f"lower(strip_accents(city_cleaned)) ORDER BY {_preference_sql(dim)}) = 1")
+
+
+def literal_sql(dim: Dimension) -> str:
+    """DuckDB: the original procedure's de-duplication."""
+    norm = normalized_sql(dim)
+    return (f"WITH n AS ({norm}), "
+            f"picked AS (SELECT city FROM n QUALIFY count(*) OVER (PARTITION BY lower(strip_accents(id))) >= 2 "
+            f"AND row_number() OVER (PARTITION BY lower(strip_accents(id)) ORDER BY {_preference_sql(dim)}) = 1), "
+            f"doomed AS (SELECT DISTINCT lower(strip_accents(CASE WHEN lower(city) LIKE '%cdp%' THEN city "
+            f"ELSE regexp_replace(city, '^(?: city)+|(?: city)+$', '', 'g') || ' CDP' END)) AS k FROM picked) "
+            f"SELECT * FROM n WHERE lower(strip_accents(city)) NOT IN (SELECT k FROM doomed) OR city IS NULL")

@@ -156,3 +156,50 @@ def incident_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, quarantine = split_valid(_incidents(spark, data_dir))
     store_table(accepted, "incidents_accepted")
     return store_table(quarantine, "incidents_quarantine")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+_DAY_US = 86_400_000_000
+_INCIDENT_COLS = ", ".join(INCIDENT_COLUMNS)
+
+REFERENCE_SQL = {
+    "incidents_by_state_race": "SELECT state, upper(race) AS race, count(*) AS n FROM incidents GROUP BY 1, 2",
+    "incidents_per_year": ("SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS n, count(DISTINCT id) AS n_ids "
+                           "FROM incidents GROUP BY 1"),
+    "incidents_monthly_by_race": ("SELECT CAST(date_trunc('month', date) AS DATE) AS month, upper(race) AS race, "
+                                  "count(*) AS n FROM incidents WHERE date IS NOT NULL GROUP BY 1, 2"),
+    "body_camera_by_race": ("SELECT upper(race) AS race, count(*) AS n, count(*) FILTER (WHERE body_camera = 'TRUE') "
+                            "AS n_camera, CAST(n_camera AS DOUBLE) / n AS share FROM incidents GROUP BY 1"),
+    "threat_by_mental_illness": ("SELECT threat_level, signs_of_mental_illness, count(*) AS n FROM incidents "
+                                 "GROUP BY 1, 2"),
+    "age_profile_by_race": (
+        "SELECT upper(race) AS race, count(*) AS n, count(a) AS n_known, avg(a) AS avg_age, "
+        "CAST(min(a) AS INTEGER) AS min_age, CAST(max(a) AS INTEGER) AS max_age FROM (SELECT race, "
+        "CASE WHEN regexp_full_match(age, '[0-9]{1,3}') THEN CAST(age AS INTEGER) END AS a FROM incidents) GROUP BY 1"),
+    "top_places_by_incidents": (
+        "SELECT CAST(rank AS INTEGER) AS rank, place_key, n FROM (SELECT place_key, n, row_number() OVER "
+        "(ORDER BY n DESC, place_key) AS rank FROM (SELECT lower(strip_accents(state || '-' || city)) AS place_key, "
+        "count(*) AS n FROM incidents GROUP BY 1)) WHERE rank <= 20"),
+    "late_arrivals": (
+        f"SELECT id, date, received_at, CAST(floor(epoch_us(received_at) / {_DAY_US}) - (date - DATE '1970-01-01') "
+        f"AS INTEGER) AS delay_days FROM incidents WHERE date IS NOT NULL AND epoch_us(received_at) >= "
+        f"(date - DATE '1970-01-01' + 31) * {_DAY_US}"),
+    "incident_current": (f"SELECT {_INCIDENT_COLS} FROM incidents WHERE id IS NOT NULL QUALIFY row_number() OVER "
+                         f"(PARTITION BY id ORDER BY received_at DESC) = 1"),
+    "incident_validate": (
+        f"SELECT * FROM (SELECT {_INCIDENT_COLS}, list_sort(list_filter([CASE WHEN age <> '' AND NOT "
+        f"regexp_full_match(age, '[0-9]{{1,3}}') THEN 'age_invalid' END, CASE WHEN date IS NULL THEN 'date_missing' END, "
+        f"CASE WHEN signs_of_mental_illness NOT IN ('TRUE', 'FALSE') OR body_camera NOT IN ('TRUE', 'FALSE') "
+        f"THEN 'flag_invalid' END, CASE WHEN gender <> '' AND gender NOT IN ('M', 'F') THEN 'gender_invalid' END, "
+        f"CASE WHEN race <> '' AND upper(race) NOT IN ('W', 'B', 'H', 'A', 'N', 'O') THEN 'race_invalid' END, "
+        f"CASE WHEN length(name) > 255 OR length(armed) > 50 OR length(age) > 3 OR length(city) > 255 "
+        f"THEN 'too_long' END], lambda x: x IS NOT NULL)) AS reasons FROM incidents) WHERE len(reasons) > 0"),
+    "constraint_check_incidents": " UNION ALL ".join(
+        ["SELECT 'not_null' AS rule, 'id' AS \"column\", CAST(NULL AS INTEGER) AS \"limit\", "
+         "count(*) FILTER (WHERE id IS NULL) AS violations FROM incidents",
+         "SELECT 'primary_key', 'id', NULL, coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM incidents "
+         "WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)"]
+        + [f"SELECT 'max_length', '{c}', {w}, count(*) FILTER (WHERE length({c}) > {w}) FROM incidents"
+           for c, w in INCIDENT_WIDTHS.items()]),
+}

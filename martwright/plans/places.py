@@ -187,3 +187,63 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_b.distance").cast("int").alias("distance"),
                     F.col("_b._place.state").alias("matched_state"),
                     F.col("_b._place.city_cleaned").alias("matched_city")))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+def _place_reference_sql() -> dict[str, str]:
+    from martwright.plans.dimensions import cleaned_sql, literal_sql, normalized_sql
+
+    d = DIMENSIONS
+    sql = {
+        "normalize_places": normalized_sql(d["income"]),
+        "clean_place_income": cleaned_sql(d["income"]),
+        "clean_place_poverty": cleaned_sql(d["poverty"]),
+        "clean_place_schooling": cleaned_sql(d["schooling"]),
+        "clean_place_race_share": cleaned_sql(d["race_share"]),
+        "clean_place_income_literal": literal_sql(d["income"]),
+    }
+    sql["clean_dimensions"] = " UNION ALL ".join(
+        f"SELECT '{name}' AS dimension, id, state, city, city_cleaned FROM ({cleaned_sql(dim)})"
+        for name, dim in d.items())
+    inc = d["income"]
+    sql["place_duplicate_keys"] = (
+        f"SELECT id, state, city_cleaned, city, n FROM (SELECT *, count(*) OVER w AS n, "
+        f"row_number() OVER (w ORDER BY {_pref(inc)}) AS rn FROM ({normalized_sql(inc)}) "
+        f"WINDOW w AS (PARTITION BY lower(strip_accents(state)), lower(strip_accents(city_cleaned)))) "
+        f"WHERE n >= 2 AND rn = 1")
+    cols = {"income": "median_income", "poverty": "avg_poverty_rate", "schooling": "percent_completed_hs",
+            "race_share": "share_black, black_pop_ratio"}
+    parts = " UNION ALL ".join(
+        f"SELECT lower(strip_accents(state || '-' || city_cleaned)) AS place_key, '{name}' AS dim, "
+        f"{'median_income' if name == 'income' else 'NULL'} AS median_income, "
+        f"{'avg_poverty_rate' if name == 'poverty' else 'NULL'} AS avg_poverty_rate, "
+        f"{'percent_completed_hs' if name == 'schooling' else 'NULL'} AS percent_completed_hs, "
+        f"{'share_black' if name == 'race_share' else 'NULL'} AS share_black, "
+        f"{'black_pop_ratio' if name == 'race_share' else 'NULL'} AS black_pop_ratio "
+        f"FROM ({cleaned_sql(dim)})" for name, dim in d.items() if cols[name])
+    sql["place_profile"] = (
+        f"SELECT place_key, max(median_income) AS median_income, max(avg_poverty_rate) AS avg_poverty_rate, "
+        f"max(percent_completed_hs) AS percent_completed_hs, max(share_black) AS share_black, "
+        f"max(black_pop_ratio) AS black_pop_ratio, CAST(count(DISTINCT dim) AS INTEGER) AS n_dimensions "
+        f"FROM ({parts}) GROUP BY place_key")
+    checks = []
+    for dim in d.values():
+        t = dim.table
+        checks.append(
+            f"SELECT '{t}' AS table_name, 'max_length' AS rule, 'state' AS \"column\", 8 AS \"limit\", "
+            f"count(*) FILTER (WHERE length(state) > 8) AS violations FROM {t} "
+            f"UNION ALL SELECT '{t}', 'max_length', 'city', {dim.city_width}, "
+            f"count(*) FILTER (WHERE length(city) > {dim.city_width}) FROM {t} "
+            f"UNION ALL SELECT '{t}', 'duplicate_key', 'state,city', NULL, coalesce(sum(n), 0) FROM "
+            f"(SELECT count(*) AS n FROM {t} GROUP BY state, city HAVING count(*) > 1)")
+    sql["constraint_check_places"] = " UNION ALL ".join(checks)
+    return sql
+
+
+def _pref(dim) -> str:
+    from martwright.plans.dimensions import _preference_sql
+    return _preference_sql(dim)
+
+
+REFERENCE_SQL = _place_reference_sql()

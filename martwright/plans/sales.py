@@ -109,3 +109,36 @@ def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return (products.withColumn("_k_product", _product_key())
             .join(ordered, "_k_product", "left_anti")
             .select(*products.columns))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+_SOLD_SQL = ("SELECT d.ordernumber, d.priceeach, d.quantityordered, p.productname, p.productline, c.city, c.country, "
+             "o.orderdate, c.customernumber, c.customername FROM order_details d "
+             "JOIN shop_orders o ON d.ordernumber = o.ordernumber "
+             "JOIN products p ON lower(d.productcode) = lower(p.productcode) "
+             "JOIN shop_customers c ON o.customernumber = c.customernumber")
+_REVENUE_SQL = "CAST(coalesce(sum(priceeach * quantityordered), 0) AS DECIMAL(38,2)) AS revenue"
+
+REFERENCE_SQL = {
+    "order_lines_enriched": ("SELECT ordernumber, priceeach, quantityordered, productname, productline, city, "
+                             f"country, orderdate FROM ({_SOLD_SQL})"),
+    "revenue_by_productline": (f"SELECT productline, count(*) AS n_lines, CAST(coalesce(sum(quantityordered), 0) "
+                               f"AS BIGINT) AS quantity, {_REVENUE_SQL} FROM ({_SOLD_SQL}) GROUP BY 1"),
+    "revenue_by_country_year": (f"SELECT country, CAST(year(orderdate) AS INTEGER) AS year, count(DISTINCT ordernumber) "
+                                f"AS n_orders, {_REVENUE_SQL} FROM ({_SOLD_SQL}) GROUP BY 1, 2"),
+    "monthly_revenue": (f"SELECT CAST(date_trunc('month', orderdate) AS DATE) AS month, count(DISTINCT ordernumber) "
+                        f"AS n_orders, {_REVENUE_SQL} FROM ({_SOLD_SQL}) GROUP BY 1"),
+    "top_customers_by_revenue": (
+        f"SELECT CAST(rank AS INTEGER) AS rank, customernumber, customername, revenue FROM (SELECT *, row_number() "
+        f"OVER (ORDER BY revenue DESC, customernumber) AS rank FROM (SELECT customernumber, min(customername) AS "
+        f"customername, {_REVENUE_SQL} FROM ({_SOLD_SQL}) GROUP BY 1)) WHERE rank <= 20"),
+    "orphan_order_lines": (
+        "SELECT * FROM (SELECT d.*, list_sort(list_filter([CASE WHEN NOT EXISTS (SELECT 1 FROM shop_orders o "
+        "WHERE o.ordernumber = d.ordernumber) THEN 'no_order' END, CASE WHEN NOT EXISTS (SELECT 1 FROM products p "
+        "WHERE lower(p.productcode) = lower(d.productcode)) THEN 'no_product' END], lambda x: x IS NOT NULL)) AS reasons "
+        "FROM order_details d) WHERE len(reasons) > 0"),
+    "order_details_distinct": "SELECT DISTINCT * FROM order_details",
+    "products_never_ordered": ("SELECT * FROM products p WHERE lower(p.productcode) NOT IN "
+                               "(SELECT lower(productcode) FROM order_details WHERE productcode IS NOT NULL)"),
+}

@@ -174,3 +174,63 @@ def strike_min_speed_h(spark: SparkSession, data_dir: str) -> DataFrame:
     best = kept.agg(F.min(F.when(F.col("speed").isNotNull(),
                                  F.struct("speed", "strike_id", "aircraft"))).alias("_b"))
     return best.select(F.col("_b.aircraft").alias("aircraft"), F.col("_b.speed").alias("min_speed"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+_STRIKE_COLS = "strike_id, aircraft, airline, state, flight_date, phase_of_flight, bird_size, cost, speed"
+
+
+def _half_away_sql(s: str, c: str, scale_factor: int) -> str:
+    return (f"CASE WHEN {c} > 0 THEN sign({s}) * ((2 * abs({s}) * {scale_factor} + {c}) // (2 * {c})) END")
+
+
+_AVG_SPEED_SQL = (f"CAST(CAST({_half_away_sql('sum(speed)', 'count(speed)', 10000)} AS DECIMAL(24,0)) "
+                  f"* CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(24,4))")
+
+REFERENCE_SQL = {
+    "strike_phase_counts": ("SELECT min(phase_of_flight) AS phase_of_flight, count(phase_of_flight) AS n "
+                            "FROM bird_strikes GROUP BY lower(strip_accents(phase_of_flight))"),
+    "strike_phase_avg_cost": (f"SELECT min(phase_of_flight) AS phase_of_flight, CAST("
+                              f"{_half_away_sql('sum(cost)', 'count(cost)', 1)} AS BIGINT) AS avg_cost "
+                              f"FROM bird_strikes GROUP BY lower(strip_accents(phase_of_flight))"),
+    "strike_short_state_avg_speed": (f"SELECT min(state) AS state, {_AVG_SPEED_SQL} AS avg_speed FROM bird_strikes "
+                                     f"WHERE state IS NOT NULL AND strlen(state) < 5 "
+                                     f"GROUP BY lower(strip_accents(state))"),
+    "strike_short_state_having": (f"SELECT * FROM (SELECT min(state) AS state, {_AVG_SPEED_SQL} AS avg_speed "
+                                  f"FROM bird_strikes GROUP BY lower(strip_accents(state))) "
+                                  f"WHERE state IS NOT NULL AND strlen(state) < 5"),
+    "strike_monthly_damage": ("SELECT CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*) AS n, "
+                              "count(*) FILTER (WHERE cost > 0) AS n_damaging, CAST(coalesce(sum(cost), 0) AS BIGINT) "
+                              "AS total_cost FROM bird_strikes WHERE flight_date IS NOT NULL GROUP BY 1"),
+    "strike_top_airlines_by_cost": (
+        "SELECT CAST(rank AS INTEGER) AS rank, airline, total_cost, n FROM (SELECT airline, total_cost, n, "
+        "row_number() OVER (ORDER BY total_cost DESC, airline) AS rank FROM (SELECT airline, "
+        "CAST(coalesce(sum(cost), 0) AS BIGINT) AS total_cost, count(*) AS n FROM bird_strikes "
+        "WHERE airline IS NOT NULL GROUP BY airline)) WHERE rank <= 10"),
+    "strike_damage_by_state_year": ("SELECT state, CAST(year(flight_date) AS INTEGER) AS year, count(*) AS n, "
+                                    "count(*) FILTER (WHERE cost > 0) AS n_damaging, CAST(coalesce(sum(cost), 0) "
+                                    "AS BIGINT) AS total_cost, avg(cost) AS avg_cost FROM bird_strikes GROUP BY 1, 2"),
+    "strike_label_counts": ("SELECT aircraft, CASE WHEN speed IS NULL OR speed < 100 THEN 'LOW SPEED' "
+                            "ELSE 'HIGH SPEED' END AS speed_category, count(*) AS n FROM bird_strikes GROUP BY 1, 2"),
+    "strike_state_at_row": "SELECT strike_id, state FROM bird_strikes ORDER BY strike_id LIMIT 1 OFFSET 144",
+    "strike_latest_date": "SELECT max(flight_date) AS flight_date FROM bird_strikes",
+    "strike_nth_costliest": (f"SELECT {_STRIKE_COLS} FROM bird_strikes ORDER BY cost DESC NULLS LAST, strike_id "
+                             f"LIMIT 1 OFFSET 49"),
+    "strike_state_cost_present": (f"SELECT {_STRIKE_COLS} FROM bird_strikes "
+                                  f"WHERE state IS NOT NULL AND cost IS NOT NULL"),
+    "strike_second_with_state_and_size": ("SELECT strike_id, state, bird_size FROM bird_strikes WHERE state <> '' "
+                                          "AND bird_size <> '' ORDER BY strike_id LIMIT 1 OFFSET 1"),
+    "strike_week52_days": ("SELECT strike_id, flight_date, CAST(DATE '2024-01-01' - flight_date AS INTEGER) "
+                           "AS days_elapsed FROM bird_strikes WHERE flight_date IS NOT NULL AND "
+                           "lower(strip_accents(state)) = 'calder' AND weekofyear(flight_date) = 52"),
+    "strike_speed_category": ("SELECT strike_id, aircraft, airline, speed, CASE WHEN speed IS NULL OR speed < 100 "
+                              "THEN 'LOW SPEED' ELSE 'HIGH SPEED' END AS speed_category FROM bird_strikes"),
+    "strike_distinct_aircraft": ("SELECT count(DISTINCT lower(strip_accents(aircraft))) AS n FROM bird_strikes"),
+    "strike_lowest_speed_h": ("SELECT strike_id, aircraft, speed FROM bird_strikes WHERE aircraft LIKE 'H%' "
+                              "OR aircraft LIKE 'h%' ORDER BY speed ASC NULLS FIRST, strike_id LIMIT 1"),
+    "strike_min_speed_h": ("SELECT (SELECT aircraft FROM bird_strikes WHERE (aircraft LIKE 'H%' OR aircraft LIKE 'h%') "
+                           "AND speed IS NOT NULL ORDER BY speed, strike_id LIMIT 1) AS aircraft, "
+                           "(SELECT min(speed) FROM bird_strikes WHERE aircraft LIKE 'H%' OR aircraft LIKE 'h%') "
+                           "AS min_speed"),
+}

@@ -239,3 +239,83 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         results.append(counted.select(F.lit(mode).alias("mode"), "source_rows", "warehouse_rows",
                                       (F.col("source_rows") == F.col("warehouse_rows")).alias("equal")))
     return results[0].unionByName(results[1])
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+def _warehouse_sql(literal: bool = False) -> str:
+    from martwright.plans.dimensions import cleaned_sql, literal_sql
+
+    dims = {name: (literal_sql(d) if literal else cleaned_sql(d)) for name, d in DIMENSIONS.items()}
+    if literal:
+        dims["race_share"] = (f"SELECT *, CASE WHEN share_black < 50 THEN 'Black_minority' "
+                              f"WHEN share_black >= 50 THEN 'Black_majority' END AS black_pop_ratio "
+                              f"FROM ({dims['race_share']})")
+
+    def on(alias: str) -> str:
+        return (f"lower(strip_accents(i.state)) = lower(strip_accents({alias}.state)) AND "
+                f"lower(strip_accents(i.city)) = lower(strip_accents({alias}.city_cleaned))")
+
+    return ("SELECT i.id, i.city, i.state, i.race, r.share_black, r.black_pop_ratio, "
+            "s.percent_completed_hs, m.median_income, p.avg_poverty_rate, "
+            "m.city IS NOT NULL AS hit_income, p.city IS NOT NULL AS hit_poverty, "
+            "r.city IS NOT NULL AS hit_race_share, s.city IS NOT NULL AS hit_schooling FROM incidents i "
+            f"LEFT JOIN ({dims['race_share']}) r ON {on('r')} "
+            f"LEFT JOIN ({dims['schooling']}) s ON {on('s')} "
+            f"LEFT JOIN ({dims['income']}) m ON {on('m')} "
+            f"LEFT JOIN ({dims['poverty']}) p ON {on('p')}")
+
+
+def _share_sql(n: str, total: str) -> str:
+    return f"CAST((2 * {n} * 10000 + {total}) // (2 * {total}) AS DECIMAL(24,0)) * CAST(0.0001 AS DECIMAL(5,4))"
+
+
+def _stats_sql(measure: str, label: str) -> str:
+    return ", ".join(f"round_even({fn}({measure}), 0) AS {fn_name}_{label}" for fn, fn_name in
+                     (("avg", "avg"), ("min", "min"), ("max", "max"), ("stddev_pop", "std")))
+
+
+def _warehouse_reference_sql() -> dict[str, str]:
+    wh = f"({_warehouse_sql()})"
+    cols = ", ".join(WAREHOUSE_COLUMNS)
+    sql = {
+        "build_warehouse": f"SELECT {cols} FROM {wh}",
+        "mart_incident_count": f"SELECT count(*) AS n FROM {wh}",
+        "mart_distribution": (
+            f"SELECT race, n, CAST({_share_sql('n', 'total')} AS DECIMAL(24,4)) AS proportion FROM "
+            f"(SELECT upper(race) AS race, count(race) AS n, sum(count(*)) OVER () AS total FROM {wh} GROUP BY 1)"),
+        "mart_majority_minority": (
+            f"SELECT black_pop_ratio, n, CAST({_share_sql('n', 'total')} AS DECIMAL(24,4)) AS proportion FROM "
+            f"(SELECT black_pop_ratio, count(*) AS n, sum(count(*)) OVER () AS total FROM {wh} "
+            f"WHERE upper(race) = 'B' GROUP BY 1)"),
+        "mart_poverty_stats": (f"SELECT upper(race) AS race, count(*) AS n, "
+                               f"{_stats_sql('avg_poverty_rate', 'poverty_rate')} FROM {wh} GROUP BY 1"),
+        "mart_income_stats": (f"SELECT upper(race) AS race, count(*) AS n, "
+                              f"{_stats_sql('median_income', 'median_income')} FROM {wh} GROUP BY 1"),
+        "mart_income_and_poverty": (
+            f"SELECT upper(race) AS race, count(*) AS n, {_stats_sql('median_income', 'median_income')}, "
+            f"{_stats_sql('avg_poverty_rate', 'poverty_rate')} FROM {wh} GROUP BY 1"),
+        "mart_schooling_stats": (f"SELECT upper(race) AS race, count(*) AS n, "
+                                 f"{_stats_sql('percent_completed_hs', 'completed_hs')} FROM {wh} GROUP BY 1"),
+        "income_band_distribution": (
+            f"SELECT band, n, n / sum(n) OVER () AS share FROM (SELECT CASE WHEN median_income IS NULL "
+            f"THEN 'unknown' WHEN median_income < 30000 THEN 'under_30000' WHEN median_income < 50000 "
+            f"THEN '30000_to_49999' WHEN median_income < 75000 THEN '50000_to_74999' ELSE '75000_plus' END "
+            f"AS band, count(*) AS n FROM {wh} GROUP BY 1)"),
+        "enrichment_coverage": " UNION ALL ".join(
+            f"SELECT '{d}' AS dimension, count(*) FILTER (WHERE hit_{d}) AS matched, "
+            f"count(*) FILTER (WHERE NOT hit_{d}) AS unmatched, "
+            f"count(*) FILTER (WHERE hit_{d}) / count(*) AS match_rate FROM {wh}" for d in DIMENSIONS),
+        "unmatched_places": (f"SELECT state, city, count(*) AS n FROM {wh} WHERE NOT (hit_income OR hit_poverty "
+                             f"OR hit_race_share OR hit_schooling) GROUP BY state, city"),
+        "reconcile_counts": (
+            f"SELECT mode, source_rows, warehouse_rows, source_rows = warehouse_rows AS equal FROM ("
+            f"SELECT 'intent' AS mode, (SELECT count(*) FROM incidents) AS source_rows, "
+            f"(SELECT count(*) FROM {wh}) AS warehouse_rows "
+            f"UNION ALL SELECT 'literal', (SELECT count(*) FROM incidents), "
+            f"(SELECT count(*) FROM ({_warehouse_sql(literal=True)})))"),
+    }
+    return sql
+
+
+REFERENCE_SQL = _warehouse_reference_sql()
