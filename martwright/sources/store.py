@@ -34,3 +34,68 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Create or replace a named view evaluated on every read."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
     return spark.table(name)
+
+
+# --- epoch-versioned tables maintained by streaming jobs ----------------------------------------
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def committed_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the version folders under ``folder`` whose write committed (has _SUCCESS)."""
+    fs, root = _filesystem(spark, folder)
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        if status.isDirectory():
+            p = status.getPath()
+            if fs.exists(p.suffix("/_SUCCESS")):
+                names.append(p.getName())
+    return sorted(names)
+
+
+def _epoch_prefix(epoch_id: int) -> str:
+    return f"epoch={epoch_id:012d}."
+
+
+def _committed_epoch(spark: SparkSession, folder: str, epoch_id: int) -> str | None:
+    prefix = _epoch_prefix(epoch_id)
+    done = [n for n in committed_versions(spark, folder) if n.startswith(prefix)]
+    return done[0] if done else None
+
+
+def write_epoch_version(df: DataFrame, folder: str, epoch_id: int) -> str:
+    """Write ``df`` as the version of ``epoch_id``.
+
+    Each attempt writes its own folder, so a failed attempt is never overwritten;
+    a replayed epoch whose earlier attempt committed is skipped.
+    """
+    spark = df.sparkSession
+    done = _committed_epoch(spark, folder, epoch_id)
+    if done:
+        return f"{folder}/{done}"
+    path = f"{folder}/{_epoch_prefix(epoch_id)}{run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_epoch_version(spark: SparkSession, folder: str, epoch_id: int, schema) -> DataFrame:
+    """The committed version of ``epoch_id``, or an empty table when there is none."""
+    done = _committed_epoch(spark, folder, epoch_id) if epoch_id >= 0 else None
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/{done}")
+
+
+def read_latest_version(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The committed version of the highest epoch under ``folder`` (empty when none)."""
+    versions = [n for n in committed_versions(spark, folder) if n.startswith("epoch=")]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    newest_epoch = versions[-1].split(".", 1)[0] + "."
+    first_attempt = next(n for n in versions if n.startswith(newest_epoch))
+    return spark.read.schema(schema).parquet(f"{folder}/{first_attempt}")
