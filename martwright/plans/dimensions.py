@@ -98,9 +98,9 @@ def dimension_row_bound(spark: SparkSession, data_dir: str) -> int:
     return sum(read_table(spark, data_dir, d.table).count() for d in DIMENSIONS.values())
 
 
-# Columns each dimension contributes to the warehouse.
+# Numeric columns each dimension contributes to the warehouse (black_pop_ratio follows from share_black).
 WAREHOUSE_MEASURES = {
-    "race_share": ("share_black", "black_pop_ratio"),
+    "race_share": ("share_black",),
     "schooling": ("percent_completed_hs",),
     "income": ("median_income",),
     "poverty": ("avg_poverty_rate",),
@@ -115,19 +115,29 @@ def match_keys(state: str = "state", city: str = "city_cleaned") -> list:
 def profile_by_key(cleaned: dict[str, DataFrame], multiplicity: bool = False) -> DataFrame:
     """One row per place key across the four dimensions.
 
-    Carries each dimension's warehouse measures and a ``_m_<dim>`` column: 1 when
-    the dimension has the place (or, with ``multiplicity``, how many of its rows
-    share the key).  Cleaned dimensions hold one row per key, literal ones may not.
+    Carries each dimension's warehouse measures and a ``_m_<dim>`` column: the
+    number of that dimension's rows holding the key (1 for cleaned dimensions,
+    possibly more after the literal cleaning), NULL when it lacks the place.
+    The four dimensions are stacked and aggregated once per key: a single
+    shuffle and a hash aggregate, instead of a chain of full outer joins.
     """
-    profile = None
+    all_measures = [m for name in cleaned for m in WAREHOUSE_MEASURES[name]]
+    parts = []
     for name, df in cleaned.items():
-        keyed = df.select(*match_keys(), *[F.col(c) for c in WAREHOUSE_MEASURES[name]])
-        keyed = keyed.filter(F.col("_k_state").isNotNull() & F.col("_k_city").isNotNull())
-        if multiplicity:
-            part = keyed.groupBy("_k_state", "_k_city").agg(F.count(F.lit(1)).alias(f"_m_{name}"))
-        else:
-            part = keyed.withColumn(f"_m_{name}", F.lit(1))
-        profile = part if profile is None else profile.join(part, ["_k_state", "_k_city"], "full_outer")
+        own = WAREHOUSE_MEASURES[name]
+        cols = [F.col(m) if m in own else F.lit(None).cast("double").alias(m) for m in all_measures]
+        flags = [F.lit(1 if other == name else None).cast("long").alias(f"_m_{other}") for other in cleaned]
+        parts.append(df.select(*match_keys(), *cols, *flags)
+                     .filter(F.col("_k_state").isNotNull() & F.col("_k_city").isNotNull()))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    profile = stacked.groupBy("_k_state", "_k_city").agg(
+        *[F.max(m).alias(m) for m in all_measures], *[F.sum(f"_m_{name}").alias(f"_m_{name}") for name in cleaned])
+    if "race_share" in cleaned:
+        profile = profile.withColumn(
+            "black_pop_ratio",
+            label_threshold("share_black", MAJORITY_THRESHOLD, "Black_minority", "Black_majority"))
     return profile
 
 

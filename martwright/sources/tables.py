@@ -14,15 +14,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_as_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None):
-    """Read the Parquet files of a table that land in ``data_dir`` as a stream.
+def scan_as_stream(spark: SparkSession, drop_dir: str, name: str, max_files_per_trigger: int | None = None,
+                   schema=None):
+    """Read the Parquet files of table ``name`` that land in ``drop_dir`` as a stream.
 
-    Only files named like the table are picked up, so one drop folder can hold
-    several tables.  The schema is taken from the files already present.
+    Only files named ``<name>*.parquet`` are picked up, so one drop folder can hold
+    several tables.  Without an explicit ``schema`` it is taken from the files
+    already present.
     """
-    schema = read_table(spark, data_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    glob = f"{name}*.parquet"
+    folder = drop_dir.rstrip("/")
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(folder)
