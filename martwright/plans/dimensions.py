@@ -94,8 +94,15 @@ def cleaned_dimensions(spark: SparkSession, data_dir: str, literal: bool = False
 
 
 def dimension_row_bound(spark: SparkSession, data_dir: str) -> int:
-    """Rows of the four raw dimension tables: an upper bound on any cleaned dimension."""
-    return sum(read_table(spark, data_dir, d.table).count() for d in DIMENSIONS.values())
+    """Rows of the four raw dimension tables: an upper bound on any cleaned dimension.
+
+    Counted in one job over the stacked scans; Parquet answers it from file footers.
+    """
+    scans = [read_table(spark, data_dir, d.table).select(F.lit(1).alias("one")) for d in DIMENSIONS.values()]
+    stacked = scans[0]
+    for s in scans[1:]:
+        stacked = stacked.unionByName(s)
+    return stacked.count()
 
 
 # Numeric columns each dimension contributes to the warehouse (black_pop_ratio follows from share_black).
