@@ -16,7 +16,7 @@ Jobs run with ``trigger(availableNow=True)``: all files present are processed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_midnight_after
@@ -124,10 +124,9 @@ def run_distribution(spark: SparkSession, drop_dir: str, table: str, checkpoint:
         F.count("race").alias("n"), F.count(F.lit(1)).alias("_rows"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        total = batch.agg(F.sum("_rows").alias("_total"))
-        # Both sides are one row per race group (a handful of rows).
-        result = batch.crossJoin(F.broadcast(total)).select(
-            "race", "n", share_half_away(F.col("n"), F.col("_total")).alias("proportion"))
+        # The batch is the complete aggregate: one row per race group, a handful of rows.
+        total = F.sum("_rows").over(Window.partitionBy())
+        result = batch.select("race", "n", share_half_away(F.col("n"), total).alias("proportion"))
         write_epoch_version(result, table, epoch_id)
 
     _run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
