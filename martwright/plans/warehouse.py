@@ -35,8 +35,12 @@ def fact_keys(incidents: DataFrame) -> DataFrame:
 def enrich(incidents: DataFrame, cleaned: dict[str, DataFrame], bound: int,
            multiplicity: bool = False) -> DataFrame:
     """Incident rows with every warehouse measure and a match column per dimension."""
-    profile = checked_broadcast(profile_by_key(cleaned, multiplicity), bound)
-    return fact_keys(incidents).join(profile, ["_k_state", "_k_city"], "left")
+    return enrich_with_profile(incidents, profile_by_key(cleaned, multiplicity), bound)
+
+
+def enrich_with_profile(incidents: DataFrame, profile: DataFrame, bound: int) -> DataFrame:
+    """Left-join incidents to a place profile (one row per folded state and city)."""
+    return fact_keys(incidents).join(checked_broadcast(profile, bound), ["_k_state", "_k_city"], "left")
 
 
 def enriched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

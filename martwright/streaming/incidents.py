@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import utc_midnight_after
 from martwright.functions.numeric import share_half_away
 from martwright.functions.text import race_group
-from martwright.plans.dimensions import DIMENSIONS, cleaned_dimensions
+from martwright.plans.dimensions import cleaned_dimensions, profile_by_key
 from martwright.plans.incidents import LATE_AFTER_DAYS, latest_versions
-from martwright.plans.warehouse import WAREHOUSE_COLUMNS, enrich
+from martwright.plans.warehouse import WAREHOUSE_COLUMNS, enrich_with_profile
 from martwright.session import run_folder
 from martwright.sources.store import (
     read_epoch_version, read_latest_version, store_table, write_epoch_version)
@@ -69,14 +69,14 @@ def run_insert_propagate(spark: SparkSession, drop_dir: str, dimension_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Enrich each arriving row with the cleaned place measures and append it to the warehouse.
 
-    The dimensions are cleaned once and stored; each micro-batch joins the
-    stored profile (broadcast when its proven bound allows).
+    The dimensions are cleaned and conformed once, before the stream starts, and
+    the profile is stored; each micro-batch joins the stored profile (broadcast
+    when its row count allows).
     """
-    stored = {name: store_table(df, f"stream_clean_{DIMENSIONS[name].table}")
-              for name, df in cleaned_dimensions(spark, dimension_dir).items()}
-    bound = sum(df.count() for df in stored.values())
+    profile = store_table(profile_by_key(cleaned_dimensions(spark, dimension_dir)), "stream_place_profile")
+    bound = profile.count()
     stream = scan_as_stream(spark, drop_dir, "incidents", max_files_per_trigger)
-    append_to_files(enrich(stream, stored, bound).select(*WAREHOUSE_COLUMNS), sink, checkpoint)
+    append_to_files(enrich_with_profile(stream, profile, bound).select(*WAREHOUSE_COLUMNS), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
