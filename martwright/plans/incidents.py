@@ -125,18 +125,17 @@ def constraint_check_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(_incidents(spark, data_dir), rules)
 
 
-def _one_of(col: str, allowed: tuple[str, ...]) -> F.Column:
-    return F.col(col).isin(*allowed)
+def _not_one_of(col: str, allowed: tuple[str, ...]) -> F.Column:
+    return ~F.col(col).isin(*allowed)
 
 
 def validation_reasons() -> F.Column:
     """Sorted names of the domain rules a row breaks; NULL text other than date breaks none."""
-    text_ok = _one_of
     checks = [
         ("age_invalid", (F.col("age") != "") & ~is_ascii_digits("age")),
         ("date_missing", F.col("date").isNull()),
-        ("flag_invalid", ~text_ok("signs_of_mental_illness", FLAG_VALUES) | ~text_ok("body_camera", FLAG_VALUES)),
-        ("gender_invalid", (F.col("gender") != "") & ~text_ok("gender", GENDER_CODES)),
+        ("flag_invalid", _not_one_of("signs_of_mental_illness", FLAG_VALUES) | _not_one_of("body_camera", FLAG_VALUES)),
+        ("gender_invalid", (F.col("gender") != "") & _not_one_of("gender", GENDER_CODES)),
         ("race_invalid", (F.col("race") != "") & ~F.upper(F.col("race")).isin(*RACE_CODES)),
         ("too_long", F.greatest(*[F.coalesce(too_long(c, w), F.lit(False)) for c, w in VALIDATED_WIDTHS.items()])),
     ]
