@@ -142,9 +142,11 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match incident places that no cleaned dimension knows to the most likely census place.
 
     First by a normalized name (trimmed, folded, place-type suffix dropped), then
-    by edit distance up to 2 within the same state.  One row per unmatched
-    (state, city) pair with its incident count; ``method`` is ``normalized``,
-    ``fuzzy`` or NULL when no place is close enough.
+    by edit distance up to 2 within the same (non-blank) state.  One row per
+    unmatched (state, city) pair with its incident count; ``method`` is
+    ``normalized``, ``fuzzy`` or NULL when no place is close enough, and
+    ``n_candidates`` counts the places sharing the best score (ties are broken
+    by the smallest state and cleaned name).
     """
     from martwright.plans.warehouse import unmatched_places
 
@@ -166,8 +168,10 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
                             & (unmatched["_name"] == places["_place_name"]), "inner")
              .select(unmatched["state"], unmatched["city"], F.lit(0).alias("distance"), "_place"))
 
-    left_variants = unmatched.select("state", "city", "_k_state", "_name",
-                                     F.explode(_one_deletion_variants("_name")).alias("_variant"))
+    # A blank state names no state, so only exact normalized names are trusted there.
+    fuzzy_side = unmatched.filter(F.col("_k_state") != "")
+    left_variants = fuzzy_side.select("state", "city", "_k_state", "_name",
+                                      F.explode(_one_deletion_variants("_name")).alias("_variant"))
     right_variants = places.select(F.col("_k_state").alias("_p_state"), "_place_name", "_place",
                                    F.explode(_one_deletion_variants("_place_name")).alias("_p_variant"))
     candidates = (left_variants.join(right_variants, (F.col("_k_state") == F.col("_p_state"))
@@ -177,17 +181,21 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
                   .filter(F.col("distance") <= MAX_EDIT_DISTANCE)
                   .select("state", "city", "distance", "_place"))
 
-    best = (exact.withColumn("_method", F.lit(0)).unionByName(candidates.withColumn("_method", F.lit(1)))
-            .groupBy("state", "city")
+    scored = exact.withColumn("_method", F.lit(0)).unionByName(candidates.withColumn("_method", F.lit(1)))
+    best = (scored.groupBy("state", "city")
             .agg(F.min(F.struct("_method", "distance", "_place")).alias("_b")))
-    return (unmatched.join(best, ["state", "city"], "left")
+    # How many places share the best score: more than one means the suggestion is ambiguous.
+    ties = (scored.join(best, ["state", "city"])
+            .filter((F.col("_method") == F.col("_b._method")) & (F.col("distance") == F.col("_b.distance")))
+            .groupBy("state", "city").agg(F.count(F.lit(1)).alias("n_candidates")))
+    return (unmatched.join(best, ["state", "city"], "left").join(ties, ["state", "city"], "left")
             .select("state", "city", "n",
                     F.when(F.col("_b._method") == 0, F.lit("normalized"))
                     .when(F.col("_b._method") == 1, F.lit("fuzzy")).alias("method"),
                     F.col("_b.distance").cast("int").alias("distance"),
                     F.col("_b._place.state").alias("matched_state"),
-                    F.col("_b._place.city_cleaned").alias("matched_city")))
-
+                    F.col("_b._place.city_cleaned").alias("matched_city"),
+                    F.coalesce(F.col("n_candidates"), F.lit(0)).alias("n_candidates")))
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
