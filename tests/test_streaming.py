@@ -56,3 +56,25 @@ def test_aggregating_streams_equal_batch(spark, sf0001, scratch):
     assert daily.agg(F.sum("n_on_time") + F.sum("n_late")).first()[0] == inc.filter(F.col("date").isNotNull()).count()
     late_rows = spark.read.parquet(f"{scratch}/late")
     assert late_rows.count() == daily.agg(F.sum("n_late")).first()[0]
+
+
+def test_catalog_ingest_survives_restarts(spark, sf0001, scratch):
+    import os
+
+    from martwright.plans.catalog import catalog_bad_files, catalog_books
+    from martwright.streaming.catalog import run_catalog_ingest
+
+    files = read_table(spark, sf0001, "catalog_files")
+    part = F.pmod(F.col("file_id"), F.lit(2))
+    for i in range(2):
+        files.filter(part == i).coalesce(1).write.parquet(f"{scratch}/stage_c{i}")
+    drop_dir = f"{scratch}/drops"
+    os.makedirs(drop_dir)
+    for i in range(2):
+        for n, f in enumerate(x for x in os.listdir(f"{scratch}/stage_c{i}") if x.endswith(".parquet")):
+            shutil.copy(f"{scratch}/stage_c{i}/{f}", f"{drop_dir}/catalog_files_{i}_{n}.parquet")
+        books = run_catalog_ingest(spark, drop_dir, f"{scratch}/books", f"{scratch}/quarantine", f"{scratch}/ck")
+    books = run_catalog_ingest(spark, drop_dir, f"{scratch}/books", f"{scratch}/quarantine", f"{scratch}/ck")
+    assert not diff(books.collect(), catalog_books(spark, sf0001).collect())
+    quarantine = spark.read.parquet(f"{scratch}/quarantine").select("file_id", "file_name")
+    assert not diff(quarantine.collect(), catalog_bad_files(spark, sf0001).collect())
