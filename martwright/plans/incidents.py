@@ -120,6 +120,22 @@ def incident_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(latest_versions(_incidents(spark, data_dir)), "incident_current")
 
 
+def incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids received more than once: arrivals, distinct versions, and whether content changed.
+
+    A version is one ``received_at``; ``corrected`` is true when the versions differ in
+    any column other than ``received_at`` (a correction rather than a plain re-send).
+    """
+    inc = _incidents(spark, data_dir)
+    content = F.struct(*[c for c in INCIDENT_COLUMNS if c not in ("id", "received_at")])
+    return (inc.filter(F.col("id").isNotNull())
+            .groupBy("id")
+            .agg(F.count(F.lit(1)).alias("n_received"), F.count_distinct("received_at").alias("n_versions"),
+                 F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"),
+                 (F.count_distinct(content) > 1).alias("corrected"))
+            .filter(F.col("n_received") > 1))
+
+
 def constraint_check_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = Constraints(not_null=("id",), unique_keys=(("id",),), max_length=INCIDENT_WIDTHS)
     return count_violations(_incidents(spark, data_dir), rules)
@@ -194,6 +210,11 @@ REFERENCE_SQL = {
         f"CASE WHEN race <> '' AND upper(race) NOT IN ('W', 'B', 'H', 'A', 'N', 'O') THEN 'race_invalid' END, "
         f"CASE WHEN length(name) > 255 OR length(armed) > 50 OR length(age) > 3 OR length(city) > 255 "
         f"THEN 'too_long' END], lambda x: x IS NOT NULL)) AS reasons FROM incidents) WHERE len(reasons) > 0"),
+    "incident_revisions": (
+        "SELECT id, count(*) AS n_received, count(DISTINCT received_at) AS n_versions, min(received_at) AS "
+        "first_received_at, max(received_at) AS last_received_at, count(DISTINCT (name, date, manner_of_death, "
+        "armed, age, gender, race, city, state, signs_of_mental_illness, threat_level, flee, body_camera)) > 1 "
+        "AS corrected FROM incidents WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"),
     "constraint_check_incidents": " UNION ALL ".join(
         ["SELECT 'not_null' AS rule, 'id' AS \"column\", CAST(NULL AS INTEGER) AS \"limit\", "
          "count(*) FILTER (WHERE id IS NULL) AS violations FROM incidents",
