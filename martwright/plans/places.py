@@ -182,20 +182,19 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
                   .select("state", "city", "distance", "_place"))
 
     scored = exact.withColumn("_method", F.lit(0)).unionByName(candidates.withColumn("_method", F.lit(1)))
-    best = (scored.groupBy("state", "city")
-            .agg(F.min(F.struct("_method", "distance", "_place")).alias("_b")))
-    # How many places share the best score: more than one means the suggestion is ambiguous.
-    ties = (scored.join(best, ["state", "city"])
-            .filter((F.col("_method") == F.col("_b._method")) & (F.col("distance") == F.col("_b.distance")))
-            .groupBy("state", "city").agg(F.count(F.lit(1)).alias("n_candidates")))
-    return (unmatched.join(best, ["state", "city"], "left").join(ties, ["state", "city"], "left")
+    # Per name and score: how many places reach it; then the best score per name.
+    per_score = (scored.groupBy("state", "city", "_method", "distance")
+                 .agg(F.count(F.lit(1)).alias("_ties"), F.min("_place").alias("_place")))
+    best = (per_score.groupBy("state", "city")
+            .agg(F.min(F.struct("_method", "distance", "_ties", "_place")).alias("_b")))
+    return (unmatched.join(best, ["state", "city"], "left")
             .select("state", "city", "n",
                     F.when(F.col("_b._method") == 0, F.lit("normalized"))
                     .when(F.col("_b._method") == 1, F.lit("fuzzy")).alias("method"),
                     F.col("_b.distance").cast("int").alias("distance"),
                     F.col("_b._place.state").alias("matched_state"),
                     F.col("_b._place.city_cleaned").alias("matched_city"),
-                    F.coalesce(F.col("n_candidates"), F.lit(0)).alias("n_candidates")))
+                    F.coalesce(F.col("_b._ties"), F.lit(0)).alias("n_candidates")))
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
