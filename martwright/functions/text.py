@@ -49,10 +49,11 @@ def fold(col: Column | str) -> Column:
     """Case- and accent-insensitive comparison key; NULL stays NULL.
 
     White space and every other character are kept, so ``'Alder '`` and
-    ``'Alder'`` stay different.
+    ``'Alder'`` stay different.  Pure ASCII text (byte length equal to character
+    length, the common case) skips the accent pass.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(strip_accents(c))
+    return F.when(F.octet_length(c) == F.length(c), F.lower(c)).otherwise(F.lower(strip_accents(c)))
 
 
 def trim_token(col: Column | str, token: str) -> Column:
