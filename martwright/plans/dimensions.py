@@ -114,12 +114,14 @@ WAREHOUSE_MEASURES = {
 }
 
 
-def match_keys(state: str = "state", city: str = "city_cleaned") -> list:
-    """Place match key: state and cleaned city, folded for case and accents."""
-    return [fold(state).alias("_k_state"), fold(city).alias("_k_city")]
+def match_keys(state: str = "state", city: str = "city_cleaned", exact_text: bool = False) -> list:
+    """Place match key: state and cleaned city, folded for case and accents unless ``exact_text``."""
+    key = (lambda c: F.col(c)) if exact_text else fold
+    return [key(state).alias("_k_state"), key(city).alias("_k_city")]
 
 
-def profile_by_key(cleaned: dict[str, DataFrame], multiplicity: bool = False) -> DataFrame:
+def profile_by_key(cleaned: dict[str, DataFrame], multiplicity: bool = False,
+                   exact_text: bool = False) -> DataFrame:
     """One row per place key across the four dimensions.
 
     Carries each dimension's warehouse measures and a ``_m_<dim>`` column: the
@@ -134,7 +136,7 @@ def profile_by_key(cleaned: dict[str, DataFrame], multiplicity: bool = False) ->
         own = WAREHOUSE_MEASURES[name]
         cols = [F.col(m) if m in own else F.lit(None).cast("double").alias(m) for m in all_measures]
         flags = [F.lit(1 if other == name else None).cast("long").alias(f"_m_{other}") for other in cleaned]
-        parts.append(df.select(*match_keys(), *cols, *flags)
+        parts.append(df.select(*match_keys(exact_text=exact_text), *cols, *flags)
                      .filter(F.col("_k_state").isNotNull() & F.col("_k_city").isNotNull()))
     stacked = parts[0]
     for p in parts[1:]:

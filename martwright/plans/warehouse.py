@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.numeric import bround0, share_half_away
-from martwright.functions.text import fold, race_group
+from martwright.functions.text import race_group
 from martwright.operators.joins import checked_broadcast
 from martwright.plans.dimensions import (
-    DIMENSIONS, cleaned_dimensions, dimension_row_bound, profile_by_key)
+    DIMENSIONS, cleaned_dimensions, dimension_row_bound, match_keys, profile_by_key)
 from martwright.sources.store import publish_view, store_table
 from martwright.sources.tables import read_table
 
@@ -27,31 +27,37 @@ WAREHOUSE_COLUMNS = ["id", "city", "state", "race", "share_black", "black_pop_ra
 MATCH_FLAGS = [f"_m_{name}" for name in DIMENSIONS]
 
 
-def fact_keys(incidents: DataFrame) -> DataFrame:
-    return incidents.select("id", "city", "state", "race",
-                            fold("state").alias("_k_state"), fold("city").alias("_k_city"))
+def fact_keys(incidents: DataFrame, exact_text: bool = False) -> DataFrame:
+    return incidents.select("id", "city", "state", "race", *match_keys("state", "city", exact_text))
 
 
 def enrich(incidents: DataFrame, cleaned: dict[str, DataFrame], bound: int,
-           multiplicity: bool = False) -> DataFrame:
-    """Incident rows with every warehouse measure and a match column per dimension."""
-    return enrich_with_profile(incidents, profile_by_key(cleaned, multiplicity), bound)
+           multiplicity: bool = False, exact_text: bool = False) -> DataFrame:
+    """Incident rows with every warehouse measure and a match column per dimension.
+
+    Places match ignoring case and accents; ``exact_text`` matches the text as written.
+    """
+    profile = profile_by_key(cleaned, multiplicity, exact_text)
+    return enrich_with_profile(incidents, profile, bound, exact_text)
 
 
-def enrich_with_profile(incidents: DataFrame, profile: DataFrame, bound: int) -> DataFrame:
-    """Left-join incidents to a place profile (one row per folded state and city)."""
-    return fact_keys(incidents).join(checked_broadcast(profile, bound), ["_k_state", "_k_city"], "left")
+def enrich_with_profile(incidents: DataFrame, profile: DataFrame, bound: int,
+                        exact_text: bool = False) -> DataFrame:
+    """Left-join incidents to a place profile (one row per state and city key)."""
+    keyed = fact_keys(incidents, exact_text)
+    return keyed.join(checked_broadcast(profile, bound), ["_k_state", "_k_city"], "left")
 
 
-def enriched_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_incidents(spark: SparkSession, data_dir: str, exact_text: bool = False) -> DataFrame:
     """Warehouse columns plus ``_m_<dim>`` match flags, computed lazily."""
     incidents = read_table(spark, data_dir, "incidents")
-    return enrich(incidents, cleaned_dimensions(spark, data_dir), dimension_row_bound(spark, data_dir))
+    return enrich(incidents, cleaned_dimensions(spark, data_dir), dimension_row_bound(spark, data_dir),
+                  exact_text=exact_text)
 
 
-def warehouse_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_frame(spark: SparkSession, data_dir: str, exact_text: bool = False) -> DataFrame:
     """The nine-column warehouse, computed lazily (not stored)."""
-    return enriched_incidents(spark, data_dir).select(*WAREHOUSE_COLUMNS)
+    return enriched_incidents(spark, data_dir, exact_text).select(*WAREHOUSE_COLUMNS)
 
 
 def check_row_counts(source_rows: int, warehouse_rows: int) -> None:

@@ -30,6 +30,19 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return stored
 
 
+def append_table(df: DataFrame, name: str) -> DataFrame:
+    """Append ``df`` to the append-only table ``name`` and return all its rows.
+
+    Each call adds new files to one folder; a failed append leaves no committed files.
+    """
+    spark = df.sparkSession
+    path = f"{table_folder(spark, name)}/appended"
+    df.write.mode("append").parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Create or replace a named view evaluated on every read."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")

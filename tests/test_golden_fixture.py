@@ -94,3 +94,24 @@ def test_marts_on_golden_warehouse(spark, dimension):
                      "W": (2, 12, 10, 15, 2)}
     ratio = {r.black_pop_ratio: (r.n, float(r.proportion)) for r in mart_majority_minority_of(wh).collect()}
     assert ratio == {"Black_minority": (3, 0.6), "Black_majority": (1, 0.2), None: (1, 0.2)}
+
+
+def test_exact_text_matching_option(spark, sf0001):
+    from martwright.plans.warehouse import enriched_incidents
+
+    folded = enriched_incidents(spark, sf0001)
+    exact = enriched_incidents(spark, sf0001, exact_text=True)
+    assert folded.count() == exact.count()
+    exact_hits = exact.filter(F.col("_m_income").isNotNull()).count()
+    folded_hits = folded.filter(F.col("_m_income").isNotNull()).count()
+    assert exact_hits < folded_hits
+
+
+def test_append_table_keeps_earlier_rows(spark):
+    from martwright.sources.store import append_table
+
+    rows = spark.createDataFrame([("new id: 1",), ("new id: 2",)], "message string")
+    name = f"audit_{__import__('uuid').uuid4().hex[:8]}"
+    append_table(rows, name)
+    assert append_table(rows, name).count() == 4
+    assert spark.table(name).count() == 4
