@@ -234,22 +234,31 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The literal warehouse repeats an incident once per combination of matching
     dimension rows, so its size is the sum over incidents of the product of the
     per-dimension match counts; it is computed from those counts without
-    materialising the multiplied rows.
+    materialising the multiplied rows.  Both modes' counts ride on one profile,
+    so the fact table is scanned and joined once.
     """
     incidents = read_table(spark, data_dir, "incidents")
     bound = dimension_row_bound(spark, data_dir)
-    results = []
-    for mode, literal in (("intent", False), ("literal", True)):
-        enriched = enrich(incidents, cleaned_dimensions(spark, data_dir, literal), bound, multiplicity=True)
-        copies = F.lit(1).cast("bigint")
+    key = ["_k_state", "_k_city"]
+    intent = profile_by_key(cleaned_dimensions(spark, data_dir), multiplicity=True)
+    literal = profile_by_key(cleaned_dimensions(spark, data_dir, literal=True), multiplicity=True)
+    counts = (intent.select(*key, *[F.col(f).alias(f"_i{f}") for f in MATCH_FLAGS])
+              .join(literal.select(*key, *[F.col(f).alias(f"_l{f}") for f in MATCH_FLAGS]), key, "full_outer"))
+    # The profile holds one row per place key, so its size is bounded by the raw dimension rows.
+    joined = fact_keys(incidents).join(checked_broadcast(counts, bound), key, "left")
+
+    def copies(prefix: str) -> F.Column:
+        product = F.lit(1).cast("bigint")
         for flag in MATCH_FLAGS:
-            copies = copies * F.coalesce(F.col(flag), F.lit(1)).cast("bigint")
-        counted = enriched.agg(F.count(F.lit(1)).alias("source_rows"),
-                               F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("warehouse_rows"))
-        results.append(counted.select(F.lit(mode).alias("mode"), "source_rows", "warehouse_rows",
-                                      (F.col("source_rows") == F.col("warehouse_rows")).alias("equal")))
-    return results[0].unionByName(results[1])
-
+            product = product * F.coalesce(F.col(f"{prefix}{flag}"), F.lit(1)).cast("bigint")
+        return F.coalesce(F.sum(product), F.lit(0)).cast("bigint")
+
+    counted = joined.agg(F.count(F.lit(1)).alias("source_rows"), copies("_i").alias("intent_rows"),
+                         copies("_l").alias("literal_rows"))
+    modes = [F.struct(F.lit(mode).alias("mode"), F.col("source_rows"), F.col(f"{mode}_rows").alias("warehouse_rows"),
+                      (F.col("source_rows") == F.col(f"{mode}_rows")).alias("equal"))
+             for mode in ("intent", "literal")]
+    return counted.select(F.inline(F.array(*modes)))
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 

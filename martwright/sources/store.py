@@ -112,3 +112,14 @@ def read_latest_version(spark: SparkSession, folder: str, schema) -> DataFrame:
     newest_epoch = versions[-1].split(".", 1)[0] + "."
     first_attempt = next(n for n in versions if n.startswith(newest_epoch))
     return spark.read.schema(schema).parquet(f"{folder}/{first_attempt}")
+
+
+def read_epoch_log(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All epochs written to ``folder`` as one table: the first committed attempt of every epoch."""
+    chosen: dict[str, str] = {}
+    for name in committed_versions(spark, folder):
+        if name.startswith("epoch="):
+            chosen.setdefault(name.split(".", 1)[0], name)
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in sorted(chosen.values())])

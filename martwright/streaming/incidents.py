@@ -16,6 +16,7 @@ Jobs run with ``trigger(availableNow=True)``: all files present are processed
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from martwright.plans.incidents import LATE_AFTER_DAYS, latest_versions
 from martwright.plans.warehouse import WAREHOUSE_COLUMNS, enrich_with_profile
 from martwright.session import run_folder
 from martwright.sources.store import (
-    read_epoch_version, read_latest_version, store_table, write_epoch_version)
+    read_epoch_log, read_epoch_version, read_latest_version, store_table, write_epoch_version)
 from martwright.sources.tables import scan_as_stream
 
 
@@ -152,21 +153,36 @@ def run_daily_incidents(spark: SparkSession, drop_dir: str, table: str, late_sin
     """Per incident date, on-time and late report counts; late rows also go to their own table.
 
     Lateness is a property of each row (received_at against its own date), so
-    the counts never depend on batch timing.  Counts per date live in the state
-    store; the result table is rewritten from the complete aggregate each epoch.
+    the counts never depend on batch timing.  One pass per micro-batch: late rows
+    are written as that epoch's slice of the late-arrivals log, and the batch's
+    per-date counts are added to the previous epoch's counts (a table bounded by
+    the number of dates, not by the number of rows).
     """
     stream = scan_as_stream(spark, drop_dir, "incidents", max_files_per_trigger).filter(F.col("date").isNotNull())
-    late = _is_late()
-    counts = stream.groupBy("date").agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"))
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch_version(batch, table, epoch_id)
+    schema = stream.schema
 
-    _run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{checkpoint}/counts")
-    append_to_files(stream.filter(late), late_sink, f"{checkpoint}/late")
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            late = _is_late()
+            write_epoch_version(batch.filter(late), late_sink, epoch_id)
+            counts = batch.groupBy("date").agg(F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late"))
+            previous = read_epoch_version(batch.sparkSession, table, epoch_id - 1, DAILY_SCHEMA)
+            merged = (previous.unionByName(counts).groupBy("date")
+                      .agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late")))
+            write_epoch_version(merged, table, epoch_id)
+        finally:
+            batch.unpersist()
+
+    _run_available(stream.writeStream.foreachBatch(process), checkpoint)
     return read_latest_version(spark, table, DAILY_SCHEMA)
 
 
+def read_late_arrivals(spark: SparkSession, late_sink: str, schema) -> DataFrame:
+    """The late-arrivals table written by :func:`run_daily_incidents`."""
+    return read_epoch_log(spark, late_sink, schema)
+
+
 def daily_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "daily_incidents_stream")
     return run_daily_incidents(spark, data_dir, f"{folder}/daily", f"{folder}/late_arrivals", f"{folder}/checkpoint")

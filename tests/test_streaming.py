@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from compare import diff
 from martwright.plans.incidents import latest_versions
 from martwright.sources.tables import read_table
-from martwright.streaming.incidents import run_daily_incidents, run_incident_upsert, run_insert_audit, \
-    run_distribution
+from martwright.functions.dates import utc_midnight_after
+from martwright.streaming.incidents import read_late_arrivals, run_daily_incidents, run_distribution, \
+    run_incident_upsert, run_insert_audit
+
+
+def late_arrivals_of(inc):
+    return inc.filter(F.col("date").isNotNull() & (F.col("received_at") >= utc_midnight_after("date", 31)))
 
 
 def _drops(spark, sf_dir, folder, parts=3):
@@ -54,8 +59,9 @@ def test_aggregating_streams_equal_batch(spark, sf0001, scratch):
         daily = run_daily_incidents(spark, drop_dir, f"{scratch}/daily", f"{scratch}/late", f"{scratch}/ck_daily")
     assert dist.agg(F.sum("n")).first()[0] == inc.count()
     assert daily.agg(F.sum("n_on_time") + F.sum("n_late")).first()[0] == inc.filter(F.col("date").isNotNull()).count()
-    late_rows = spark.read.parquet(f"{scratch}/late")
+    late_rows = read_late_arrivals(spark, f"{scratch}/late", inc.schema)
     assert late_rows.count() == daily.agg(F.sum("n_late")).first()[0]
+    assert not diff(late_rows.collect(), late_arrivals_of(inc).collect())
 
 
 def test_catalog_ingest_survives_restarts(spark, sf0001, scratch):
