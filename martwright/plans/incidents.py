@@ -158,20 +158,19 @@ def validation_reasons() -> F.Column:
     return reasons_array(checks)
 
 
-def split_valid(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, quarantined rows with their sorted reasons)."""
-    flagged = incidents.withColumn("reasons", validation_reasons())
-    accepted = flagged.filter(F.size("reasons") == 0).drop("reasons")
-    quarantine = flagged.filter(F.size("reasons") > 0)
-    return accepted, quarantine
-
-
 def incident_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store accepted rows and the quarantine; return the quarantine."""
-    accepted, quarantine = split_valid(_incidents(spark, data_dir))
-    store_table(accepted, "incidents_accepted")
-    return store_table(quarantine, "incidents_quarantine")
+    """Store accepted rows and the quarantine in one pass; return the quarantine.
 
+    Both go to one stored table partitioned by an ``accepted`` flag, so the fact is
+    read once; each half is published as its own view.
+    """
+    flagged = _incidents(spark, data_dir).withColumn("reasons", validation_reasons())
+    flagged = flagged.withColumn("accepted", F.size("reasons") == 0)
+    stored = store_table(flagged, "incidents_validated", partition_by=["accepted"])
+    stored.filter(F.col("accepted")).select(*INCIDENT_COLUMNS).createOrReplaceTempView("incidents_accepted")
+    quarantine = stored.filter(~F.col("accepted")).select(*INCIDENT_COLUMNS, "reasons")
+    quarantine.createOrReplaceTempView("incidents_quarantine")
+    return quarantine
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
