@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from martwright.functions.text import fold
 from martwright.operators.cleaning import duplicate_places, normalize_places
 from martwright.operators.quality import Constraints, count_violations
-from martwright.plans.dimensions import DIMENSIONS, accepted_rows, clean_literal, cleaned_dimension
+from martwright.plans.dimensions import (
+    DIMENSIONS, accepted_rows, clean_literal, cleaned_dimension, cleaned_dimensions)
 from martwright.sources.store import store_table
 from martwright.sources.tables import read_table
 
@@ -148,21 +149,28 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_candidates`` counts the places sharing the best score (ties are broken
     by the smallest state and cleaned name).
     """
-    from martwright.plans.warehouse import unmatched_places
-
-    unmatched = unmatched_places(spark, data_dir).select(
+    from martwright.plans.warehouse import enrich, unmatched_of
+
+    # The cleaned dimensions, the unmatched pairs and the candidate names are each
+    # computed once and stored; every later step reads the stored tables.
+    stored = {name: store_table(df, f"clean_{DIMENSIONS[name].table}")
+              for name, df in cleaned_dimensions(spark, data_dir).items()}
+    bound = sum(df.count() for df in stored.values())
+    enriched = enrich(read_table(spark, data_dir, "incidents"), stored, bound)
+    unmatched = store_table(unmatched_of(enriched).select(
         "state", "city", "n", fold(F.trim(F.col("state"))).alias("_k_state"),
-        _comparable_name(F.col("city")).alias("_name"))
+        _comparable_name(F.col("city")).alias("_name")), "place_match_unmatched")
 
     places = None
-    for name in DIMENSIONS:
-        part = cleaned_dimension(spark, data_dir, name).select("state", "city_cleaned")
+    for df in stored.values():
+        part = df.select("state", "city_cleaned")
         places = part if places is None else places.unionByName(part)
-    places = (places.filter(F.col("state").isNotNull() & F.col("city_cleaned").isNotNull())
-              .select(fold(F.trim(F.col("state"))).alias("_k_state"),
-                      _comparable_name(F.col("city_cleaned")).alias("_place_name"),
-                      F.struct("state", "city_cleaned").alias("_place"))
-              .groupBy("_k_state", "_place_name").agg(F.min("_place").alias("_place")))
+    places = store_table(
+        places.filter(F.col("state").isNotNull() & F.col("city_cleaned").isNotNull())
+        .select(fold(F.trim(F.col("state"))).alias("_k_state"),
+                _comparable_name(F.col("city_cleaned")).alias("_place_name"),
+                F.struct("state", "city_cleaned").alias("_place"))
+        .groupBy("_k_state", "_place_name").agg(F.min("_place").alias("_place")), "place_match_places")
 
     exact = (unmatched.join(places, (unmatched["_k_state"] == places["_k_state"])
                             & (unmatched["_name"] == places["_place_name"]), "inner")

@@ -219,15 +219,19 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(F.inline(F.array(*rows)))
 
 
-def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact (state, city) pairs of incidents that no cleaned dimension knows."""
-    enriched = enriched_incidents(spark, data_dir)
+def unmatched_of(enriched: DataFrame) -> DataFrame:
+    """Exact (state, city) pairs of enriched incidents that matched no dimension, with row counts."""
     no_match = F.lit(True)
     for flag in MATCH_FLAGS:
         no_match = no_match & F.col(flag).isNull()
     return enriched.filter(no_match).groupBy("state", "city").agg(F.count(F.lit(1)).alias("n"))
 
 
+def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact (state, city) pairs of incidents that no cleaned dimension knows."""
+    return unmatched_of(enriched_incidents(spark, data_dir))
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows against warehouse rows for the intended and the literal cleaning.
 
