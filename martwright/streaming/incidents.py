@@ -32,7 +32,7 @@ from martwright.sources.store import (
 from martwright.sources.tables import scan_as_stream
 
 
-def _run_available(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
@@ -41,7 +41,7 @@ def _run_available(writer, checkpoint: str) -> None:
 
 def append_to_files(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Append every micro-batch to a Parquet file sink, exactly once."""
-    _run_available(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    run_available(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 # --- audit log ---------------------------------------------------------------------------------
@@ -103,7 +103,7 @@ def run_incident_upsert(spark: SparkSession, drop_dir: str, table: str, checkpoi
         merged = latest_versions(previous.unionByName(batch))
         write_epoch_version(merged, table, epoch_id)
 
-    _run_available(stream.writeStream.foreachBatch(merge), checkpoint)
+    run_available(stream.writeStream.foreachBatch(merge), checkpoint)
     return read_latest_version(spark, table, schema)
 
 
@@ -130,7 +130,7 @@ def run_distribution(spark: SparkSession, drop_dir: str, table: str, checkpoint:
         result = batch.select("race", "n", share_half_away(F.col("n"), total).alias("proportion"))
         write_epoch_version(result, table, epoch_id)
 
-    _run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return read_latest_version(spark, table, DISTRIBUTION_SCHEMA)
 
 
@@ -174,7 +174,7 @@ def run_daily_incidents(spark: SparkSession, drop_dir: str, table: str, late_sin
         finally:
             batch.unpersist()
 
-    _run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    run_available(stream.writeStream.foreachBatch(process), checkpoint)
     return read_latest_version(spark, table, DAILY_SCHEMA)
 
 

@@ -68,7 +68,7 @@ def test_catalog_ingest_survives_restarts(spark, sf0001, scratch):
     import os
 
     from martwright.plans.catalog import catalog_bad_files, catalog_books
-    from martwright.streaming.catalog import run_catalog_ingest
+    from martwright.streaming.catalog import read_quarantine, run_catalog_ingest
 
     files = read_table(spark, sf0001, "catalog_files")
     part = F.pmod(F.col("file_id"), F.lit(2))
@@ -82,5 +82,5 @@ def test_catalog_ingest_survives_restarts(spark, sf0001, scratch):
         books = run_catalog_ingest(spark, drop_dir, f"{scratch}/books", f"{scratch}/quarantine", f"{scratch}/ck")
     books = run_catalog_ingest(spark, drop_dir, f"{scratch}/books", f"{scratch}/quarantine", f"{scratch}/ck")
     assert not diff(books.collect(), catalog_books(spark, sf0001).collect())
-    quarantine = spark.read.parquet(f"{scratch}/quarantine").select("file_id", "file_name")
+    quarantine = read_quarantine(spark, f"{scratch}/quarantine").select("file_id", "file_name")
     assert not diff(quarantine.collect(), catalog_bad_files(spark, sf0001).collect())
