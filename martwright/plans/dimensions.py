@@ -180,7 +180,7 @@ def normalized_sql(dim: Dimension) -> str:
             f"FROM ({accepted_sql(dim)})")
 
 
-def _preference_sql(dim: Dimension) -> str:
+def preference_sql(dim: Dimension) -> str:
     measures = ", ".join(f"{m} ASC NULLS LAST" for m in dim.measures)
     return ("CASE WHEN city LIKE '%CDP%' THEN 3 WHEN city LIKE '% city' THEN 0 "
             f"WHEN city LIKE '% town' THEN 1 ELSE 2 END, city, {measures}, state")
@@ -195,7 +195,7 @@ def cleaned_sql(dim: Dimension) -> str:
                  "WHEN share_black >= 50 THEN 'Black_majority' END AS black_pop_ratio")
     return (f"SELECT {cols}{label} FROM ({normalized_sql(dim)}) "
             f"QUALIFY row_number() OVER (PARTITION BY lower(strip_accents(state)), "
-            f"lower(strip_accents(city_cleaned)) ORDER BY {_preference_sql(dim)}) = 1")
+            f"lower(strip_accents(city_cleaned)) ORDER BY {preference_sql(dim)}) = 1")
 
 
 def literal_sql(dim: Dimension) -> str:
@@ -203,7 +203,7 @@ def literal_sql(dim: Dimension) -> str:
     norm = normalized_sql(dim)
     return (f"WITH n AS ({norm}), "
             f"picked AS (SELECT city FROM n QUALIFY count(*) OVER (PARTITION BY lower(strip_accents(id))) >= 2 "
-            f"AND row_number() OVER (PARTITION BY lower(strip_accents(id)) ORDER BY {_preference_sql(dim)}) = 1), "
+            f"AND row_number() OVER (PARTITION BY lower(strip_accents(id)) ORDER BY {preference_sql(dim)}) = 1), "
             f"doomed AS (SELECT DISTINCT lower(strip_accents(CASE WHEN lower(city) LIKE '%cdp%' THEN city "
             f"ELSE regexp_replace(city, '^(?: city)+|(?: city)+$', '', 'g') || ' CDP' END)) AS k FROM picked) "
             f"SELECT * FROM n WHERE lower(strip_accents(city)) NOT IN (SELECT k FROM doomed) OR city IS NULL")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.labels import label_threshold
 from martwright.functions.text import fold
 from martwright.operators.cleaning import duplicate_places, normalize_places
 from martwright.operators.quality import Constraints, count_violations
 from martwright.plans.dimensions import (
-    DIMENSIONS, accepted_rows, clean_literal, cleaned_dimension, cleaned_dimensions)
+    DIMENSIONS, MAJORITY_THRESHOLD, accepted_rows, clean_literal, cleaned_dimension, cleaned_dimensions)
 from martwright.sources.store import store_table
 from martwright.sources.tables import read_table
 
@@ -74,29 +75,33 @@ def place_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per place across the four cleaned dimensions, measures side by side."""
-    wanted = {
-        "income": ["median_income"], "poverty": ["avg_poverty_rate"],
-        "schooling": ["percent_completed_hs"], "race_share": ["share_black", "black_pop_ratio"],
-    }
-    profile = None
-    for name, cols in wanted.items():
-        df = cleaned_dimension(spark, data_dir, name)
-        key = fold(F.concat(F.col("state"), F.lit("-"), F.col("city_cleaned"))).alias("place_key")
-        # A key is normally held by one cleaned row; should two differ only around the hyphen,
-        # the smallest (state, city_cleaned) wins.
-        part = (df.select(key, "state", "city_cleaned", *cols)
-                .filter(F.col("place_key").isNotNull())
-                .groupBy("place_key")
-                .agg(F.min(F.struct("state", "city_cleaned", *cols)).alias("_v"))
-                .select("place_key", *[F.col(f"_v.{c}").alias(c) for c in cols],
-                        F.lit(1).alias(f"_has_{name}")))
-        profile = part if profile is None else profile.join(part, "place_key", "full_outer")
-    n_dims = sum(F.coalesce(F.col(f"_has_{n}"), F.lit(0)) for n in wanted)
-    return profile.select("place_key", "median_income", "avg_poverty_rate", "percent_completed_hs",
-                          "share_black", "black_pop_ratio", n_dims.cast("int").alias("n_dimensions"))
-
+    """One row per place across the four cleaned dimensions, measures side by side.
 
+    The four cleaned dimensions are stacked and aggregated once per place key (one
+    shuffle).  A key is normally held by one cleaned row per dimension; should two
+    rows of a dimension differ only around the hyphen, the smallest
+    (state, city_cleaned) wins.
+    """
+    measure_of = {"income": "median_income", "poverty": "avg_poverty_rate",
+                  "schooling": "percent_completed_hs", "race_share": "share_black"}
+    key = fold(F.concat(F.col("state"), F.lit("-"), F.col("city_cleaned"))).alias("place_key")
+    stacked = None
+    for name, measure in measure_of.items():
+        part = (cleaned_dimension(spark, data_dir, name)
+                .select(key, F.lit(name).alias("_dim"),
+                        F.struct("state", "city_cleaned", F.col(measure).alias("v")).alias("_row"))
+                .filter(F.col("place_key").isNotNull()))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    picked = stacked.groupBy("place_key").agg(
+        *[F.min(F.when(F.col("_dim") == name, F.col("_row"))).alias(f"_{name}") for name in measure_of])
+    n_dims = sum(F.col(f"_{name}").isNotNull().cast("int") for name in measure_of)
+    return picked.select(
+        "place_key", *[F.col(f"_{name}.v").alias(measure) for name, measure in measure_of.items()],
+        label_threshold(F.col("_race_share.v"), MAJORITY_THRESHOLD, "Black_minority", "Black_majority")
+        .alias("black_pop_ratio"),
+        n_dims.cast("int").alias("n_dimensions")).select(
+        "place_key", "median_income", "avg_poverty_rate", "percent_completed_hs", "share_black",
+        "black_pop_ratio", "n_dimensions")
 
 
 def constraint_check_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,10 +209,11 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_b._place.city_cleaned").alias("matched_city"),
                     F.coalesce(F.col("_b._ties"), F.lit(0)).alias("n_candidates")))
 
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 def _place_reference_sql() -> dict[str, str]:
-    from martwright.plans.dimensions import cleaned_sql, literal_sql, normalized_sql
+    from martwright.plans.dimensions import cleaned_sql, literal_sql, normalized_sql, preference_sql
 
     d = DIMENSIONS
     sql = {
@@ -224,11 +230,9 @@ def _place_reference_sql() -> dict[str, str]:
     inc = d["income"]
     sql["place_duplicate_keys"] = (
         f"SELECT id, state, city_cleaned, city, n FROM (SELECT *, count(*) OVER w AS n, "
-        f"row_number() OVER (w ORDER BY {_pref(inc)}) AS rn FROM ({normalized_sql(inc)}) "
+        f"row_number() OVER (w ORDER BY {preference_sql(inc)}) AS rn FROM ({normalized_sql(inc)}) "
         f"WINDOW w AS (PARTITION BY lower(strip_accents(state)), lower(strip_accents(city_cleaned)))) "
         f"WHERE n >= 2 AND rn = 1")
-    cols = {"income": "median_income", "poverty": "avg_poverty_rate", "schooling": "percent_completed_hs",
-            "race_share": "share_black, black_pop_ratio"}
     parts = " UNION ALL ".join(
         f"SELECT lower(strip_accents(state || '-' || city_cleaned)) AS place_key, '{name}' AS dim, "
         f"{'median_income' if name == 'income' else 'NULL'} AS median_income, "
@@ -236,7 +240,7 @@ def _place_reference_sql() -> dict[str, str]:
         f"{'percent_completed_hs' if name == 'schooling' else 'NULL'} AS percent_completed_hs, "
         f"{'share_black' if name == 'race_share' else 'NULL'} AS share_black, "
         f"{'black_pop_ratio' if name == 'race_share' else 'NULL'} AS black_pop_ratio "
-        f"FROM ({cleaned_sql(dim)})" for name, dim in d.items() if cols[name])
+        f"FROM ({cleaned_sql(dim)})" for name, dim in d.items())
     sql["place_profile"] = (
         f"SELECT place_key, max(median_income) AS median_income, max(avg_poverty_rate) AS avg_poverty_rate, "
         f"max(percent_completed_hs) AS percent_completed_hs, max(share_black) AS share_black, "
@@ -256,9 +260,4 @@ def _place_reference_sql() -> dict[str, str]:
     return sql
 
 
-def _pref(dim) -> str:
-    from martwright.plans.dimensions import _preference_sql
-    return _preference_sql(dim)
-
-
 REFERENCE_SQL = _place_reference_sql()
