@@ -24,7 +24,7 @@ from martwright.functions.dates import utc_midnight_after
 from martwright.functions.numeric import share_half_away
 from martwright.functions.text import race_group
 from martwright.plans.dimensions import cleaned_dimensions, profile_by_key
-from martwright.plans.incidents import LATE_AFTER_DAYS, latest_versions
+from martwright.plans.incidents import LATE_AFTER_DAYS, merge_latest
 from martwright.plans.warehouse import WAREHOUSE_COLUMNS, enrich_with_profile
 from martwright.session import run_folder
 from martwright.sources.store import (
@@ -92,16 +92,20 @@ def run_incident_upsert(spark: SparkSession, drop_dir: str, table: str, checkpoi
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge each micro-batch into a table keyed by id; the newest ``received_at`` wins.
 
-    Epoch N's version is epoch N-1's version merged with batch N, so a replay of
-    an epoch reproduces the same version and is skipped.
+    Epoch N's version is epoch N-1's version merged with batch N (see
+    :func:`merge_latest`), so a replay of an epoch reproduces the same version and
+    is skipped.
     """
     stream = scan_as_stream(spark, drop_dir, "incidents", max_files_per_trigger)
     schema = stream.schema
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        previous = read_epoch_version(batch.sparkSession, table, epoch_id - 1, schema)
-        merged = latest_versions(previous.unionByName(batch))
-        write_epoch_version(merged, table, epoch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            previous = read_epoch_version(batch.sparkSession, table, epoch_id - 1, schema)
+            write_epoch_version(merge_latest(previous, batch, batch.count()), table, epoch_id)
+        finally:
+            batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
     return read_latest_version(spark, table, schema)
