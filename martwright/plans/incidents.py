@@ -229,7 +229,8 @@ REFERENCE_SQL = {
                          f"(PARTITION BY id ORDER BY received_at DESC) = 1"),
     "incident_validate": (
         f"SELECT * FROM (SELECT {_INCIDENT_COLS}, list_sort(list_filter([CASE WHEN age <> '' AND NOT "
-        f"regexp_full_match(age, '[0-9]{{1,3}}') THEN 'age_invalid' END, CASE WHEN date IS NULL THEN 'date_missing' END, "
+        f"regexp_full_match(age, '[0-9]{{1,3}}') THEN 'age_invalid' END, "
+        f"CASE WHEN date IS NULL THEN 'date_missing' END, "
         f"CASE WHEN signs_of_mental_illness NOT IN ('TRUE', 'FALSE') OR body_camera NOT IN ('TRUE', 'FALSE') "
         f"THEN 'flag_invalid' END, CASE WHEN gender <> '' AND gender NOT IN ('M', 'F') THEN 'gender_invalid' END, "
         f"CASE WHEN race <> '' AND upper(race) NOT IN ('W', 'B', 'H', 'A', 'N', 'O') THEN 'race_invalid' END, "

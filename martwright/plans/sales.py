@@ -125,7 +125,8 @@ REFERENCE_SQL = {
                              f"country, orderdate FROM ({_SOLD_SQL})"),
     "revenue_by_productline": (f"SELECT productline, count(*) AS n_lines, CAST(coalesce(sum(quantityordered), 0) "
                                f"AS BIGINT) AS quantity, {_REVENUE_SQL} FROM ({_SOLD_SQL}) GROUP BY 1"),
-    "revenue_by_country_year": (f"SELECT country, CAST(year(orderdate) AS INTEGER) AS year, count(DISTINCT ordernumber) "
+    "revenue_by_country_year": (f"SELECT country, CAST(year(orderdate) AS INTEGER) AS year, "
+                                f"count(DISTINCT ordernumber) "
                                 f"AS n_orders, {_REVENUE_SQL} FROM ({_SOLD_SQL}) GROUP BY 1, 2"),
     "monthly_revenue": (f"SELECT CAST(date_trunc('month', orderdate) AS DATE) AS month, count(DISTINCT ordernumber) "
                         f"AS n_orders, {_REVENUE_SQL} FROM ({_SOLD_SQL}) GROUP BY 1"),
@@ -136,7 +137,8 @@ REFERENCE_SQL = {
     "orphan_order_lines": (
         "SELECT * FROM (SELECT d.*, list_sort(list_filter([CASE WHEN NOT EXISTS (SELECT 1 FROM shop_orders o "
         "WHERE o.ordernumber = d.ordernumber) THEN 'no_order' END, CASE WHEN NOT EXISTS (SELECT 1 FROM products p "
-        "WHERE lower(p.productcode) = lower(d.productcode)) THEN 'no_product' END], lambda x: x IS NOT NULL)) AS reasons "
+        "WHERE lower(p.productcode) = lower(d.productcode)) THEN 'no_product' END], "
+        "lambda x: x IS NOT NULL)) AS reasons "
         "FROM order_details d) WHERE len(reasons) > 0"),
     "order_details_distinct": "SELECT DISTINCT * FROM order_details",
     "products_never_ordered": ("SELECT * FROM products p WHERE lower(p.productcode) NOT IN "

@@ -106,7 +106,8 @@ def test_sales_joins_and_revenue(spark, shop_dir):
 
 
 def test_orphans_distinct_and_unordered_products(spark, shop_dir):
-    orphans = sorted((r.ordernumber, r.productcode, tuple(r.reasons)) for r in sales.orphan_lines(spark, shop_dir).collect())
+    orphan_rows = sales.orphan_lines(spark, shop_dir).collect()
+    orphans = sorted((r.ordernumber, r.productcode, tuple(r.reasons)) for r in orphan_rows)
     assert orphans == [(10, "S99_0000", ("no_product",)), (77, "S10_2", ("no_order",))]
     assert sales.order_details_distinct(spark, shop_dir).count() == len(DETAILS)
     assert [r.productcode for r in sales.products_never_ordered(spark, shop_dir).collect()] == ["S10_3"]
