@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from martwright.functions.numeric import bround0, share_half_away
 from martwright.functions.text import race_group
 from martwright.operators.joins import checked_broadcast
+from martwright.functions.labels import label_threshold
 from martwright.plans.dimensions import (
-    DIMENSIONS, cleaned_dimensions, dimension_row_bound, match_keys, profile_by_key)
+    DIMENSIONS, MAJORITY_THRESHOLD, cleaned_dimension, cleaned_dimensions, dimension_row_bound, match_keys,
+    profile_by_key)
 from martwright.sources.store import publish_view, store_table
 from martwright.sources.tables import read_table
 
@@ -232,6 +234,37 @@ def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_of(enriched_incidents(spark, data_dir))
 
 
+# Race codes and the census share column of the same group.
+RACE_SHARE_COLUMNS = {"W": "share_white", "B": "share_black", "N": "share_native_american",
+                      "A": "share_asian", "H": "share_hispanic"}
+
+
+def own_race_majority_minority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each race with a census share, incidents where that race is a local minority or majority.
+
+    The race-share dimension is matched as in the warehouse; the share of the
+    victim's own race labels the place ``minority`` (below 50), ``majority`` (50
+    or more) or NULL (no match or no share).  ``proportion`` is the group's share
+    of that race's incidents, rounded half away from zero to 4 decimals.
+    """
+    cleaned = cleaned_dimension(spark, data_dir, "race_share")
+    shares = cleaned.select(*match_keys(), *RACE_SHARE_COLUMNS.values())
+    bound = dimension_row_bound(spark, data_dir)
+    fact = (read_table(spark, data_dir, "incidents")
+            .select(race_group("race").alias("race"), *match_keys("state", "city"))
+            .filter(F.col("race").isin(*RACE_SHARE_COLUMNS)))
+    joined = fact.join(checked_broadcast(shares, bound), ["_k_state", "_k_city"], "left")
+    own_share = None
+    for code, column in RACE_SHARE_COLUMNS.items():
+        own_share = (F.when(F.col("race") == code, F.col(column)) if own_share is None
+                     else own_share.when(F.col("race") == code, F.col(column)))
+    label = label_threshold(own_share, MAJORITY_THRESHOLD, "minority", "majority")
+    grouped = joined.groupBy("race", label.alias("own_race_ratio")).agg(F.count(F.lit(1)).alias("n"))
+    # The window runs over at most three aggregated rows per race.
+    total = F.sum("n").over(Window.partitionBy("race"))
+    return grouped.select("race", "own_race_ratio", "n", share_half_away(F.col("n"), total).alias("proportion"))
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows against warehouse rows for the intended and the literal cleaning.
 
@@ -298,6 +331,20 @@ def _stats_sql(measure: str, label: str) -> str:
                      (("avg", "avg"), ("min", "min"), ("max", "max"), ("stddev_pop", "std")))
 
 
+def _own_race_sql() -> str:
+    from martwright.plans.dimensions import cleaned_sql
+
+    own = " ".join(f"WHEN '{code}' THEN r.{col}" for code, col in RACE_SHARE_COLUMNS.items())
+    codes = ", ".join(f"'{c}'" for c in RACE_SHARE_COLUMNS)
+    return (f"SELECT race, own_race_ratio, n, CAST({_share_sql('n', 'total')} AS DECIMAL(24,4)) AS proportion "
+            f"FROM (SELECT race, own_race_ratio, count(*) AS n, sum(count(*)) OVER (PARTITION BY race) AS total "
+            f"FROM (SELECT upper(i.race) AS race, CASE WHEN s < 50 THEN 'minority' WHEN s >= 50 THEN 'majority' END "
+            f"AS own_race_ratio FROM (SELECT i.race, CASE upper(i.race) {own} END AS s FROM incidents i "
+            f"LEFT JOIN ({cleaned_sql(DIMENSIONS['race_share'])}) r ON lower(strip_accents(i.state)) = "
+            f"lower(strip_accents(r.state)) AND lower(strip_accents(i.city)) = lower(strip_accents(r.city_cleaned)) "
+            f"WHERE upper(i.race) IN ({codes})) i) GROUP BY 1, 2)")
+
+
 def _warehouse_reference_sql() -> dict[str, str]:
     wh = f"({_warehouse_sql()})"
     cols = ", ".join(WAREHOUSE_COLUMNS)
@@ -331,6 +378,7 @@ def _warehouse_reference_sql() -> dict[str, str]:
             f"count(*) FILTER (WHERE hit_{d}) / count(*) AS match_rate FROM {wh}" for d in DIMENSIONS),
         "unmatched_places": (f"SELECT state, city, count(*) AS n FROM {wh} WHERE NOT (hit_income OR hit_poverty "
                              f"OR hit_race_share OR hit_schooling) GROUP BY state, city"),
+        "own_race_majority_minority": _own_race_sql(),
         "reconcile_counts": (
             f"SELECT mode, source_rows, warehouse_rows, source_rows = warehouse_rows AS equal FROM ("
             f"SELECT 'intent' AS mode, (SELECT count(*) FROM incidents) AS source_rows, "
