@@ -43,23 +43,34 @@ DIMENSIONS: dict[str, Dimension] = {
 MAJORITY_THRESHOLD = 50
 
 
-def split_accepted(raw: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with DOUBLE measures, quarantined rows with raw text and a reason)."""
-    checks = [(m, measure_is_valid(m)) for m in dim.raw_measures]
-    all_valid = F.lit(True)
-    for _, ok in checks:
-        all_valid = all_valid & ok
-    accepted = raw.filter(all_valid).select(
+def _all_valid(dim: Dimension) -> F.Column:
+    valid = F.lit(True)
+    for m in dim.raw_measures:
+        valid = valid & measure_is_valid(m)
+    return valid
+
+
+def accept(raw: DataFrame, dim: Dimension) -> DataFrame:
+    """Rows whose every measure is a marker or a number, measures parsed to DOUBLE."""
+    return raw.filter(_all_valid(dim)).select(
         "state", "city", *[parse_measure(r).alias(m) for r, m in zip(dim.raw_measures, dim.measures)])
+
+
+def quarantine(raw: DataFrame, dim: Dimension) -> DataFrame:
+    """Rows with a malformed measure, raw text kept, with the reason."""
     reason = F.concat_ws(", ", F.array_compact(F.array(
-        *[F.when(~ok, F.lit(f"malformed {m}")) for m, ok in checks])))
-    quarantine = raw.filter(~all_valid).select("state", "city", *dim.raw_measures, reason.alias("reason"))
-    return accepted, quarantine
+        *[F.when(~measure_is_valid(m), F.lit(f"malformed {m}")) for m in dim.raw_measures])))
+    return raw.filter(~_all_valid(dim)).select("state", "city", *dim.raw_measures, reason.alias("reason"))
+
+
+def split_accepted(raw: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows with DOUBLE measures, quarantined rows with raw text and a reason)."""
+    return accept(raw, dim), quarantine(raw, dim)
 
 
 def accepted_rows(spark: SparkSession, data_dir: str, dim: Dimension) -> DataFrame:
     """The rows of a dimension table that its loader accepts, measures as numbers."""
-    return split_accepted(read_table(spark, data_dir, dim.table), dim)[0]
+    return accept(read_table(spark, data_dir, dim.table), dim)
 
 
 def add_majority_label(df: DataFrame) -> DataFrame:
