@@ -141,14 +141,46 @@ MARTS = {
 }
 
 
+def _view_share_sql(n: str, total: str) -> str:
+    """Spark SQL: n / total rounded half away from zero to 4 decimals, exactly (non-negative counts)."""
+    return f"CAST(CAST((2 * {n} * 10000 + {total}) div (2 * {total}) AS DECIMAL(38,0)) / 10000 AS DECIMAL(24,4))"
+
+
+def _view_stats_sql(measure: str, label: str) -> str:
+    return ", ".join(f"CAST(bround({fn}({measure}), 0) AS DOUBLE) AS {name}_{label}"
+                     for fn, name in (("avg", "avg"), ("min", "min"), ("max", "max"), ("stddev_pop", "std")))
+
+
+def mart_view_sql(source: str = "warehouse") -> dict[str, str]:
+    """The marts as Spark SQL over the view ``source``; a view defined by this text reads the
+    current warehouse each time it is queried."""
+    race = "upper(race)"
+    return {
+        "mart_incident_count": f"SELECT count(*) AS n FROM {source}",
+        "mart_distribution": (
+            f"SELECT race, n, {_view_share_sql('n', 'total')} AS proportion FROM (SELECT {race} AS race, "
+            f"count(race) AS n, sum(count(*)) OVER () AS total FROM {source} GROUP BY {race})"),
+        "mart_majority_minority": (
+            f"SELECT black_pop_ratio, n, {_view_share_sql('n', 'total')} AS proportion FROM (SELECT black_pop_ratio, "
+            f"count(*) AS n, sum(count(*)) OVER () AS total FROM {source} WHERE {race} = 'B' "
+            f"GROUP BY black_pop_ratio)"),
+        "mart_poverty_stats": (f"SELECT {race} AS race, count(*) AS n, "
+                               f"{_view_stats_sql('avg_poverty_rate', 'poverty_rate')} FROM {source} GROUP BY {race}"),
+        "mart_income_stats": (f"SELECT {race} AS race, count(*) AS n, "
+                              f"{_view_stats_sql('median_income', 'median_income')} FROM {source} GROUP BY {race}"),
+        "mart_income_and_poverty": (
+            f"SELECT {race} AS race, count(*) AS n, {_view_stats_sql('median_income', 'median_income')}, "
+            f"{_view_stats_sql('avg_poverty_rate', 'poverty_rate')} FROM {source} GROUP BY {race}"),
+    }
+
+
 def publish_marts(spark: SparkSession, warehouse_view: str = "warehouse") -> dict[str, DataFrame]:
-    """Publish every mart as a named view that reads the stored warehouse on each access."""
-    published = {}
-    for name, build in MARTS.items():
-        plan = build(spark.table(warehouse_view))
-        plan.createOrReplaceTempView(f"_{name}_plan")
-        published[name] = publish_view(spark, name, f"SELECT * FROM _{name}_plan")
-    return published
+    """Publish every mart as a named view that reads the stored warehouse on each access.
+
+    The views are defined by SQL text over the view name, so repointing
+    ``warehouse_view`` at a new stored version changes what every mart reads.
+    """
+    return {name: publish_view(spark, name, sql) for name, sql in mart_view_sql(warehouse_view).items()}
 
 
 # --- jobs taking (spark, data_dir) ---------------------------------------------------------
