@@ -6,8 +6,9 @@ repeats rows:
 
 * append-only outputs use the file sink, whose commit log makes each
   micro-batch's files visible exactly once;
-* tables that are rewritten (current state, running aggregates) are written as
-  one version per epoch by ``foreachBatch``; a replayed epoch finds its version
+* tables that are rewritten (current state, running aggregates), and append
+  logs filled in the same pass (late rows), are written as one version or
+  slice per epoch by ``foreachBatch``; a replayed epoch finds its output
   already committed and skips it.
 
 Jobs run with ``trigger(availableNow=True)``: all files present are processed
@@ -33,6 +34,7 @@ from martwright.sources.tables import scan_as_stream
 
 
 def run_available(writer, checkpoint: str) -> None:
+    """Start ``writer`` with ``checkpoint``, process every file present, and stop; re-raise a failure."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
@@ -47,7 +49,7 @@ def append_to_files(stream: DataFrame, sink: str, checkpoint: str) -> None:
 # --- audit log ---------------------------------------------------------------------------------
 
 def audit_messages(incidents: DataFrame) -> DataFrame:
-    """One message per arriving row: 'new id: <id>'."""
+    """One message per arriving row: 'new id: <id>' (the text NULL for a missing id, so never NULL)."""
     id_text = F.coalesce(F.col("id").cast("string"), F.lit("NULL"))
     return incidents.select(F.concat(F.lit("new id: "), id_text).alias("message"))
 
