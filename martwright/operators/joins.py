@@ -23,5 +23,10 @@ def row_bound(*frames: DataFrame) -> int:
 
 
 def checked_broadcast(df: DataFrame, bound: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its proven row bound is small enough."""
-    return F.broadcast(df) if bound <= max_rows else df
+    """Broadcast ``df`` when its proven row bound is small enough, else ask for a sort-merge join.
+
+    Above the bound the join must not be broadcast on Spark's size estimate (which
+    comes from compressed file sizes), so the merge hint is explicit; adaptive
+    execution can then split skewed partitions of the other side.
+    """
+    return F.broadcast(df) if bound <= max_rows else df.hint("merge")

@@ -56,3 +56,15 @@ def test_where_and_having_forms_agree(spark, sf001):
     a = sorted(strikes.strike_short_state_avg_speed(spark, sf001).collect())
     b = sorted(strikes.strike_short_state_having(spark, sf001).collect())
     assert a == b
+
+
+def test_enrichment_falls_back_to_merge_join_above_the_bound(spark, sf0001):
+    from martwright.plans.dimensions import cleaned_dimensions
+    from martwright.plans.warehouse import enrich
+    from martwright.sources.tables import read_table
+
+    incidents = read_table(spark, sf0001, "incidents")
+    small = plan_text(enrich(incidents, cleaned_dimensions(spark, sf0001), bound=10))
+    large = plan_text(enrich(incidents, cleaned_dimensions(spark, sf0001), bound=10**12))
+    assert "BroadcastHashJoin" in small and "LeftOuter" in small
+    assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large.split("SortMergeJoin")[0]
