@@ -111,3 +111,18 @@ def test_orphans_distinct_and_unordered_products(spark, shop_dir):
     assert orphans == [(10, "S99_0000", ("no_product",)), (77, "S10_2", ("no_order",))]
     assert sales.order_details_distinct(spark, shop_dir).count() == len(DETAILS)
     assert [r.productcode for r in sales.products_never_ordered(spark, shop_dir).collect()] == ["S10_3"]
+
+
+def test_constraint_counts_on_odd_rows(spark):
+    from martwright.operators.quality import Constraints, count_violations
+
+    rows = [(1, "ééé", "Alder"), (1, "ééé", "Alder"), (2, "abcd", ""), (None, None, "x" * 9), (None, "", None)]
+    df = spark.createDataFrame(rows, "id bigint, age string, city string")
+    rules = Constraints(not_null=("id",), unique_keys=(("id",),), max_length={"age": 3, "city": 8})
+    got = {(r.rule, r.column): (r.limit, r.violations) for r in count_violations(df, rules).collect()}
+    # Widths count characters: three accented letters fit a width of 3; '' and NULL never violate.
+    assert got == {("not_null", "id"): (None, 2), ("primary_key", "id"): (None, 2),
+                   ("max_length", "age"): (3, 1), ("max_length", "city"): (8, 1)}
+    empty = count_violations(df.limit(0), rules).collect()
+    assert sorted((r.rule, r.column, r.violations) for r in empty) == [
+        ("max_length", "age", 0), ("max_length", "city", 0), ("not_null", "id", 0), ("primary_key", "id", 0)]
