@@ -15,11 +15,15 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def row_bound(*frames: DataFrame) -> int:
-    """An upper bound on rows derived from ``frames``: the sum of their counts.
+    """An upper bound on rows derived from ``frames``: the sum of their counts, in one job.
 
     Meant for plain table scans, whose counts come from file metadata.
     """
-    return sum(f.count() for f in frames)
+    stacked = None
+    for f in frames:
+        ones = f.select(F.lit(1).alias("one"))
+        stacked = ones if stacked is None else stacked.unionByName(ones)
+    return stacked.count() if stacked is not None else 0
 
 
 def checked_broadcast(df: DataFrame, bound: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.labels import label_threshold
 from martwright.functions.text import fold
 from martwright.operators.cleaning import duplicate_places, normalize_places
+from martwright.operators.joins import row_bound
 from martwright.operators.quality import Constraints, count_violations
 from martwright.plans.dimensions import (
     DIMENSIONS, MAJORITY_THRESHOLD, accepted_rows, clean_literal, cleaned_dimension, cleaned_dimensions)
@@ -160,7 +161,7 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     # computed once and stored; every later step reads the stored tables.
     stored = {name: store_table(df, f"clean_{DIMENSIONS[name].table}")
               for name, df in cleaned_dimensions(spark, data_dir).items()}
-    bound = sum(df.count() for df in stored.values())
+    bound = row_bound(*stored.values())
     enriched = enrich(read_table(spark, data_dir, "incidents"), stored, bound)
     unmatched = store_table(unmatched_of(enriched).select(
         "state", "city", "n", fold(F.trim(F.col("state"))).alias("_k_state"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numeric import bround0, share_half_away
 from martwright.functions.text import race_group
-from martwright.operators.joins import checked_broadcast
+from martwright.operators.joins import checked_broadcast, row_bound
 from martwright.functions.labels import label_threshold
 from martwright.plans.dimensions import (
     DIMENSIONS, MAJORITY_THRESHOLD, cleaned_dimension, cleaned_dimensions, dimension_row_bound, match_keys,
@@ -72,7 +72,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     incidents = read_table(spark, data_dir, "incidents")
     stored = {name: store_table(df, f"clean_{DIMENSIONS[name].table}")
               for name, df in cleaned_dimensions(spark, data_dir).items()}
-    bound = sum(df.count() for df in stored.values())
+    bound = row_bound(*stored.values())
     warehouse = store_table(enrich(incidents, stored, bound).select(*WAREHOUSE_COLUMNS), "warehouse")
     check_row_counts(incidents.count(), warehouse.count())
     return warehouse
