@@ -180,6 +180,12 @@ def near_duplicates(df: DataFrame, key: str, text: str = "text", n: int = 5, per
         F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def one_of_each(df: DataFrame, key: str, text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``df`` without those that a row with a smaller key makes redundant."""
+    found = near_duplicates(df, key, text, n, percent)
+    return df.join(found.filter(F.col(key) != F.col("component_id")).select(key), key, "left_anti").select(*df.columns)
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of others, by four-word runs with at least 85 percent in common."""
     return near_duplicates(read_table(spark, data_dir, "documents"), "doc_id", n=4, percent=85)

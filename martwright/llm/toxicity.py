@@ -36,7 +36,8 @@ THREAT_WEIGHT = 0.8
 CLAUSE = re.compile(r"[^.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
-TOXIC_ROWS, CLEAN_ROWS = 4_000, 12_000
+LIMIT = 0.7  # scores from here on count as toxic
+TOXIC_ROWS, CLEAN_ROWS = 4_000, 8_000
 
 
 @dataclass(frozen=True)
@@ -179,6 +180,18 @@ def score(df: DataFrame, key: str, lexicon: Lexicon, text: str = "text") -> Data
         batches, f"key {kind}, score double").withColumnRenamed("key", key)
 
 
+def keep_civil(df: DataFrame, lexicon: Lexicon, text: str = "text", limit: float = LIMIT) -> DataFrame:
+    """The rows of ``df`` whose text scores less than ``limit``, unchanged."""
+    at = df.columns.index(text)
+
+    def batches(rows):
+        scorer = Scorer(lexicon)
+        for batch in rows:
+            yield batch.filter(pa.array([scorer.score(t or "") < limit for t in batch.column(at).to_pylist()], pa.bool_()))
+
+    return df.mapInArrow(batches, df.schema)
+
+
 def held_out(key: str) -> Column:
     """The third of all documents whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -196,4 +209,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     scores = score(documents, "doc_id", training_lexicon(spark, data_dir))
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score",
-                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+                         (F.col("score") >= LIMIT).cast("int").alias("predicted"))
