@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 5_000_000  # a task holds some thirty times this
 MESSAGE = "shard int, block int, keys binary, data binary"
 
 
@@ -27,15 +27,15 @@ def in_blocks(texts: DataFrame, by: str, text: str = "text") -> tuple[DataFrame,
 
 
 def sent(keys: np.ndarray, data: np.ndarray, shards: int, block: int) -> pa.Table:
-    """One message for each shard.  ``keys`` ascend; a shard owns a range of them, and the rest of a key is kept to 32 bits."""
+    """One message for each shard that owns any of the keys.  ``keys`` ascend; a shard owns a range of them, and the rest of a key is kept to 32 bits."""
     width = (1 << 64) // shards + 1
     ends = np.searchsorted(keys, np.array([min(width * s, (1 << 64) - 1) for s in range(1, shards)], np.uint64))
     cuts = [0, *ends.tolist(), len(keys)]
     drop = np.uint64(max(0, width.bit_length() - 32))
-    low = [((keys[a:b] - np.uint64(width * s)) >> drop).astype(np.uint32).tobytes() for s, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-    return pa.table({"shard": pa.array(range(shards), pa.int32()), "block": pa.array([block] * shards, pa.int32()),
-                     "keys": pa.array(low, pa.binary()),
-                     "data": pa.array([data[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+    asked = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    low = [((keys[a:b] - np.uint64(width * s)) >> drop).astype(np.uint32).tobytes() for s, a, b in asked]
+    return pa.table({"shard": pa.array([s for s, _, _ in asked], pa.int32()), "block": pa.array([block] * len(asked), pa.int32()),
+                     "keys": pa.array(low, pa.binary()), "data": pa.array([data[a:b].tobytes() for _, a, b in asked], pa.binary())})
 
 
 def ask(texts: DataFrame, shards: int, question: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
