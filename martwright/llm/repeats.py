@@ -186,6 +186,23 @@ def earliest(text: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarra
     return least[ranks[at]]
 
 
+def _mixed_spans(found: np.ndarray, strings: np.ndarray, begin: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of stretches of which only some strings are covered, and the stretch each belongs to."""
+    place = np.cumsum(strings) - strings
+    row = np.repeat(np.arange(len(found)), strings)
+    earlier = least[np.arange(len(row)) + (begin - place)[row]] < found["key"][row]
+    edge = np.zeros(len(row) + 1, bool)
+    edge[place] = edge[-1] = True
+    opens = np.flatnonzero(earlier & (edge[:-1] | np.r_[True, ~earlier[:-1]][:len(row)]))
+    closes = np.flatnonzero(earlier & (edge[1:] | np.r_[~earlier[1:], True][:len(row)]))
+    row = row[opens]
+    spans = np.empty(len(row), SPAN)
+    spans["key"] = found["key"][row]
+    spans["start"] = found["at"][row] + opens - place[row]
+    spans["end"] = found["at"][row] + closes - place[row] + LENGTH
+    return row, spans
+
+
 def _covered(messages: pa.Table) -> pa.Table:
     """The spans of documents whose strings an earlier document holds, by block."""
     places = [np.frombuffer(p, STRETCH) for p in messages["places"].to_pylist()]
@@ -212,22 +229,18 @@ def _covered(messages: pa.Table) -> pa.Table:
         where_to = np.arange(strings[several].sum()) + np.repeat(begin[several] - np.cumsum(strings[several]) + strings[several], strings[several])
         least[where_to] = earliest(own, sizes[several], keys[several])
 
-    n = strings[where]
-    place = np.cumsum(n) - n
-    string = np.arange(n.sum()) + np.repeat(begin[where] - place, n)
-    earlier = least[string] < np.repeat(found["key"], n)
-    edge = np.zeros(len(earlier), bool)
-    edge[place] = True
-    opens = earlier & (np.r_[True, ~earlier[:-1]] | edge)
-    closes = earlier & np.r_[~earlier[1:] | edge[1:], True]
-    row = np.repeat(np.arange(len(n)), n)[opens]
-    spans = np.empty(len(row), SPAN)
-    spans["key"] = found["key"][row]
-    spans["start"] = found["at"][row] + np.flatnonzero(opens) - place[row]
-    spans["end"] = found["at"][row] + np.flatnonzero(closes) - place[row] + LENGTH
+    # Most stretches are covered as a whole or not at all; only the others are looked at string by string.
+    most, some = np.maximum.reduceat(least, begin)[where], np.minimum.reduceat(least, begin)[where]
+    whole = most < found["key"]
+    mixed = ~whole & (some < found["key"])
+    spans = np.empty(int(whole.sum()), SPAN)
+    spans["key"], spans["start"] = found["key"][whole], found["at"][whole]
+    spans["end"] = spans["start"] + found["size"][whole]
+    row, parts = _mixed_spans(found[mixed], strings[where[mixed]], begin[where[mixed]], least)
+    spans, block = np.concatenate([spans, parts]), np.concatenate([block[whole], block[mixed][row]])
     blocks = np.unique(block)
     return pa.table({"block": pa.array(blocks, pa.int32()),
-                     "spans": pa.array([spans[block[row] == b].tobytes() for b in blocks], pa.binary())})
+                     "spans": pa.array([spans[block == b].tobytes() for b in blocks], pa.binary())})
 
 
 def _cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
