@@ -33,6 +33,7 @@ from martwright.sources.tables import read_table
 LENGTH = 50
 GRAM = 16
 SLICE_BYTES = 250_000  # the working arrays of a slice then stay in a processor's cache
+SHARDS_PER_BLOCK = 4  # ranking suffixes takes more memory for each byte than reading a block
 PLACE = np.uint64((1 << 24) - 1)  # low bits that hold a place within a slice
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LAST = (1 << 63) - 1
@@ -265,7 +266,8 @@ def _cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
 def remove_repeats(df: DataFrame, key: str, text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``df``: its ``key`` (a long), the bytes ``kept`` of its text, the maximal runs ``removed``, and a struct ``carried`` of its columns ``carry``."""
     carried = F.struct(*carry, F.lit(0).alias("of_row"))
-    rows, shards = in_blocks(df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"), carried.alias("carried")), "key")
+    rows, blocks = in_blocks(df.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"), carried.alias("carried")), "key")
+    shards = SHARDS_PER_BLOCK * blocks
     around = ask(rows, shards, _anchors, _shared, _shared_stretches(shards), "shard int, block int, places binary, contents binary, text binary")
     spans = around.groupBy("shard").applyInArrow(_covered, "block int, spans binary")
     run = StructType().add("start", "long").add("end", "long")
