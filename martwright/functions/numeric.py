@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "-", "(X)")
 
 # An optional sign, digits and an optional fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -19,30 +19,31 @@ CITY_SUFFIX_TOKENS = (" city", " town", " CDP")
 
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters and their unaccented base letters.
+    """Precomposed Latin and Greek letters and their unaccented base letters.
 
-    Built by rule: every code point in the Latin-1 Supplement, Latin Extended-A/B
-    and Latin Extended Additional blocks whose canonical decomposition is an ASCII
-    letter followed only by combining marks.
+    Built by rule: every code point in the Latin and Greek blocks whose canonical
+    decomposition is a letter followed only by combining accents.
     """
     src, dst = [], []
-    ranges = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
+    ranges = [(0x00C0, 0x0250), (0x0370, 0x0400), (0x1E00, 0x2000)]
     for lo, hi in ranges:
         for cp in range(lo, hi):
             ch = chr(cp)
             decomposed = unicodedata.normalize("NFD", ch)
             base, marks = decomposed[0], decomposed[1:]
-            if marks and base.isascii() and base.isalpha() and all(
-                    unicodedata.combining(m) for m in marks):
+            if marks and base.isalpha() and all("\u0300" <= m <= "\u036f" for m in marks):
                 src.append(ch)
                 dst.append(base)
     return "".join(src), "".join(dst)
 
 
 def strip_accents(col: Column) -> Column:
-    """Remove diacritics: map precomposed letters to their base and drop combining marks."""
+    """Remove diacritics: map precomposed letters to their base and drop combining accents.
+
+    Other marks, such as the vowel signs of Devanagari, are letters in their own right and stay.
+    """
     src, dst = _accent_table()
-    return F.regexp_replace(F.translate(col, src, dst), r"\p{M}+", "")
+    return F.regexp_replace(F.translate(col, src, dst), r"[\x{300}-\x{36F}]+", "")
 
 
 def fold(col: Column | str) -> Column:
@@ -78,7 +79,7 @@ def strip_suffixes(col: Column | str, tokens: tuple[str, ...] = CITY_SUFFIX_TOKE
 def is_ascii_digits(col: Column | str, min_len: int = 1, max_len: int = 3) -> Column:
     """True when the text is ``min_len`` to ``max_len`` ASCII digits (NULL for NULL)."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(rf"^[0-9]{{{min_len},{max_len}}}$")
+    return c.rlike(rf"^[0-9]{{{min_len},{max_len}}}\z")
 
 
 def race_group(col: Column | str = "race") -> Column:

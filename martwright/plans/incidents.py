@@ -158,7 +158,7 @@ def incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("id")
             .agg(F.count(F.lit(1)).alias("n_received"), F.count_distinct("received_at").alias("n_versions"),
                  F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"),
-                 (F.count_distinct(content) > 1).alias("corrected"))
+                 (~F.min(content).eqNullSafe(F.max(content))).alias("corrected"))
             .filter(F.col("n_received") > 1))
 
 

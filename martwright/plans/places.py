@@ -133,22 +133,33 @@ def _comparable_name(col: F.Column) -> F.Column:
     return F.regexp_replace(F.trim(fold(col)), rf"(?:\s+(?:{suffixes}))+\z", "")
 
 
-def _one_deletion_variants(name_col: str) -> F.Column:
-    """The name and every string obtained by deleting one of its characters.
+def _pieces(places: DataFrame) -> DataFrame:
+    """Three pieces of every place name, with the name's length and the piece's number.
 
-    Two names within edit distance 1 (and many within 2: transpositions, one
-    insertion plus one deletion) share at least one variant, so an equi-join on
-    the variant finds them without comparing every pair in a state.
+    Two edits touch at most two of the pieces, so a name within distance 2 holds at least one
+    of them unchanged, at most two characters from its place.
     """
-    return F.expr(
-        f"array_distinct(array_union(array({name_col}), transform(sequence(1, greatest(length({name_col}), 1)), "
-        f"i -> concat(substr({name_col}, 1, i - 1), substr({name_col}, i + 1)))))")
+    return places.withColumn("_length", F.length("_place_name")).withColumn(
+        "_piece", F.explode(F.array(*map(F.lit, range(3))))).withColumn(
+        "_text", F.expr("substr(_place_name, _length * _piece div 3 + 1, "
+                        "_length * (_piece + 1) div 3 - _length * _piece div 3)"))
+
+
+def _windows(names: DataFrame) -> DataFrame:
+    """Every text that a piece of a place name within distance 2 could have in ``_name``."""
+    lengths = names.withColumn("_length", F.expr(
+        "explode(sequence(greatest(length(_name) - 2, 0), length(_name) + 2))"))
+    starts = lengths.withColumn("_piece", F.explode(F.array(*map(F.lit, range(3))))).withColumn(
+        "_start", F.expr("explode(sequence(_length * _piece div 3 - 2, _length * _piece div 3 + 2))"))
+    size = F.expr("_length * (_piece + 1) div 3 - _length * _piece div 3")
+    return starts.withColumn("_size", size).filter("_start >= 0 AND _start + _size <= length(_name)").withColumn(
+        "_text", F.expr("substr(_name, _start + 1, _size)")).drop("_start", "_size").distinct()
 
 
 def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match incident places that no cleaned dimension knows to the most likely census place.
 
-    First by a normalized name (trimmed, folded, place-type suffix dropped), then
+    First by the trimmed name as written, then without place-type suffixes, then
     by edit distance up to 2 within the same (non-blank) state.  One row per
     unmatched (state, city) pair with its incident count; ``method`` is
     ``normalized``, ``fuzzy`` or NULL when no place is close enough, and
@@ -165,7 +176,7 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enrich(read_table(spark, data_dir, "incidents"), stored, bound)
     unmatched = store_table(unmatched_of(enriched).select(
         "state", "city", "n", fold(F.trim(F.col("state"))).alias("_k_state"),
-        _comparable_name(F.col("city")).alias("_name")), "place_match_unmatched")
+        fold(F.trim(F.col("city"))).alias("_written"), _comparable_name(F.col("city")).alias("_name")), "place_match_unmatched")
 
     places = None
     for df in stored.values():
@@ -174,28 +185,28 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     places = store_table(
         places.filter(F.col("state").isNotNull() & F.col("city_cleaned").isNotNull())
         .select(fold(F.trim(F.col("state"))).alias("_k_state"),
+                fold(F.trim(F.col("city_cleaned"))).alias("_place_written"),
                 _comparable_name(F.col("city_cleaned")).alias("_place_name"),
                 F.struct("state", "city_cleaned").alias("_place"))
-        .groupBy("_k_state", "_place_name").agg(F.min("_place").alias("_place")), "place_match_places")
+        .groupBy("_k_state", "_place_written", "_place_name").agg(F.min("_place").alias("_place")), "place_match_places")
+
+    def equal_names(name: str, place_name: str, method: int) -> DataFrame:
+        same = (unmatched["_k_state"] == places["_k_state"]) & (unmatched[name] == places[place_name])
+        return unmatched.join(places, same).select(
+            unmatched["state"], unmatched["city"], F.lit(method).alias("_method"), F.lit(0).alias("distance"), "_place")
 
-    exact = (unmatched.join(places, (unmatched["_k_state"] == places["_k_state"])
-                            & (unmatched["_name"] == places["_place_name"]), "inner")
-             .select(unmatched["state"], unmatched["city"], F.lit(0).alias("distance"), "_place"))
+    # The name as written comes first: 'Mill City ' is Mill City before it is Mill.
+    exact = equal_names("_written", "_place_written", 0).unionByName(equal_names("_name", "_place_name", 1))
 
     # A blank state names no state, so only exact normalized names are trusted there.
-    fuzzy_side = unmatched.filter(F.col("_k_state") != "")
-    left_variants = fuzzy_side.select("state", "city", "_k_state", "_name",
-                                      F.explode(_one_deletion_variants("_name")).alias("_variant"))
-    right_variants = places.select(F.col("_k_state").alias("_p_state"), "_place_name", "_place",
-                                   F.explode(_one_deletion_variants("_place_name")).alias("_p_variant"))
-    candidates = (left_variants.join(right_variants, (F.col("_k_state") == F.col("_p_state"))
-                                     & (F.col("_variant") == F.col("_p_variant")), "inner")
+    fuzzy_side = unmatched.filter(F.col("_k_state") != "").select("state", "city", "_k_state", "_name")
+    candidates = (_windows(fuzzy_side).join(_pieces(places), ["_k_state", "_length", "_piece", "_text"])
                   .select("state", "city", "_name", "_place_name", "_place").distinct()
                   .withColumn("distance", F.levenshtein("_name", "_place_name"))
                   .filter(F.col("distance") <= MAX_EDIT_DISTANCE)
-                  .select("state", "city", "distance", "_place"))
+                  .select("state", "city", F.lit(2).alias("_method"), "distance", "_place"))
 
-    scored = exact.withColumn("_method", F.lit(0)).unionByName(candidates.withColumn("_method", F.lit(1)))
+    scored = exact.unionByName(candidates)
     # Per name and score: how many places reach it; then the best score per name.
     per_score = (scored.groupBy("state", "city", "_method", "distance")
                  .agg(F.count(F.lit(1)).alias("_ties"), F.min("_place").alias("_place")))
@@ -203,8 +214,8 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.min(F.struct("_method", "distance", "_ties", "_place")).alias("_b")))
     return (unmatched.join(best, ["state", "city"], "left")
             .select("state", "city", "n",
-                    F.when(F.col("_b._method") == 0, F.lit("normalized"))
-                    .when(F.col("_b._method") == 1, F.lit("fuzzy")).alias("method"),
+                    F.when(F.col("_b._method") <= 1, F.lit("normalized"))
+                    .when(F.col("_b._method") == 2, F.lit("fuzzy")).alias("method"),
                     F.col("_b.distance").cast("int").alias("distance"),
                     F.col("_b._place.state").alias("matched_state"),
                     F.col("_b._place.city_cleaned").alias("matched_city"),

@@ -73,8 +73,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = {name: store_table(df, f"clean_{DIMENSIONS[name].table}")
               for name, df in cleaned_dimensions(spark, data_dir).items()}
     bound = row_bound(*stored.values())
-    warehouse = store_table(enrich(incidents, stored, bound).select(*WAREHOUSE_COLUMNS), "warehouse")
+    warehouse = store_table(enrich(incidents, stored, bound).select(*WAREHOUSE_COLUMNS), "warehouse_candidate")
     check_row_counts(incidents.count(), warehouse.count())
+    warehouse.createOrReplaceTempView("warehouse")  # readers see it only once the counts agree
     return warehouse
 
 

@@ -75,9 +75,22 @@ def _epoch_prefix(epoch_id: int) -> str:
     return f"epoch={epoch_id:012d}."
 
 
+def _stream_name(spark: SparkSession) -> str:
+    """Id of the streaming query whose batch is being written; it lives as long as the query's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
 def _committed_epoch(spark: SparkSession, folder: str, epoch_id: int) -> str | None:
-    prefix = _epoch_prefix(epoch_id)
-    done = [n for n in committed_versions(spark, folder) if n.startswith(prefix)]
+    """The committed version of one epoch, found by its name.
+
+    Inside a stream, a version that another checkpoint wrote is an error: its epoch numbers
+    count other batches, and skipping or merging by them would lose rows.
+    """
+    fs, pattern = _filesystem(spark, f"{folder}/{_epoch_prefix(epoch_id)}*/_SUCCESS")
+    done = sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
+    stream = _stream_name(spark)
+    if done and stream != "batch" and f".{stream}." not in done[0]:
+        raise RuntimeError(f"{folder} belongs to another checkpoint; use a new table folder or the checkpoint that wrote it")
     return done[0] if done else None
 
 
@@ -91,19 +104,29 @@ def write_epoch_version(df: DataFrame, folder: str, epoch_id: int) -> str:
     done = _committed_epoch(spark, folder, epoch_id)
     if done:
         return f"{folder}/{done}"
-    path = f"{folder}/{_epoch_prefix(epoch_id)}{run_id()}"
+    path = f"{folder}/{_epoch_prefix(epoch_id)}{_stream_name(spark)}.{run_id()}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_epoch_version(spark: SparkSession, folder: str, epoch_id: int, schema) -> DataFrame:
-    """The committed version of ``epoch_id``, or an empty table when there is none."""
-    done = _committed_epoch(spark, folder, epoch_id) if epoch_id >= 0 else None
-    if not done:
+    """The committed version of ``epoch_id``; an empty table before the first epoch, an error if a version is missing."""
+    if epoch_id < 0:
         return spark.createDataFrame([], schema)
+    done = _committed_epoch(spark, folder, epoch_id)
+    if not done:
+        raise RuntimeError(f"{folder} has no version of epoch {epoch_id}, which its checkpoint counts as written")
     return spark.read.schema(schema).parquet(f"{folder}/{done}")
 
 
+def read_sink(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The rows a file sink has committed; an empty table before its first batch."""
+    fs, path = _filesystem(spark, folder)
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def read_latest_version(spark: SparkSession, folder: str, schema) -> DataFrame:
     """The committed version of the highest epoch under ``folder`` (empty when none)."""
     versions = [n for n in committed_versions(spark, folder) if n.startswith("epoch=")]

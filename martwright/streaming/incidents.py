@@ -29,7 +29,7 @@ from martwright.plans.incidents import LATE_AFTER_DAYS, merge_latest
 from martwright.plans.warehouse import WAREHOUSE_COLUMNS, enrich_with_profile
 from martwright.session import run_folder
 from martwright.sources.store import (
-    read_epoch_log, read_epoch_version, read_latest_version, store_table, write_epoch_version)
+    read_epoch_log, read_epoch_version, read_latest_version, read_sink, store_table, write_epoch_version)
 from martwright.sources.tables import scan_as_stream
 
 
@@ -57,8 +57,9 @@ def audit_messages(incidents: DataFrame) -> DataFrame:
 def run_insert_audit(spark: SparkSession, drop_dir: str, sink: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     stream = scan_as_stream(spark, drop_dir, "incidents", max_files_per_trigger)
-    append_to_files(audit_messages(stream), sink, checkpoint)
-    return spark.read.parquet(sink)
+    messages = audit_messages(stream)
+    append_to_files(messages, sink, checkpoint)
+    return read_sink(spark, sink, messages.schema)
 
 
 def insert_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,9 @@ def run_insert_propagate(spark: SparkSession, drop_dir: str, dimension_dir: str,
     profile = store_table(profile_by_key(cleaned_dimensions(spark, dimension_dir)), "stream_place_profile")
     bound = profile.count()
     stream = scan_as_stream(spark, drop_dir, "incidents", max_files_per_trigger)
-    append_to_files(enrich_with_profile(stream, profile, bound).select(*WAREHOUSE_COLUMNS), sink, checkpoint)
-    return spark.read.parquet(sink)
+    rows = enrich_with_profile(stream, profile, bound).select(*WAREHOUSE_COLUMNS)
+    append_to_files(rows, sink, checkpoint)
+    return read_sink(spark, sink, rows.schema)
 
 
 def insert_propagate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
