@@ -39,6 +39,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 LAST = (1 << 63) - 1
 
 STRETCH = np.dtype([("anchor", "u8"), ("content", "u8"), ("start", "i8"), ("size", "i8"), ("key", "i8"), ("at", "i8")])
+# What a shard is sent: each distinct stretch once, and for every place where it stands the document's key.
+CONTENT = np.dtype([("anchor", "u8"), ("content", "u8"), ("size", "u2")])
+COPY = np.dtype([("key", "i8"), ("of", "u4"), ("at", "i4")])
 SPAN = np.dtype([("key", "i8"), ("start", "i4"), ("end", "i4")])
 
 
@@ -85,7 +88,8 @@ def stretches(keys: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarra
     found = np.empty(int(first.sum()), STRETCH)
     found["start"] = begin = np.flatnonzero(first)
     found["size"] = size = np.flatnonzero(last) + LENGTH - begin
-    found["anchor"] = hashes[least[begin]]
+    # Least hashes are small numbers; multiplied, they spread evenly over the shards again.
+    found["anchor"] = hashes[least[begin]] * MIX
     found["key"], found["at"] = keys[document[begin]], begin - starts[document[begin]]
     return found
 
@@ -144,14 +148,18 @@ def _shared_stretches(shards: int):
             part[shared[np.searchsorted(anchors, part["anchor"])]] for part in every if len(part))])
         found = found[np.argsort(found["anchor"])]
         found["content"] = content_hashes(data, found["start"], found["size"])
-        new = np.zeros(len(found), bool)
-        new[np.unique(found["content"], return_index=True)[1]] = True
+        copies = np.empty(len(found), COPY)
+        copies["key"], copies["at"] = found["key"], found["at"]
         borders = np.array([(1 << 64) // shards * s for s in range(1, shards)], np.uint64)
         cuts, parts = [0, *np.searchsorted(found["anchor"], borders).tolist(), len(found)], []
         for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
-                own = found[a:b][new[a:b]]
-                parts.append((shard, found[a:b].tobytes(), own["content"].tobytes(), _text(data, own["start"], own["size"]).tobytes()))
+                _, first, copies["of"][a:b] = np.unique(found["content"][a:b], return_index=True, return_inverse=True)
+                own = found[a:b][first]
+                contents = np.empty(len(own), CONTENT)
+                for name in CONTENT.names:
+                    contents[name] = own[name]
+                parts.append((shard, copies[a:b].tobytes(), contents.tobytes(), _text(data, own["start"], own["size"]).tobytes()))
         block = rows["block"][0].as_py() if len(rows) else 0
         return pa.table({"shard": pa.array([p[0] for p in parts], pa.int32()), "block": pa.array([block] * len(parts), pa.int32()),
                          **{name: pa.array([p[k] for p in parts], pa.binary()) for k, name in ((1, "places"), (2, "contents"), (3, "text"))}})
@@ -206,12 +214,15 @@ def _mixed_spans(found: np.ndarray, strings: np.ndarray, begin: np.ndarray, leas
 
 def _covered(messages: pa.Table) -> pa.Table:
     """The spans of documents whose strings an earlier document holds, by block."""
-    places = [np.frombuffer(p, STRETCH) for p in messages["places"].to_pylist()]
-    block = np.repeat(messages["block"].to_numpy(), [len(p) for p in places])
-    found = np.concatenate(places)
-    contents, first, where = np.unique(found["content"], return_index=True, return_inverse=True)
-    sizes, anchors = found["size"][first], found["anchor"][first]
-    keys = np.full(len(contents), LAST)
+    copies = [np.frombuffer(p, COPY) for p in messages["places"].to_pylist()]
+    sent = [np.frombuffer(c, CONTENT) for c in messages["contents"].to_pylist()]
+    block = np.repeat(messages["block"].to_numpy(), [len(p) for p in copies])
+    offsets = np.repeat(np.cumsum([0, *map(len, sent)])[:-1], [len(p) for p in copies])
+    found, sent = np.concatenate(copies), np.concatenate(sent)
+    _, first, where = np.unique(sent["content"], return_index=True, return_inverse=True)
+    where = where[offsets + found["of"]]
+    sizes, anchors = sent["size"][first].astype(np.int64), sent["anchor"][first]
+    keys = np.full(len(first), LAST)
     np.minimum.at(keys, where, found["key"])
     strings = sizes - LENGTH + 1
     begin = np.cumsum(strings) - strings
@@ -221,11 +232,9 @@ def _covered(messages: pa.Table) -> pa.Table:
     _, same, count = np.unique(anchors, return_inverse=True, return_counts=True)
     several = np.flatnonzero(count[same] > 1)
     if len(several):
-        sent = np.frombuffer(b"".join(messages["contents"].to_pylist()), np.uint64)
         text = np.frombuffer(b"".join(messages["text"].to_pylist()), np.uint8)
-        sent_sizes = sizes[np.searchsorted(contents, sent)]
-        distinct, at = np.unique(sent, return_index=True)
-        start = (np.cumsum(sent_sizes) - sent_sizes)[at[np.searchsorted(distinct, contents[several])]]
+        starts = np.cumsum(sent["size"], dtype=np.int64) - sent["size"]
+        start = starts[first[several]]
         own = _text(text, start, sizes[several])
         where_to = np.arange(strings[several].sum()) + np.repeat(begin[several] - np.cumsum(strings[several]) + strings[several], strings[several])
         least[where_to] = earliest(own, sizes[several], keys[several])
@@ -236,7 +245,7 @@ def _covered(messages: pa.Table) -> pa.Table:
     mixed = ~whole & (some < found["key"])
     spans = np.empty(int(whole.sum()), SPAN)
     spans["key"], spans["start"] = found["key"][whole], found["at"][whole]
-    spans["end"] = spans["start"] + found["size"][whole]
+    spans["end"] = spans["start"] + sizes[where[whole]]
     row, parts = _mixed_spans(found[mixed], strings[where[mixed]], begin[where[mixed]], least)
     spans, block = np.concatenate([spans, parts]), np.concatenate([block[whole], block[mixed][row]])
     blocks = np.unique(block)
