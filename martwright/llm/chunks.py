@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -40,6 +40,13 @@ class ChunkIds:
                 yield b"".join(map(self.known.__getitem__, chunks))
 
 
+def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that little is held as Python objects at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def int_lists(values: np.ndarray, sizes: Sequence[int]) -> pa.Array:
     """An Arrow array of int lists: ``values`` cut into rows of these sizes."""
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype=np.int32)), pa.array(values.astype(np.int32)))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.chunks import ChunkIds, int_lists
+from martwright.llm.chunks import ChunkIds, few_rows, int_lists
 from martwright.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
@@ -184,7 +184,7 @@ def encode(df: DataFrame, key: str, text: str = "text", model: str | None = None
 
     def batches(rows):
         known = load_model(path)
-        for batch in rows:
+        for batch in few_rows(rows):
             found = list(known.encode([t or "" for t in batch.column(1).to_pylist()]))
             all_rows, sizes = np.concatenate([np.empty((3, 0), np.int32), *found], axis=1), [f.shape[1] for f in found]
             lists = [int_lists(row, sizes) for row in all_rows]
@@ -202,7 +202,7 @@ def decode(df: DataFrame, key: str, ids: str = "ids", model: str | None = None)
 
     def batches(rows):
         decoder = load_model(path).decoder
-        for batch in rows:
+        for batch in few_rows(rows):
             texts = [decoder.decode(x) if x else "" for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["key", "ids", "text"])
 
