@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.chunks import REMEMBERED, ChunkIds
+from martwright.llm.chunks import REMEMBERED, ChunkIds, few_rows
 from martwright.llm.frames import stored
 from martwright.sources.tables import read_table
 
@@ -38,7 +38,10 @@ CHUNK = re.compile("[^ \t\r\n]+")
 
 
 def split(text: str) -> list[str]:
-    return CHUNK.findall(text) if NOT_SPACE.search(text) else text.split()
+    if NOT_SPACE.search(text):
+        return CHUNK.findall(text)
+    # The tokenizer ignores case, except in the names of its special tokens.
+    return (text.lower() if text.isascii() and "<|" not in text else text).split()
 
 
 @lru_cache(maxsize=2)
@@ -83,7 +86,7 @@ def token_pieces(df: DataFrame, key: str, text: str = "text", tokenizer: str | N
 
     def batches(rows):
         known = load_tokenizer(path)
-        for batch in rows:
+        for batch in few_rows(rows):
             row, piece, ids = [], [], []
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for k, packed in enumerate(known.texts(texts, split)):
