@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 5_000_000  # a task holds some thirty times this
+BLOCK_BYTES = 7_500_000  # a task holds some thirty times this
 MESSAGE = "shard int, block int, keys binary, data binary"
 
 
