@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.frames import stored
 from martwright.sources.tables import read_table
 
 # Words that aim a clause at someone, turn it round, or report what another said.
@@ -37,7 +38,7 @@ CLAUSE = re.compile(r"[^.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 LIMIT = 0.7  # scores from here on count as toxic
-TOXIC_ROWS, CLEAN_ROWS = 4_000, 8_000
+TOXIC_ROWS, CLEAN_ROWS = 3_000, 6_000
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))
     taken = [rows.filter(F.col("toxic") == label).orderBy("draw").limit(n).select(words.alias("words"))
              for label, n in ((1, toxic_rows), (0, clean_rows))]
-    bad, good = ([set(r.words) for r in part.toLocalIterator()] for part in taken)
+    bad = [set(r.words) for r in taken[0].toLocalIterator()]
 
     def terms(document: set[str]) -> set[tuple[str, bool]]:
         return {(w, False) for w in document} | {(w[:n], True) for w in document for n in (4, 5, 6) if len(w) > n}
@@ -105,10 +106,13 @@ def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "
             for n in (4, 5, 6):
                 endings[word[:n]].add(word)
     explains = {t: rows for t, rows in explains.items() if (len(endings[t[0]]) >= 5 if t[1] else len(rows) >= 3)}
-    harmless = Counter(t for document in good for t in terms(document) if t in explains)
+    harmless, n_good = Counter(), 0
+    for row in taken[1].toLocalIterator():
+        harmless.update(t for t in terms(set(row.words)) if t in explains)
+        n_good += 1
 
     def weight(term: tuple[str, bool]) -> float:
-        return math.log((len(explains[term]) + 0.1) / (len(bad) + 1) * (len(good) + 1) / (harmless[term] + 0.1))
+        return math.log((len(explains[term]) + 0.1) / (len(bad) + 1) * (n_good + 1) / (harmless[term] + 0.1))
 
     telling = {t: rows for t, rows in explains.items() if weight(t) >= 3.5 and not (t[1] and harmless[t])}
     lexicon = Lexicon({}, {})
@@ -200,8 +204,12 @@ def held_out(key: str) -> Column:
 def training_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The lexicon learned from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").filter(~held_out("doc_id")).select("doc_id", "toxic")
+    toxic, clean = (labels.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(n)
+                    for label, n in ((1, TOXIC_ROWS), (0, CLEAN_ROWS)))
+    # At most TOXIC_ROWS + CLEAN_ROWS pairs of numbers, so the texts need no shuffle.
+    taken = stored(toxic.unionByName(clean), "labelled_rows")
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return fit_lexicon(documents.join(labels, "doc_id"))
+    return fit_lexicon(stored(documents.join(F.broadcast(taken), "doc_id"), "labelled_texts"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
