@@ -125,7 +125,7 @@ WAREHOUSE_MEASURES = {
 }
 
 
-def match_keys(state: str = "state", city: str = "city_cleaned", exact_text: bool = False) -> list:
+def match_keys(state: F.Column | str = "state", city: F.Column | str = "city_cleaned", exact_text: bool = False) -> list:
     """Place match key: state and cleaned city, folded for case and accents unless ``exact_text``."""
     key = (lambda c: F.col(c)) if exact_text else fold
     return [key(state).alias("_k_state"), key(city).alias("_k_city")]

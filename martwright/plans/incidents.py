@@ -8,10 +8,11 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start, utc_date, utc_midnight_after
+from martwright.functions.numeric import share_half_away
 from martwright.functions.text import fold, is_ascii_digits, race_group
 from martwright.operators.joins import MAX_BROADCAST_ROWS
 from martwright.operators.ordering import top_k_ranked
@@ -146,6 +147,32 @@ def incident_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(latest_versions(_incidents(spark, data_dir)), "incident_current")
 
 
+def distribution_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The race distribution as it stood at the start of each month, from what had arrived by then.
+
+    A version counts from the first month start after it arrived until a later version of its id
+    does.  Each id therefore adds to one race and takes from another only in months when it changed; these
+    changes are summed per month and race, and the running totals need no further look at the incidents.
+    """
+    as_of = F.add_months(month_start(utc_date("received_at")), 1)
+    known = (_incidents(spark, data_dir).filter(F.col("id").isNotNull() & F.col("received_at").isNotNull())
+             .groupBy("id", as_of.alias("as_of")).agg(F.max(F.struct("received_at", race_group("race").alias("race"))).alias("last")))
+    # At most one row per id and month is left.
+    before = F.lag(F.col("last")).over(Window.partitionBy("id").orderBy("as_of"))
+    change = F.array(F.struct(F.col("last.race").alias("race"), F.lit(1).alias("change")),
+                     F.when(F.col("before").isNotNull(), F.struct(F.col("before.race").alias("race"), F.lit(-1).alias("change"))))
+    changes = (known.withColumn("before", before).select("as_of", F.inline(F.array_compact(change)))
+               .groupBy("as_of", "race").agg(F.sum("change").alias("change")))
+
+    # From here on there is one row per month and race.
+    months = Window.partitionBy("race").orderBy("as_of")
+    until = F.coalesce(F.add_months(F.lead("as_of").over(months), -1), F.max("as_of").over(Window.partitionBy()))
+    steps = changes.select("race", "as_of", F.sum("change").over(months).alias("n"), until.alias("until"))
+    counts = steps.filter("n > 0").select("race", "n", F.explode(F.sequence("as_of", "until", F.expr("interval 1 month"))).alias("as_of"))
+    total = F.sum("n").over(Window.partitionBy("as_of"))
+    return counts.select("as_of", "race", "n", share_half_away(F.col("n"), total).alias("proportion"))
+
+
 def incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids received more than once: arrivals, distinct versions, and whether content changed.
 
@@ -248,4 +275,11 @@ REFERENCE_SQL = {
          "WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)"]
         + [f"SELECT 'max_length', '{c}', {w}, count(*) FILTER (WHERE length({c}) > {w}) FROM incidents"
            for c, w in INCIDENT_WIDTHS.items()]),
+    "distribution_as_known": (
+        "WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(received_at)) + INTERVAL 1 MONTH, "
+        "date_trunc('month', max(received_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS as_of FROM incidents), "
+        "k AS (SELECT as_of, id, upper(arg_max(race, received_at)) AS race FROM m JOIN incidents ON id IS NOT NULL AND "
+        "epoch_us(received_at) < (as_of - DATE '1970-01-01') * 86400000000 GROUP BY as_of, id) "
+        "SELECT as_of, race, n, CAST((2 * n * 10000 + total) // (2 * total) AS DECIMAL(24,0)) * CAST(0.0001 AS DECIMAL(5,4)) "
+        "AS proportion FROM (SELECT as_of, race, count(*) AS n, sum(count(*)) OVER (PARTITION BY as_of) AS total FROM k GROUP BY 1, 2)"),
 }

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from martwright.functions.labels import label_threshold
 from martwright.functions.text import fold
 from martwright.operators.cleaning import duplicate_places, normalize_places
-from martwright.operators.joins import row_bound
+from martwright.operators.joins import checked_broadcast, row_bound
 from martwright.operators.quality import Constraints, count_violations
 from martwright.plans.dimensions import (
-    DIMENSIONS, MAJORITY_THRESHOLD, accepted_rows, clean_literal, cleaned_dimension, cleaned_dimensions)
+    DIMENSIONS, MAJORITY_THRESHOLD, accepted_rows, clean_literal, cleaned_dimension, cleaned_dimensions, match_keys,
+    profile_by_key)
 from martwright.sources.store import store_table
 from martwright.sources.tables import read_table
 
@@ -168,13 +169,19 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from martwright.plans.warehouse import enrich, unmatched_of
 
-    # The cleaned dimensions, the unmatched pairs and the candidate names are each
-    # computed once and stored; every later step reads the stored tables.
     stored = {name: store_table(df, f"clean_{DIMENSIONS[name].table}")
               for name, df in cleaned_dimensions(spark, data_dir).items()}
-    bound = row_bound(*stored.values())
-    enriched = enrich(read_table(spark, data_dir, "incidents"), stored, bound)
-    unmatched = store_table(unmatched_of(enriched).select(
+    enriched = enrich(read_table(spark, data_dir, "incidents"), stored, row_bound(*stored.values()))
+    return match_places(unmatched_of(enriched), stored)
+
+
+def match_places(pairs: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """The most likely place of the ``stored`` dimensions for each pair (``state``, ``city``, ``n``) that none of them knows.
+
+    The pairs and the candidate names are each computed once and stored; every later step
+    reads the stored tables.
+    """
+    unmatched = store_table(pairs.select(
         "state", "city", "n", fold(F.trim(F.col("state"))).alias("_k_state"),
         fold(F.trim(F.col("city"))).alias("_written"), _comparable_name(F.col("city")).alias("_name")), "place_match_unmatched")
 
@@ -222,6 +229,41 @@ def place_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("_b._ties"), F.lit(0)).alias("n_candidates")))
 
 
+# --- reports typed by hand -------------------------------------------------------------------
+
+def field_reports_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed reports in warehouse form, with the measures of the place that was most likely meant.
+
+    ``method`` is ``exact`` where a dimension knows the place as typed, ``normalized`` or ``fuzzy`` where
+    one place is closest, ``ambiguous`` where several are, and ``none``.  The last two get no measures
+    and also go to the table ``field_reports_review``.
+    """
+    from martwright.plans.warehouse import MATCH_FLAGS, WAREHOUSE_COLUMNS, enrich_with_profile, unmatched_of
+
+    stored = {name: store_table(df, f"clean_{DIMENSIONS[name].table}")
+              for name, df in cleaned_dimensions(spark, data_dir).items()}
+    bound = row_bound(*stored.values())
+    profile = store_table(profile_by_key(stored), "field_report_places")
+    reports = read_table(spark, data_dir, "field_reports").withColumnRenamed("report_id", "id")
+    enriched = enrich_with_profile(reports, profile, bound)
+
+    measures = WAREHOUSE_COLUMNS[4:]
+    sure = F.col("n_candidates") == 1
+    matches = match_places(unmatched_of(enriched), stored).select(
+        "state", "city", F.when(sure, F.col("method")).when(F.col("n_candidates") > 1, "ambiguous").otherwise("none").alias("_method"),
+        *match_keys(F.when(sure, F.col("matched_state")), F.when(sure, F.col("matched_city"))))
+    repairs = store_table(matches.join(checked_broadcast(profile, bound), ["_k_state", "_k_city"], "left").select(
+        "state", "city", "_method", *[F.col(m).alias(f"_{m}") for m in measures]), "field_report_repairs")
+
+    known = F.coalesce(*MATCH_FLAGS).isNotNull()
+    repaired = enriched.join(checked_broadcast(repairs, repairs.count()), ["state", "city"], "left").select(
+        *WAREHOUSE_COLUMNS[:4], *[F.when(known, F.col(m)).otherwise(F.col(f"_{m}")).alias(m) for m in measures],
+        F.when(known, "exact").otherwise(F.coalesce("_method", F.lit("none"))).alias("method"))
+    result = store_table(repaired, "field_reports_enriched")
+    store_table(result.filter(F.col("method").isin("ambiguous", "none")), "field_reports_review")
+    return result
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 def _place_reference_sql() -> dict[str, str]:

@@ -111,6 +111,31 @@ def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*products.columns))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift: how much more often than by chance.
+
+    An order's products are gathered once as a set, which the catalog bounds; pairs are
+    made from that set in place and counted before they are shuffled.
+    """
+    catalog = read_table(spark, data_dir, "products").select(F.upper("productcode").alias("product"))
+    n_products = catalog.count()
+    lines = read_table(spark, data_dir, "order_details").select("ordernumber", F.upper("productcode").alias("product"))
+    baskets = store_table(
+        lines.join(checked_broadcast(catalog, n_products), "product", "left_semi")
+        .join(read_table(spark, data_dir, "shop_orders").select("ordernumber"), "ordernumber", "left_semi")
+        .groupBy("ordernumber").agg(F.array_sort(F.collect_set("product")).alias("products")), "order_baskets")
+    later = F.slice("products", F.col("pos") + 2, F.size("products"))
+    pairs = (baskets.select("products", F.posexplode("products").alias("pos", "product_a"))
+             .select("product_a", F.explode(later).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+    sold = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        own = sold.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n_{side}"))
+        pairs = pairs.join(checked_broadcast(own, n_products), f"product_{side}")
+    by_chance = F.col("n_a").cast("double") * F.col("n_b") / F.lit(baskets.count())
+    return pairs.select("product_a", "product_b", "n_orders", "n_a", "n_b", (F.col("n_orders") / by_chance).alias("lift"))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 _SOLD_SQL = ("SELECT d.ordernumber, d.priceeach, d.quantityordered, p.productname, p.productline, c.city, c.country, "
@@ -143,4 +168,12 @@ REFERENCE_SQL = {
     "order_details_distinct": "SELECT DISTINCT * FROM order_details",
     "products_never_ordered": ("SELECT * FROM products p WHERE lower(p.productcode) NOT IN "
                                "(SELECT lower(productcode) FROM order_details WHERE productcode IS NOT NULL)"),
+    "products_bought_together": (
+        "WITH b AS (SELECT DISTINCT ordernumber, upper(productcode) AS p FROM order_details WHERE ordernumber IN "
+        "(SELECT ordernumber FROM shop_orders) AND upper(productcode) IN (SELECT upper(productcode) FROM products)), "
+        "s AS (SELECT p, count(*) AS n FROM b GROUP BY p) "
+        "SELECT product_a, product_b, n_orders, x.n AS n_a, y.n AS n_b, n_orders * (SELECT count(DISTINCT ordernumber) "
+        "FROM b) / (x.n * y.n) AS lift FROM (SELECT l.p AS product_a, r.p AS product_b, count(*) AS n_orders FROM b l "
+        "JOIN b r ON l.ordernumber = r.ordernumber AND l.p < r.p GROUP BY 1, 2) JOIN s x ON x.p = product_a "
+        "JOIN s y ON y.p = product_b"),
 }

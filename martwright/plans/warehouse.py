@@ -10,6 +10,8 @@ the join, and a place holding a large share of incidents costs nothing extra.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,15 @@ from martwright.functions.labels import label_threshold
 from martwright.plans.dimensions import (
     DIMENSIONS, MAJORITY_THRESHOLD, cleaned_dimension, cleaned_dimensions, dimension_row_bound, match_keys,
     profile_by_key)
-from martwright.sources.store import publish_view, store_table
+from martwright.sources.store import open_published, publish_version, publish_view, store_table, write_version
 from martwright.sources.tables import read_table
 
 WAREHOUSE_COLUMNS = ["id", "city", "state", "race", "share_black", "black_pop_ratio",
                      "percent_completed_hs", "median_income", "avg_poverty_rate"]
 
+WAREHOUSE_SCHEMA = ("id bigint, city string, state string, race string, share_black double, black_pop_ratio string, "
+                    "percent_completed_hs double, median_income double, avg_poverty_rate double")
+
 MATCH_FLAGS = [f"_m_{name}" for name in DIMENSIONS]
 
 
@@ -67,16 +72,30 @@ def check_row_counts(source_rows: int, warehouse_rows: int) -> None:
         raise RuntimeError(f"warehouse has {warehouse_rows} rows but the fact has {source_rows}")
 
 
+def accept_warehouse(warehouse: DataFrame, source_rows: int, name: str = "warehouse") -> DataFrame:
+    """Store ``warehouse`` and publish it as ``name`` once it has as many rows as its source.
+
+    A version with another row count stays unpublished and raises an error, so readers keep the previous one.
+    """
+    spark = warehouse.sparkSession
+    path = write_version(warehouse.select(*WAREHOUSE_COLUMNS), name)
+    stored = spark.read.schema(WAREHOUSE_SCHEMA).parquet(path)
+    check_row_counts(source_rows, stored.count())
+    publish_version(spark, name, path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the four cleaned dimensions and the warehouse, then reconcile row counts."""
-    incidents = read_table(spark, data_dir, "incidents")
-    stored = {name: store_table(df, f"clean_{DIMENSIONS[name].table}")
-              for name, df in cleaned_dimensions(spark, data_dir).items()}
-    bound = row_bound(*stored.values())
-    warehouse = store_table(enrich(incidents, stored, bound).select(*WAREHOUSE_COLUMNS), "warehouse_candidate")
-    check_row_counts(incidents.count(), warehouse.count())
-    warehouse.createOrReplaceTempView("warehouse")  # readers see it only once the counts agree
-    return warehouse
+    """Store the four cleaned dimensions and the warehouse, reconcile row counts, and publish it."""
+    return build_warehouse_of(read_table(spark, data_dir, "incidents"), data_dir)
+
+
+def build_warehouse_of(incidents: DataFrame, dimension_dir: str, name: str = "warehouse") -> DataFrame:
+    """The warehouse of these ``incidents``, published as ``name``."""
+    cleaned = cleaned_dimensions(incidents.sparkSession, dimension_dir)
+    stored = {dim: store_table(df, f"clean_{DIMENSIONS[dim].table}") for dim, df in cleaned.items()}
+    return accept_warehouse(enrich(incidents, stored, row_bound(*stored.values())), incidents.count(), name)
 
 
 # --- data marts over a warehouse DataFrame -------------------------------------------------
@@ -184,8 +203,33 @@ def publish_marts(spark: SparkSession, warehouse_view: str = "warehouse") -> dic
     return {name: publish_view(spark, name, sql) for name, sql in mart_view_sql(warehouse_view).items()}
 
 
+def open_marts(spark: SparkSession, name: str = "warehouse") -> dict[str, DataFrame]:
+    """Open the published warehouse ``name`` in this session, with every mart as a view over it."""
+    open_published(spark, name, WAREHOUSE_SCHEMA).createOrReplaceTempView(name)
+    return publish_marts(spark, name)
+
+
+def mart_figures(marts: dict[str, DataFrame]) -> DataFrame:
+    """Every number of the marts as one row: ``mart``, ``grp`` (its race or majority label), ``figure``, ``value``."""
+    parts = []
+    for name, mart in marts.items():
+        groups = [c for c in mart.columns if c in ("race", "black_pop_ratio")]
+        figures = F.array(*[F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value"))
+                            for c in mart.columns if c not in groups])
+        group = F.col(groups[0]) if groups else F.lit(None).cast("string")
+        parts.append(mart.select(F.lit(name).alias("mart"), group.alias("grp"), F.inline(figures)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- jobs taking (spark, data_dir) ---------------------------------------------------------
 
+def published_mart_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the warehouse, then read every mart by name in a session that built none of them."""
+    build_warehouse(spark, data_dir)
+    figures = mart_figures(open_marts(spark.newSession()))
+    return spark.read.schema(figures.schema).parquet(write_version(figures, "mart_figures"))
+
+
 def mart_incident_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_incident_count_of(warehouse_frame(spark, data_dir))
 
@@ -332,7 +376,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
-def _warehouse_sql(literal: bool = False) -> str:
+def warehouse_sql(more: str = "NULL AS more", literal: bool = False) -> str:
     from martwright.plans.dimensions import cleaned_sql, literal_sql
 
     dims = {name: (literal_sql(d) if literal else cleaned_sql(d)) for name, d in DIMENSIONS.items()}
@@ -348,7 +392,7 @@ def _warehouse_sql(literal: bool = False) -> str:
     return ("SELECT i.id, i.city, i.state, i.race, r.share_black, r.black_pop_ratio, "
             "s.percent_completed_hs, m.median_income, p.avg_poverty_rate, "
             "m.city IS NOT NULL AS hit_income, p.city IS NOT NULL AS hit_poverty, "
-            "r.city IS NOT NULL AS hit_race_share, s.city IS NOT NULL AS hit_schooling FROM incidents i "
+            f"r.city IS NOT NULL AS hit_race_share, s.city IS NOT NULL AS hit_schooling, {more} FROM incidents i "
             f"LEFT JOIN ({dims['race_share']}) r ON {on('r')} "
             f"LEFT JOIN ({dims['schooling']}) s ON {on('s')} "
             f"LEFT JOIN ({dims['income']}) m ON {on('m')} "
@@ -378,8 +422,22 @@ def _own_race_sql() -> str:
             f"WHERE upper(i.race) IN ({codes})) i) GROUP BY 1, 2)")
 
 
+def _figures_sql(marts: dict[str, str]) -> str:
+    """DuckDB: the figures of the marts, one row each."""
+    columns = {"mart_incident_count": ["n"], "mart_distribution": ["n", "proportion"],
+               "mart_majority_minority": ["n", "proportion"]}
+    stats = {"mart_poverty_stats": ["poverty_rate"], "mart_income_stats": ["median_income"],
+             "mart_income_and_poverty": ["median_income", "poverty_rate"]}
+    columns |= {mart: ["n", *[f"{s}_{label}" for label in labels for s in ("avg", "min", "max", "std")]]
+                for mart, labels in stats.items()}
+    group = {"mart_incident_count": "NULL", "mart_majority_minority": "black_pop_ratio"}
+    return " UNION ALL ".join(
+        f"SELECT '{mart}' AS mart, CAST({group.get(mart, 'race')} AS VARCHAR) AS grp, '{c}' AS figure, "
+        f"CAST({c} AS DOUBLE) AS value FROM ({marts[mart]})" for mart, names in columns.items() for c in names)
+
+
 def _warehouse_reference_sql() -> dict[str, str]:
-    wh = f"({_warehouse_sql()})"
+    wh = f"({warehouse_sql()})"
     cols = ", ".join(WAREHOUSE_COLUMNS)
     sql = {
         "build_warehouse": f"SELECT {cols} FROM {wh}",
@@ -417,8 +475,9 @@ def _warehouse_reference_sql() -> dict[str, str]:
             f"SELECT 'intent' AS mode, (SELECT count(*) FROM incidents) AS source_rows, "
             f"(SELECT count(*) FROM {wh}) AS warehouse_rows "
             f"UNION ALL SELECT 'literal', (SELECT count(*) FROM incidents), "
-            f"(SELECT count(*) FROM ({_warehouse_sql(literal=True)})))"),
+            f"(SELECT count(*) FROM ({warehouse_sql(literal=True)})))"),
     }
+    sql["published_mart_figures"] = _figures_sql(sql)
     return sql
 
 

@@ -1,8 +1,9 @@
 """Readers for Parquet tables, CSV files and JSON catalogs, and the versioned table store."""
 
 from martwright.sources.csv import CsvDialect, load_csv, read_csv_text, restore_text
-from martwright.sources.store import append_table, publish_view, store_table, table_folder
+from martwright.sources.store import (
+    append_table, open_published, publish_version, publish_view, store_table, table_folder)
 from martwright.sources.tables import read_table, scan_as_stream, table_path
 
-__all__ = ["CsvDialect", "append_table", "load_csv", "publish_view", "read_csv_text", "read_table", "restore_text",
-           "scan_as_stream", "store_table", "table_folder", "table_path"]
+__all__ = ["CsvDialect", "append_table", "load_csv", "open_published", "publish_version", "publish_view", "read_csv_text",
+           "read_table", "restore_text", "scan_as_stream", "store_table", "table_folder", "table_path"]

@@ -3,7 +3,7 @@
 Every write goes to a new version folder ``<root>/martwright/tables/<name>/<run>``.
 Only after the write has committed is the session view ``<name>`` pointed at it,
 so a failed run leaves the previous version readable and a rerun never deletes
-data it did not create.  Old versions stay on disk for a retention job to remove.
+data it did not create.  :func:`publish_version` gives a version a name that later sessions know too.  Old versions stay on disk for a retention job to remove.
 """
 
 from __future__ import annotations
@@ -17,15 +17,20 @@ def table_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/martwright/tables/{name}"
 
 
-def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and return the stored rows."""
-    spark = df.sparkSession
-    path = f"{table_folder(spark, name)}/{run_id()}"
+def write_version(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` and return its folder; no name points at it yet."""
+    path = f"{table_folder(df.sparkSession, name)}/{run_id()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and return the stored rows."""
+    spark = df.sparkSession
+    stored = spark.read.schema(df.schema).parquet(write_version(df, name, partition_by))
     stored.createOrReplaceTempView(name)
     return stored
 
@@ -59,16 +64,8 @@ def _filesystem(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     """Names of the version folders under ``folder`` whose write committed (has _SUCCESS)."""
-    fs, root = _filesystem(spark, folder)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        if status.isDirectory():
-            p = status.getPath()
-            if fs.exists(p.suffix("/_SUCCESS")):
-                names.append(p.getName())
-    return sorted(names)
+    fs, pattern = _filesystem(spark, f"{folder}/*/_SUCCESS")
+    return sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
 
 
 def _epoch_prefix(epoch_id: int) -> str:
@@ -94,6 +91,11 @@ def _committed_epoch(spark: SparkSession, folder: str, epoch_id: int) -> str | N
     return done[0] if done else None
 
 
+def epoch_committed(spark: SparkSession, folder: str, epoch_id: int) -> bool:
+    """Whether a version of this epoch is already there, so that a replayed batch has nothing to do."""
+    return _committed_epoch(spark, folder, epoch_id) is not None
+
+
 def write_epoch_version(df: DataFrame, folder: str, epoch_id: int) -> str:
     """Write ``df`` as the version of ``epoch_id``.
 
@@ -137,12 +139,48 @@ def read_latest_version(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{first_attempt}")
 
 
-def read_epoch_log(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All epochs written to ``folder`` as one table: the first committed attempt of every epoch."""
+def epoch_slices(spark: SparkSession, folder: str) -> list[str]:
+    """Folders of all epochs written to ``folder``: the first committed attempt of each, in order."""
     chosen: dict[str, str] = {}
     for name in committed_versions(spark, folder):
         if name.startswith("epoch="):
             chosen.setdefault(name.split(".", 1)[0], name)
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in sorted(chosen.values())])
+    return [f"{folder}/{chosen[epoch]}" for epoch in sorted(chosen)]
+
+
+def read_epoch_log(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All epochs written to ``folder`` as one table."""
+    slices = epoch_slices(spark, folder)
+    return spark.read.schema(schema).parquet(*slices) if slices else spark.createDataFrame([], schema)
+
+
+# --- tables with a lasting name -----------------------------------------------------------------
+
+def publish_version(spark: SparkSession, name: str, path: str) -> None:
+    """Let ``name`` stand for the version in ``path``, in this and every later session.
+
+    The choice is a small file of its own, written in one step, so readers find either the
+    previous version or this one.
+    """
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.text(
+        f"{work_root(spark)}/martwright/published/{name}/{run_id()}")
+
+
+def published_version(spark: SparkSession, name: str) -> str:
+    """Folder of the version that ``name`` stands for."""
+    folder = f"{work_root(spark)}/martwright/published/{name}"
+    choices = committed_versions(spark, folder)
+    if not choices:
+        raise LookupError(f"no version of {name} has been published under {work_root(spark)}")
+    return spark.read.text(f"{folder}/{choices[-1]}").first()[0]
+
+
+def additions_folder(version: str) -> str:
+    """Where streams put the rows that they add to a stored version, one slice an epoch."""
+    return f"{version}.added"
+
+
+def open_published(spark: SparkSession, name: str, schema) -> DataFrame:
+    """The rows of the published version of ``name``, those added since included."""
+    version = published_version(spark, name)
+    return spark.read.schema(schema).parquet(version, *epoch_slices(spark, additions_folder(version)))

@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
     "shop_orders": "ordernumber bigint, orderdate date, customernumber bigint, status string",
     "order_details": ("ordernumber bigint, productcode string, quantityordered int, priceeach decimal(10,2), "
                       "orderlinenumber int"),
+    "field_reports": "report_id bigint, state string, city string, race string, received_at timestamp",
     "catalog_files": "file_id bigint, file_name string, body string",
 }
 

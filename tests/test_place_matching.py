@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from martwright.plans.places import place_name_matching
+from martwright.plans.places import field_reports_to_warehouse, place_name_matching
 from martwright.sources.tables import TABLE_SCHEMAS
 
 
@@ -47,3 +47,14 @@ def test_written_name_comes_before_stripped_name(spark, scratch):
     found = {r.city: (r.matched_city, r.distance) for r in place_name_matching(spark, scratch).collect()}
     assert found["Sprngfeld"] == ("Springfield", 2)
     assert found["Mill City "] == ("Mill City", 0)
+
+
+def test_reports_get_the_measures_of_the_place_meant(spark, scratch):
+    write_tables(spark, scratch, ["Springfield", "Alder", "Elder", "Oak Hill city"], [])
+    typed = ["Springfield", "Sprngfield", "oak hill CITY ", "Ilder", "Zzzzzzzz", ""]
+    spark.createDataFrame([(i, "XX", c, "W", None) for i, c in enumerate(typed)], TABLE_SCHEMAS["field_reports"]).write.parquet(
+        f"{scratch}/field_reports.parquet")
+    found = {r.city: (r.method, r.median_income) for r in field_reports_to_warehouse(spark, scratch).collect()}
+    assert found == {"Springfield": ("exact", 50), "Sprngfield": ("fuzzy", 50), "oak hill CITY ": ("normalized", 50),
+                     "Ilder": ("ambiguous", None), "Zzzzzzzz": ("none", None), "": ("none", None)}
+    assert spark.table("field_reports_review").count() == 3
