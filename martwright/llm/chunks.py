@@ -8,7 +8,7 @@ from itertools import chain, filterfalse
 import numpy as np
 import pyarrow as pa
 
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 TOGETHER = 64
 
 

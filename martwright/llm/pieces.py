@@ -69,7 +69,6 @@ class PieceModel:
         proto = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as file:
             proto.ParseFromString(file.read())
-        self.decoder = SentencePieceProcessor(model_proto=proto.SerializeToString())
         spec = proto.normalizer_spec
         self.map = CharacterMap(spec.precompiled_charsmap)
         self.prefix, self.trims = spec.add_dummy_prefix, spec.remove_extra_whitespaces
@@ -174,6 +173,14 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+@lru_cache(maxsize=2)
+def load_decoder(path: str):
+    """The library's own decoder, which needs little memory beside a :class:`PieceModel`."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -201,7 +208,7 @@ def decode(df: DataFrame, key: str, ids: str = "ids", model: str | None = None)
     path = model or default_model()
 
     def batches(rows):
-        decoder = load_model(path).decoder
+        decoder = load_decoder(path)
         for batch in few_rows(rows):
             texts = [decoder.decode(x) if x else "" for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["key", "ids", "text"])
