@@ -210,7 +210,10 @@ def decode(df: DataFrame, key: str, ids: str = "ids", model: str | None = None)
     def batches(rows):
         decoder = load_decoder(path)
         for batch in few_rows(rows):
-            texts = [decoder.decode(x) if x else "" for x in batch.column(1).to_pylist()]
+            column = batch.column(1)
+            # Cut from one array: Arrow's own conversion would make an object for every piece first.
+            values, ends = column.values.to_numpy(), column.offsets.to_pylist()
+            texts = [decoder.decode(values[a:b].tolist()) if b > a else "" for a, b in pairwise(ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["key", "ids", "text"])
 
     kind = df.schema[key].dataType.simpleString()
