@@ -6,8 +6,9 @@ other in all bands about once in a hundred thousand pairs.  A bucket's texts are
 A matrix holds the union of each group's n-grams; its overlap with a text bounds how similar any member can be,
 and only groups whose bound reaches the threshold are opened and compared member by member.
 
-Buckets of many texts are cut into blocks.  Every text is first compared with the bucket's smallest id;
-the few that do not link with it visit all blocks, so no link is lost and no task holds a whole bucket.
+In a bucket of many texts, every text is first compared with the bucket's smallest id.  Those that link with it
+need no comparison among themselves.  They and the others are dealt into blocks, and each block of the others meets
+every block in a task of its own, so no link is lost and no task holds more than two blocks.
 
 A null or empty text has no n-grams and links with nothing.  A text shorter than n words has its whole
 word sequence as its one n-gram.  Rows that repeat an id are one text with several sets.  Columns other than
@@ -30,6 +31,7 @@ from martwright.sources.tables import read_table
 
 BANDS, ROWS = 16, 4
 BLOCK = 2_000
+MATRIX_BYTES = 100_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(11).integers(1, 1 << 62, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -87,10 +89,14 @@ class TokenGroups:
     """Groups of linked sets over one numbering of their tokens, with a matrix of which group has which token."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
-        tokens, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        self.sets = np.split(numbers, np.cumsum([len(s) for s in sets])[:-1])
-        self.percent, self.mark = percent, np.zeros(len(tokens), bool)
-        self.matrix = np.zeros((4, len(tokens)), bool)
+        _, numbers, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # The most common tokens come first.  Those of a single set overlap with nothing and need no column.
+        place = np.empty(len(count), np.int64)
+        place[np.argsort(-count, kind="stable")] = np.arange(len(count))
+        self.sets = np.split(place[numbers], np.cumsum([len(s) for s in sets])[:-1])
+        self.percent, self.mark = percent, np.zeros(len(count), bool)
+        self.common = int(np.count_nonzero(count > 1))
+        self.matrix = np.zeros((4, min(self.common, MATRIX_BYTES // len(sets))), bool)
         self.members: list[list[int]] = []
 
     def similar(self, size: int, other: int) -> bool:
@@ -102,7 +108,9 @@ class TokenGroups:
         """Put set ``k`` in a group; gives one linked member of every group that has any."""
         own = self.sets[k]
         self.mark[own] = True
-        overlap = np.count_nonzero(self.matrix[:len(self.members), own], axis=1)
+        columns = own[own < self.matrix.shape[1]]
+        # Common tokens for which the matrix has no room may be in any group.
+        overlap = np.count_nonzero(self.matrix[:len(self.members), columns], axis=1) + np.count_nonzero(own < self.common) - len(columns)
         home = None
         for g in np.flatnonzero(100 * overlap >= self.percent * len(own)):
             partner = next((m for m in self.members[g] if self.similar(len(own), m)), None)
@@ -115,7 +123,7 @@ class TokenGroups:
             if home == len(self.matrix):
                 self.matrix = np.concatenate([self.matrix, np.zeros_like(self.matrix)])
         self.members[home].append(k)
-        self.matrix[home, own] = True
+        self.matrix[home, columns] = True
         self.mark[own] = False
 
 
@@ -140,6 +148,26 @@ def by_group(work: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[p
     return batches
 
 
+def meetings(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The ``group`` of every task that a text takes part in.
+
+    ``members`` has the texts of each bucket, its number of texts ``n`` and its smallest id ``lead``; ``stars`` has
+    the texts that link with a lead.
+    """
+    small = members.filter(F.col("n") <= BLOCK).select(F.xxhash64("bucket").alias("group"), "id")
+    large = members.filter(F.col("n") > BLOCK).join(stars.withColumn("linked", F.lit(True)), ["id", "lead"], "left")
+    # A bucket whose texts all link with its smallest id has nothing left to compare.
+    others = large.filter("linked is null").groupBy("bucket").agg(F.count("*").alias("others"))
+    free, tied = F.ceil(F.col("others") / BLOCK), F.ceil((F.col("n") - F.col("others")) / BLOCK)
+    draw, block, other = F.xxhash64("id"), F.col("block"), F.col("other")
+    dealt = large.join(others, "bucket").select(
+        "bucket", "id", F.when(F.col("linked"), free + F.pmod(draw, tied)).otherwise(F.pmod(draw, free)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(F.col("linked"), free).otherwise(free + tied) - 1)).alias("other"))
+    # The smallest id is in a block of its own kind, so every block has another to meet.
+    return small.unionByName(dealt.filter(block != other).select(
+        F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("group"), "id"))
+
+
 def near_duplicates(df: DataFrame, key: str, text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``df``: its key, ``n_shingles``, and ``component_id``, the smallest key it reaches over links.
 
@@ -152,27 +180,22 @@ def near_duplicates(df: DataFrame, key: str, text: str = "text", n: int = 5, per
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("lead"), F.bit_xor(F.xxhash64("id")).alias("ids"))
     # Copies tend to share many buckets; of buckets with the same texts one is enough.
     buckets = buckets.filter("n > 1").groupBy("n", "lead", "ids").agg(F.min("bucket").alias("bucket"))
-    members = stored(entries.join(buckets, "bucket").select("bucket", "id", "lead", F.ceil(F.col("n") / BLOCK).alias("blocks")), "buckets")
+    members = stored(entries.join(buckets, "bucket").select("bucket", "id", "lead", "n"), "buckets")
     tokens = sets.select("id", "ngrams")
 
-    pairs = members.filter("blocks > 1").select("id", "lead").distinct()
+    pairs = members.filter(F.col("n") > BLOCK).select("id", "lead").distinct()
     shared = F.size(F.array_intersect("ngrams", "lead_ngrams"))
     near = 100 * shared >= percent * (F.size("ngrams") + F.size("lead_ngrams") - shared)
     stars = stored(pairs.join(tokens, "id").join(tokens.select(F.col("id").alias("lead"), F.col("ngrams").alias("lead_ngrams")), "lead")
                    .filter(near).select("id", "lead").distinct(), "stars")
 
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    placed = members.join(stars.withColumn("linked", F.lit(True)), ["id", "lead"], "left").select(
-        "bucket", "id", F.explode(F.when((F.col("blocks") == 1) | F.col("linked"), F.array(own)).otherwise(
-            F.sequence(F.lit(0), F.col("blocks") - 1))).alias("block"))
-
     def link(rows: pa.Table) -> pa.RecordBatch:
         ids, column = rows["id"].to_numpy(), rows["ngrams"].combine_chunks()
         groups = TokenGroups(np.split(column.flatten().to_numpy(), np.cumsum(np.diff(column.offsets.to_numpy()))[:-1]), percent)
         found = [(ids[k], ids[other]) for k in range(len(ids)) for other in groups.add(k)]
         return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    tasks = placed.join(tokens, "id").select(F.xxhash64("bucket", "block").alias("group"), "id", "ngrams")
+    tasks = meetings(members, stars).join(tokens, "id").select("group", "id", "ngrams")
     links = tasks.repartition("group").sortWithinPartitions("group").mapInArrow(by_group(link), "a long, b long")
     reached = components(links.unionByName(stars.select(F.col("id").alias("a"), F.col("lead").alias("b"))))
     classes = alike.join(reached, alike["id"] == reached["node"], "left").select("same", F.coalesce("component", "id").alias("component_id"))

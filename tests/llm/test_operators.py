@@ -104,6 +104,24 @@ def test_near_copies(documents):
     assert shingles.one_of_each(documents, "doc_id").count() == len(TEXTS) - 2
 
 
+def test_no_task_compares_more_than_two_blocks(spark, monkeypatch):
+    block = 40
+
+    class Watched(shingles.TokenGroups):
+        def __init__(self, sets, percent):
+            assert len(sets) <= 3 * block  # two blocks, which a hash fills unevenly
+            super().__init__(sets, percent)
+
+    monkeypatch.setattr(shingles, "BLOCK", block)
+    monkeypatch.setattr(shingles, "TokenGroups", Watched)
+    # One template with some words of each text's own: alike, but below the threshold.
+    template = " ".join(f"common{i}" for i in range(400))
+    rows = [(i, template + "".join(f" own{i}x{k}" for k in range(80))) for i in range(400)]
+    rows += [(1000 + i, rows[i][1] + " end") for i in range(0, 400, 40)]
+    found = by_id(shingles.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id"))
+    assert all(r.component_id == k % 1000 for k, r in found.items())
+
+
 def test_toxicity_learns_words_and_weighs_clauses(spark):
     bad = [(i, f"clause {i}. you are a blorp{'' if i % 2 else ' and a zugg'} today", 1) for i in range(30)]
     good = [(100 + i, f"clause {i}. you are a friend and a helper today", 0) for i in range(60)]
