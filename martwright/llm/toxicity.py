@@ -4,11 +4,12 @@ An automaton finds insult stems and threat verbs.  Only the clauses around them
 their words become a string of kinds (insult, threat, target, negation, report), and small weighted
 transducers run over it side by side.  Each multiplies the weight of an insult or threat by what
 came before it, so that "you are an idiot" counts for more than "he was never called an idiot".
+A text scores by its heaviest word in context, so a long text scores no higher for using mild words often.
 
-The insult stems and their weights are learned from labelled documents; the other lists are fixed.
+The insult stems and the weights of insults and threat verbs are learned from labelled documents; the lists are fixed.
 A null or empty text scores 0.  Rows are scored one by one: repeated rows get equal scores, and
-columns other than the key and the text are ignored.  Without toxic labels the lexicon is empty
-and only threats score.
+columns other than the key and the text are ignored.  Without toxic labels the lexicon has no insults
+and only threats score, below the limit.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ KINDS = {
     "threat": "kill hurt destroy beat shoot stab töten verletzen tuer frapper matar golpear".split(),
 }
 KIND_OF = {word: kind for kind, words in KINDS.items() for word in words}
-THREAT_WEIGHT = 0.8
+THREAT_WEIGHT = 0.8  # most for a threat verb that labelled texts do not show to be toxic; even aimed, it stays below the limit
 CLAUSE = re.compile(r"[^.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -64,22 +65,23 @@ GRAMMAR = (NEGATED, REPORTED, AIMED)
 
 
 def clause_weight(words: list[tuple[str, float]], grammar: tuple[Transducer, ...] = GRAMMAR) -> float:
-    """Weight of a clause given as (kind, weight): the transducers run in step and their factors multiply."""
-    states, total = [0] * len(grammar), 0.0
+    """Weight of a clause given as (kind, weight): the heaviest word after the transducers ran in step and multiplied their factors."""
+    states, heaviest = [0] * len(grammar), 0.0
     for kind, weight in words:
         for k, machine in enumerate(grammar):
             states[k], factor = machine.step(states[k], kind)
             weight *= factor
-        total += weight
-    return total
+        heaviest = max(heaviest, weight)
+    return heaviest
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights of whole words, and of stems that any ending may follow."""
+    """Weights of whole words, of stems that any ending may follow, and of threat verbs."""
 
     words: dict[str, float]
     stems: dict[str, float]
+    threats: dict[str, float]
 
 
 def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "toxic",
@@ -106,16 +108,20 @@ def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "
             for n in (4, 5, 6):
                 endings[word[:n]].add(word)
     explains = {t: rows for t, rows in explains.items() if (len(endings[t[0]]) >= 5 if t[1] else len(rows) >= 3)}
+    threats = {verb: (verb, False) for verb in KINDS["threat"]}
+    counted = {*explains, *threats.values()}
     harmless, n_good = Counter(), 0
     for row in taken[1].toLocalIterator():
-        harmless.update(t for t in terms(set(row.words)) if t in explains)
+        harmless.update(t for t in terms(set(row.words)) if t in counted)
         n_good += 1
 
     def weight(term: tuple[str, bool]) -> float:
-        return math.log((len(explains[term]) + 0.1) / (len(bad) + 1) * (n_good + 1) / (harmless[term] + 0.1))
+        return math.log((len(explains.get(term, ())) + 0.1) / (len(bad) + 1) * (n_good + 1) / (harmless[term] + 0.1))
 
     telling = {t: rows for t, rows in explains.items() if weight(t) >= 3.5 and not (t[1] and harmless[t])}
-    lexicon = Lexicon({}, {})
+    lexicon = Lexicon({}, {}, {
+        verb: weight(term) if term in telling else max(0.0, min(THREAT_WEIGHT, weight(term))) if harmless[term] else THREAT_WEIGHT
+        for verb, term in threats.items()})
     left = set(range(len(bad)))
     while telling:
         best = max(telling, key=lambda t: (len(telling[t]), -harmless[t], t))
@@ -153,21 +159,20 @@ class Scorer:
         stem = next((word[:n] for n in (4, 5, 6) if word[:n] in self.lexicon.stems), None)
         if stem:
             return "insult", self.lexicon.stems[stem]
-        kind = KIND_OF.get(word, "other")
-        return kind, THREAT_WEIGHT * (kind == "threat")
+        return KIND_OF.get(word, "other"), self.lexicon.threats.get(word, 0.0)
 
     def score(self, text: str) -> float:
         text = text.lower()
         found = [end + 1 - size for end, size in self.automaton.iter(text)]
         starts = [at for at in found if at == 0 or not text[at - 1].isalpha()]
-        total, read = 0.0, 0
+        heaviest, read = 0.0, 0
         for at in starts:
             if at >= read:
                 begin = max(text.rfind(mark, read, at) for mark in ".!?;\n") + 1 or read
                 clause = CLAUSE.match(text, begin)
-                total += clause_weight([self.kind(w) for w in WORD.findall(clause[0])])
+                heaviest = max(heaviest, clause_weight([self.kind(w) for w in WORD.findall(clause[0])]))
                 read = clause.end()
-        return 1 - math.exp(-total / 2)
+        return 1 - math.exp(-heaviest / 2)
 
 
 def score(df: DataFrame, key: str, lexicon: Lexicon, text: str = "text") -> DataFrame:

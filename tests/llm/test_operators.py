@@ -131,6 +131,14 @@ def test_toxicity_learns_words_and_weighs_clauses(spark):
     assert scorer.score("") == 0 == scorer.score("a friend")
 
 
+def test_threat_verbs_do_not_condemn_long_clean_texts(spark):
+    bad = [(i, f"clause {i}. they will stab you", 1) for i in range(30)]
+    good = [(100 + i, f"clause {i}. they will beat you to the station", 0) for i in range(60)]
+    scorer = toxicity.Scorer(toxicity.fit_lexicon(spark.createDataFrame(bad + good, "doc_id long, text string, toxic int")))
+    report = "They beat the visitors. People shoot at the goal, and he can destroy and hurt any defence. "
+    assert scorer.score(report * 200) < toxicity.LIMIT <= scorer.score("He will stab you.")
+
+
 def test_main_text_by_host_consensus(spark):
     page = ("<html><body><nav>menu</nav><div class='post-{}'><h1>T &amp; x</h1><p>Body  text of page {} is here.<p>More</div>"
             "<div class=comments><p>A very long comment that no one should ever see in the text of a page.</p></div></body></html>")
