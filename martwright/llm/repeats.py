@@ -13,6 +13,7 @@ dealt out by content, so that equal strings meet wherever their documents are:
 4. The covered places go back to the documents.
 
 Matches never cross documents.  A null text counts as an empty one; texts shorter than ``LENGTH`` stay whole.
+Every row is a document of its own, whatever its key; the key only tells which documents are earlier.
 Rows with the same key do not remove each other's text.  Rows without a key come last.  Columns other than the
 key and the text are ignored.
 """
@@ -38,11 +39,11 @@ PLACE = np.uint64((1 << 24) - 1)  # low bits that hold a place within a slice
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LAST = (1 << 63) - 1
 
-STRETCH = np.dtype([("anchor", "u8"), ("content", "u8"), ("start", "i8"), ("size", "i8"), ("key", "i8"), ("at", "i8")])
-# What a shard is sent: each distinct stretch once, and for every place where it stands the document's key.
+STRETCH = np.dtype([("anchor", "u8"), ("content", "u8"), ("start", "i8"), ("size", "i8"), ("key", "i8")])
+# What a shard is sent: each distinct stretch once, and for every place in the block where it stands the document's key.
 CONTENT = np.dtype([("anchor", "u8"), ("content", "u8"), ("size", "u2")])
 COPY = np.dtype([("key", "i8"), ("of", "u4"), ("at", "i4")])
-SPAN = np.dtype([("key", "i8"), ("start", "i4"), ("end", "i4")])
+SPAN = np.dtype([("start", "i4"), ("end", "i4")])  # places in the block, which name the document too
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -54,18 +55,36 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return words[:len(data)]
 
 
-def slices(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The documents of a block, some megabytes at a time: their keys, where each ends, and their bytes."""
-    for batch in rows.select(["key", "text"]).combine_chunks().to_batches():
-        column = batch["text"]
-        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-        keys = batch["key"].fill_null(LAST).to_numpy()
-        at = 0
-        while at < len(keys):
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-            yield keys[at:end], offsets[at + 1:end + 1] - offsets[at], data[offsets[at]:offsets[end]]
-            at = end
+def in_order(rows: pa.Table) -> pa.Table:
+    """The rows of a block in an order that does not depend on how they arrived, so that places in the block stay valid."""
+    return rows.sort_by([("key", "ascending"), ("text", "ascending")])
+
+
+def texts_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The documents of a block: their keys, where each begins with the end of the last, and their bytes."""
+    column = pa.concat_arrays([pa.array([], pa.string()), *rows["text"].chunks])
+    offsets = np.frombuffer(column.buffers()[1] or bytes(4), np.int32)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return rows["key"].fill_null(LAST).to_numpy(), offsets.astype(np.int64) - offsets[0], data
+
+
+def slices(keys: np.ndarray, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts of a block bit by bit: where a slice begins, the keys of its documents, where each ends in it, and their bytes."""
+    at = 0
+    while at < len(keys):
+        begin = int(offsets[at])
+        end = max(at + 1, int(np.searchsorted(offsets, begin + SLICE_BYTES, "right")) - 1)
+        yield begin, keys[at:end], offsets[at + 1:end + 1] - begin, data[begin:offsets[end]]
+        at = end
+
+
+def block_stretches(keys: np.ndarray, offsets: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
+    """The stretches of each slice of a block, with their places in the block."""
+    found = []
+    for begin, *part in slices(keys, offsets, data):
+        found.append(stretches(*part))
+        found[-1]["start"] += begin
+    return found
 
 
 def stretches(keys: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -90,7 +109,7 @@ def stretches(keys: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarra
     found["size"] = size = np.flatnonzero(last) + LENGTH - begin
     # Least hashes are small numbers; multiplied, they spread evenly over the shards again.
     found["anchor"] = hashes[least[begin]] * MIX
-    found["key"], found["at"] = keys[document[begin]], begin - starts[document[begin]]
+    found["key"] = keys[document[begin]]
     return found
 
 
@@ -107,7 +126,7 @@ def content_hashes(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.
 
 def _anchors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Distinct anchors of a block, and whether several of its documents have each."""
-    return distinct_anchors([stretches(*part) for part in slices(rows)])
+    return distinct_anchors(block_stretches(*texts_of(rows)))
 
 
 def distinct_anchors(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -136,20 +155,15 @@ def _shared_stretches(shards: int):
     """A function that sends the stretches around shared anchors to the shards of these anchors."""
 
     def send(rows: pa.Table, answers: list[bytes]) -> pa.Table:
-        texts = list(slices(rows))
-        every = [stretches(*part) for part in texts]
+        keys, offsets, data = texts_of(in_order(rows))
+        every = block_stretches(keys, offsets, data)
         anchors, shared = distinct_anchors(every)[0], np.frombuffer(b"".join(answers), np.uint8).astype(bool)
-        offset = 0
-        for part, (_, _, data) in zip(every, texts, strict=True):
-            part["start"] += offset
-            offset += len(data)
-        data = np.concatenate([np.empty(0, np.uint8), *(t[2] for t in texts)])
         found = np.concatenate([np.empty(0, STRETCH), *(
             part[shared[np.searchsorted(anchors, part["anchor"])]] for part in every if len(part))])
         found = found[np.argsort(found["anchor"])]
         found["content"] = content_hashes(data, found["start"], found["size"])
         copies = np.empty(len(found), COPY)
-        copies["key"], copies["at"] = found["key"], found["at"]
+        copies["key"], copies["at"] = found["key"], found["start"]
         borders = np.array([(1 << 64) // shards * s for s in range(1, shards)], np.uint64)
         cuts, parts = [0, *np.searchsorted(found["anchor"], borders).tolist(), len(found)], []
         for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -206,7 +220,6 @@ def _mixed_spans(found: np.ndarray, strings: np.ndarray, begin: np.ndarray, leas
     closes = np.flatnonzero(earlier & (edge[1:] | np.r_[~earlier[1:], True][:len(row)]))
     row = row[opens]
     spans = np.empty(len(row), SPAN)
-    spans["key"] = found["key"][row]
     spans["start"] = found["at"][row] + opens - place[row]
     spans["end"] = found["at"][row] + closes - place[row] + LENGTH
     return row, spans
@@ -244,7 +257,7 @@ def _covered(messages: pa.Table) -> pa.Table:
     whole = most < found["key"]
     mixed = ~whole & (some < found["key"])
     spans = np.empty(int(whole.sum()), SPAN)
-    spans["key"], spans["start"] = found["key"][whole], found["at"][whole]
+    spans["start"] = found["at"][whole]
     spans["end"] = spans["start"] + sizes[where[whole]]
     row, parts = _mixed_spans(found[mixed], strings[where[mixed]], begin[where[mixed]], least)
     spans, block = np.concatenate([spans, parts]), np.concatenate([block[whole], block[mixed][row]])
@@ -256,18 +269,18 @@ def _covered(messages: pa.Table) -> pa.Table:
 def _cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
     """Each document without its covered bytes, and the removed runs."""
     spans = np.frombuffer(b"".join(answers["spans"].to_pylist()), SPAN)
-    spans = spans[np.argsort(spans["key"])]
+    spans = spans[np.argsort(spans["start"])]
+    rows = in_order(rows)
+    _, offsets, data = texts_of(rows)
+    cuts = np.searchsorted(spans["start"], offsets)
     kept, removed = [], []
-    for keys, ends, data in slices(rows):
-        low, high = np.searchsorted(spans["key"], keys), np.searchsorted(spans["key"], keys, "right")
-        for a, b, start, end in zip(low, high, np.r_[0, ends[:-1]], ends, strict=True):
-            text = data[start:end]
-            own = spans[a:b][spans["end"][a:b] <= len(text)]
-            depth = np.bincount(own["start"], minlength=len(text) + 1) - np.bincount(own["end"], minlength=len(text) + 1)
-            gone = np.cumsum(depth[:-1]) > 0
-            edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
-            removed.append([{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])
-            kept.append(text[~gone].tobytes())
+    for a, b, start, end in zip(cuts, cuts[1:], offsets, offsets[1:]):
+        text, own = data[start:end], spans[a:b]
+        depth = np.bincount(own["start"] - start, minlength=len(text) + 1) - np.bincount(own["end"] - start, minlength=len(text) + 1)
+        gone = np.cumsum(depth[:-1]) > 0
+        edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
+        removed.append([{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])
+        kept.append(text[~gone].tobytes())
     return pa.table({"key": rows["key"], "carried": rows["carried"], "kept": pa.array(kept, pa.binary()),
                      "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 

@@ -54,6 +54,13 @@ def test_repeats_match_brute_force(documents):
     assert set(repeats.without_repeats(documents, "doc_id").columns) == {"doc_id", "text", "key"}
 
 
+def test_repeats_leave_other_rows_with_the_same_key_alone(spark):
+    own = {name: " ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue", "grey")}
+    rows = [(1, PASSAGE), (None, PASSAGE + own["red"]), (None, own["green"]), (5, own["blue"]), (5, PASSAGE + own["grey"])]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()
+    assert sorted(bytes(r.kept).decode() for r in found) == sorted([PASSAGE, *own.values()])
+
+
 def test_pieces_match_the_library_and_cover_the_text(documents):
     from sentencepiece import SentencePieceProcessor
 
