@@ -33,7 +33,7 @@ from martwright.sources.tables import read_table
 
 LENGTH = 50
 GRAM = 16
-SLICE_BYTES = 250_000  # the working arrays of a slice then stay in a processor's cache
+SLICE_BYTES = 250_000  # the working arrays of a slice then stay in a processor's cache, and its places within PLACE
 SHARDS_PER_BLOCK = 4  # ranking suffixes takes more memory for each byte than reading a block
 PLACE = np.uint64((1 << 24) - 1)  # low bits that hold a place within a slice
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -69,13 +69,22 @@ def texts_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def slices(keys: np.ndarray, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts of a block bit by bit: where a slice begins, the keys of its documents, where each ends in it, and their bytes."""
+    """The texts of a block bit by bit: where a slice begins, the keys of its documents, where each ends in it, and their bytes.
+
+    A document longer than a slice gets several, which overlap so that each of its strings is whole in one of them.
+    """
     at = 0
     while at < len(keys):
         begin = int(offsets[at])
-        end = max(at + 1, int(np.searchsorted(offsets, begin + SLICE_BYTES, "right")) - 1)
-        yield begin, keys[at:end], offsets[at + 1:end + 1] - begin, data[begin:offsets[end]]
-        at = end
+        end = int(np.searchsorted(offsets, begin + SLICE_BYTES, "right")) - 1
+        if end > at:
+            yield begin, keys[at:end], offsets[at + 1:end + 1] - begin, data[begin:offsets[end]]
+            at = end
+            continue
+        at += 1
+        for start in range(begin, int(offsets[at]) - LENGTH + 1, SLICE_BYTES - LENGTH + 1):
+            part = data[start:min(start + SLICE_BYTES, int(offsets[at]))]
+            yield start, keys[at - 1:at], np.array([len(part)]), part
 
 
 def block_stretches(keys: np.ndarray, offsets: np.ndarray, data: np.ndarray) -> list[np.ndarray]:

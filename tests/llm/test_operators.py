@@ -61,6 +61,13 @@ def test_repeats_leave_other_rows_with_the_same_key_alone(spark):
     assert sorted(bytes(r.kept).decode() for r in found) == sorted([PASSAGE, *own.values()])
 
 
+def test_repeats_are_found_far_into_a_long_text(spark):
+    filler = np.random.default_rng(5).bytes(8_500_000).hex()  # beyond the places that 24 bits can hold
+    rows = spark.createDataFrame([(1, PASSAGE), (2, filler + PASSAGE)], "doc_id long, text string")
+    found = by_id(repeats.remove_repeats(rows, "doc_id"), "key")
+    assert [(r.start, r.end) for r in found[2].removed] == [(len(filler), len(filler) + len(PASSAGE))]
+
+
 def test_pieces_match_the_library_and_cover_the_text(documents):
     from sentencepiece import SentencePieceProcessor
 
