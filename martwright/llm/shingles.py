@@ -1,8 +1,8 @@
 """Near-duplicate texts: a Jaccard join of word n-gram sets through token-group matrices.
 
 Each text becomes the set of its distinct word n-grams.  Equal sets are collapsed first.  Texts whose sets
-are alike fall into common buckets by bands of minimum hashes; two sets at the threshold miss each
-other in all bands about once in a hundred thousand pairs.  A bucket's texts are then partitioned into groups.
+are alike fall into common buckets by bands of minimum hashes; there are as many bands as the threshold
+needs for two sets at it to miss each other in all of them at most once in a hundred thousand pairs.  A bucket's texts are then partitioned into groups.
 A matrix holds the union of each group's n-grams; its overlap with a text bounds how similar any member can be,
 and only groups whose bound reaches the threshold are opened and compared member by member.
 
@@ -17,6 +17,7 @@ the key and the text are ignored.  N-grams are compared by 32-bit hashes within
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,11 +30,18 @@ from martwright.llm.frames import stored
 from martwright.llm.language_model import WordHashes
 from martwright.sources.tables import read_table
 
-BANDS, ROWS = 16, 4
+ROWS = 4  # minimum hashes in a band
+MISSED = 1e-5  # how often two sets at the threshold may miss each other in all bands
 BLOCK = 2_000
 MATRIX_BYTES = 100_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
-FACTORS = np.random.default_rng(11).integers(1, 1 << 62, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def band_factors(percent: int) -> np.ndarray:
+    """A factor for each minimum hash, with as many bands as sets that are ``percent`` percent alike need to meet."""
+    apart = 1 - (percent / 100) ** ROWS
+    bands = math.ceil(math.log(MISSED) / math.log(apart)) if apart > 0 else 1
+    return np.random.default_rng(11).integers(1, 1 << 62, bands * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def ngram_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -49,22 +57,24 @@ def ngram_set(words: np.ndarray, n: int) -> np.ndarray:
     return np.unique(found)
 
 
-def band_hashes(ngrams: np.ndarray) -> np.ndarray:
+def band_hashes(ngrams: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """One hash for each band of minimum hashes."""
-    least = np.full(len(FACTORS), ~np.uint64(0))
+    least = np.full(len(factors), ~np.uint64(0))
     for at in range(0, len(ngrams), 4096):
-        least = np.minimum(least, (ngrams[at:at + 4096, None] * FACTORS).min(axis=0))
-    bands = least.reshape(BANDS, ROWS) >> np.uint64(20)
-    total = np.arange(BANDS, dtype=np.uint64)
+        least = np.minimum(least, (ngrams[at:at + 4096, None] * factors).min(axis=0))
+    bands = least.reshape(-1, ROWS) >> np.uint64(20)
+    total = np.arange(len(bands), dtype=np.uint64)
     for column in bands.T:
         total = (total ^ column) * MIX
         total ^= total >> np.uint64(31)
     return total.astype(np.int64)
 
 
-def ngram_sets(df: DataFrame, key: str, text: str, n: int) -> DataFrame:
+def ngram_sets(df: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
     """Per row: key, ``size`` of its set, a 128-bit ``same`` of the set, its ``bands``, and its ``ngrams`` as sorted 32-bit hashes."""
 
+    factors = band_factors(percent)
+
     def batches(rows):
         for batch in rows:
             known = WordHashes()
@@ -77,7 +87,7 @@ def ngram_sets(df: DataFrame, key: str, text: str, n: int) -> DataFrame:
                 ends = np.cumsum([0, *map(len, short)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.string()),
-                    pa.array([band_hashes(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                    pa.array([band_hashes(s, factors) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *short])))],
                     names=["id", "size", "same", "bands", "ngrams"])
 
@@ -174,7 +184,7 @@ def near_duplicates(df: DataFrame, key: str, text: str = "text", n: int = 5, per
     Two texts link when their sets of ``n``-word runs have a Jaccard similarity of at least ``percent`` percent.
     The key is a long.
     """
-    sets = stored(ngram_sets(df, key, text, n), "ngram_sets")
+    sets = stored(ngram_sets(df, key, text, n, percent), "ngram_sets")
     alike = sets.filter("size > 0").groupBy("same").agg(F.min("id").alias("id"))
     entries = sets.join(alike, ["id", "same"], "left_semi").select("id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("lead"), F.bit_xor(F.xxhash64("id")).alias("ids"))

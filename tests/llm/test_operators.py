@@ -136,6 +136,12 @@ def test_no_task_compares_more_than_two_blocks(spark, monkeypatch):
     assert all(r.component_id == k % 1000 for k, r in found.items())
 
 
+def test_bands_follow_the_threshold():
+    for percent in (50, 80, 85, 100):
+        bands = len(shingles.band_factors(percent)) // shingles.ROWS
+        assert (1 - (percent / 100) ** shingles.ROWS) ** bands <= 1e-5
+
+
 def test_toxicity_learns_words_and_weighs_clauses(spark):
     bad = [(i, f"clause {i}. you are a blorp{'' if i % 2 else ' and a zugg'} today", 1) for i in range(30)]
     good = [(100 + i, f"clause {i}. you are a friend and a helper today", 0) for i in range(60)]
