@@ -1,4 +1,4 @@
-"""Remove passages that an earlier document already holds, found by suffix ranks in shards of like text.
+"""Remove passages that an earlier document already holds, found by comparing suffixes in shards of like text.
 
 Every string of ``LENGTH`` bytes that also starts in a document with a smaller key is removed.  The work is
 dealt out by content, so that equal strings meet wherever their documents are:
@@ -7,9 +7,10 @@ dealt out by content, so that equal strings meet wherever their documents are:
    the shards that own the anchors which ones other documents hold too.  Most text ends here.
 2. Stretches of text around shared anchors go to the shard of their anchor, each distinct one once a block.
    Shard borders are found by binary search in the sorted anchors, so no string is split between shards.
-3. A shard ranks the suffixes of its stretches by Larsson-Sadakane refinement: ranks by 8 bytes are paired
-   into ranks by 16 and 32, and only suffixes that still tie are sorted again.  Equal ranks show common prefixes of
-   the full length, and each string learns the smallest key that has it.
+3. A shard numbers the suffixes of its stretches by prefix doubling: numbers for 8 bytes are paired into numbers for
+   16, 32 and 50, and only suffixes that still tie are looked at again.  Equal numbers show common prefixes of the full
+   length, and each string learns the smallest key that has it.  The order of suffixes is not needed to find strings
+   of one fixed length, so no suffix array is built or merged.
 4. The covered places go back to the documents.
 
 Matches never cross documents.  A null text counts as an empty one; texts shorter than ``LENGTH`` stay whole.
@@ -191,7 +192,7 @@ def _shared_stretches(shards: int):
 
 
 def refine(ranks: np.ndarray, step: int) -> np.ndarray:
-    """Ranks of suffixes by twice ``step`` bytes (or as far as ``step`` adds) from ``ranks`` by fewer; only ties are sorted again."""
+    """Numbers that tell suffixes apart, without ordering them, by twice ``step`` bytes (or as far as ``step`` adds) from ``ranks`` by fewer; only ties are sorted again."""
     tied = np.bincount(ranks)[ranks] > 1
     after = np.r_[ranks[step:], np.zeros(min(step, len(ranks)), ranks.dtype)][:len(ranks)]
     pairs = ranks[tied].astype(np.uint64) << np.uint64(32) | after[tied].astype(np.uint64)
