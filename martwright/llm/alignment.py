@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.chunks import ChunkIds, few_rows
+from martwright.llm.chunks import ChunkIds, byte_letters, few_rows
 from martwright.llm.frames import meet, stored
 from martwright.llm.pieces import SPACE, load_model
 from martwright.sources.tables import read_table
@@ -39,13 +39,6 @@ SEPARATORS = ",|;"
 CHANGED = -1  # stands for a stretch that a tokenizer changes
 
 
-def byte_letters() -> dict[str, int]:
-    """The byte for each character of a byte-level vocabulary: printable ones stand for themselves, the others follow from 256 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
 class Aligner:
     """Both tokenizers, the bytes of their tokens, and a memory of aligned stretches."""
 

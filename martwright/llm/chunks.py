@@ -24,22 +24,38 @@ class ChunkIds:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def learn(self, parts: list[list[str]]) -> None:
+        """Make sure that the younger generation holds the chunks of all ``parts``."""
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(parts)))
+        if new:
+            if len(self.known) > REMEMBERED:
+                self.older, self.known = self.known, {}
+                new = set(chain.from_iterable(parts))
+            unseen = [c for c in new if c not in self.older]
+            self.known.update((c, self.older[c]) for c in new if c in self.older)
+            self.known.update(zip(unseen, self.encode(unseen), strict=True))
+
+    def chunks(self, chunks: list[str]) -> list[bytes]:
+        """The packed ids of each chunk."""
+        self.learn([chunks])
+        return list(map(self.known.__getitem__, chunks))
+
     def texts(self, texts: Sequence[str], split: Callable[[str], list[str]]) -> Iterator[bytes]:
         """The packed ids of each text; a few texts at a time share one call for what is new."""
         for at in range(0, len(texts), TOGETHER):
             parts = [split(t) for t in texts[at:at + TOGETHER]]
-            new = set(filterfalse(self.known.__contains__, chain.from_iterable(parts)))
-            if new:
-                if len(self.known) > REMEMBERED:
-                    self.older, self.known = self.known, {}
-                    new = set(chain.from_iterable(parts))
-                unseen = [c for c in new if c not in self.older]
-                self.known.update((c, self.older[c]) for c in new if c in self.older)
-                self.known.update(zip(unseen, self.encode(unseen), strict=True))
+            self.learn(parts)
             for chunks in parts:
                 yield b"".join(map(self.known.__getitem__, chunks))
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte for each character of a byte-level vocabulary: printable ones stand for themselves, the others follow from 256 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
+
+
 def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that little is held as Python objects at a time."""
     for batch in batches:

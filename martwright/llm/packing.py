@@ -23,13 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.chunks import REMEMBERED, ChunkIds, few_rows
+from martwright.llm.chunks import ChunkIds, byte_letters, few_rows
 from martwright.llm.frames import stored
 from martwright.sources.tables import read_table
 
 LENGTH = 4096
 END_ID = 1
-BETWEEN = "\0"  # has a token of its own and is rare in texts
 SHARD_PIECES = 65_536
 # The tokenizer drops white space and never joins across it.  These four control characters are
 # white space to Python alone.
@@ -37,6 +36,11 @@ NOT_SPACE = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile("[^ \t\r\n]+")
 
 
+# Letters that the tokenizer only writes small, then marks that form a token group of their own.  Apostrophes may
+# belong to a short form and "<" may begin a special token.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+
+
 def split(text: str) -> list[str]:
     if NOT_SPACE.search(text):
         return CHUNK.findall(text)
@@ -51,29 +55,21 @@ def load_tokenizer(path: str) -> ChunkIds:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    merge, letters = tokenizer.model.tokenize, {b: c for c, b in byte_letters().items()}
+    packed = [k.to_bytes(4, "little") for k in range(tokenizer.get_vocab_size())]
 
-    def ids(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def merged(parts: list[str]) -> list[bytes]:
+        """Letters or marks alone need no more than the merging of their bytes."""
+        return [b"".join([packed[t.id] for t in merge(p if p.isascii() else "".join(map(letters.__getitem__, p.encode())))]) for p in parts]
 
-    (between,) = ids(BETWEEN)
-    marks = {mark: ids(mark).tobytes() for mark in ("", ".", ",")}
-    stems: dict[str, bytes] = {}
+    known = ChunkIds(merged)
 
     def encode(chunks: list[str]) -> list[bytes]:
-        """Words that differ only by a final mark or ASCII case share one encoding; new ones are encoded in one text."""
-        parts = [(c[:-1], c[-1]) if c[-1] in marks and c[:-1].isalpha() else (c, "") for c in chunks]
-        parts = [(stem.lower() if stem.isascii() else stem, mark) for stem, mark in parts]
-        if len(stems) > REMEMBERED:
-            stems.clear()
-        new = list({stem for stem, _ in parts if stem not in stems})
-        joined = ids(f" {BETWEEN} ".join(new))
-        cuts = np.flatnonzero(joined == between).tolist()
-        if len(cuts) == len(new) - 1:
-            packed, starts = joined.tobytes(), [0, *(c + 1 for c in cuts)]
-            stems.update((stem, packed[4 * a:4 * b]) for stem, a, b in zip(new, starts, [*cuts, len(joined)], strict=True))
-        else:
-            stems.update((stem, ids(stem).tobytes()) for stem in new)
-        return [stems[stem] + marks[mark] for stem, mark in parts]
+        found = [PLAIN.fullmatch(c) for c in chunks]
+        parts = [p for m in found if m for p in (m[1].lower(), m[2])]
+        ids = iter(known.chunks(parts))
+        other = iter(tokenizer.encode_batch_fast([c for c, m in zip(chunks, found, strict=True) if not m], add_special_tokens=False))
+        return [next(ids) + next(ids) if m else b"".join(map(packed.__getitem__, next(other).ids)) for m in found]
 
     return ChunkIds(encode)
 

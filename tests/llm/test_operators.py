@@ -24,6 +24,7 @@ PASSAGE = "the quick brown fox jumps over the lazy dog near the river bank"
 TEXTS = {
     1: f"first {PASSAGE} end", 2: f"second text, {PASSAGE}", 3: None, 4: "", 5: "é" * 60, 6: "x" + "é" * 59, 7: LONG,
     8: LONG + " tail", 9: "a b\n\n a b\n$ # a b", 10: "one two three", 11: "one two three", 12: "<|endoftext|> \x00 ▁ 　 I'm  here \x1c",
+    13: "<|ENDOFTEXT|> İ. it'S o'Clock, É! x--, ΣΑΣ. naïve... a<|endoftext|>B",
 }
 
 
