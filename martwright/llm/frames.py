@@ -26,28 +26,24 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores added until no column of ``df`` has it in any case."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
+FEW_KEYS = 1_000_000
 MANY_ROWS = 10_000
 MAX_HOT_KEYS = 50_000
 
 
 def meet(rows: DataFrame, ones: DataFrame, on: str, count: str) -> DataFrame:
-    """``rows`` joined with the one row of ``ones`` that has the same ``on``; ``count`` there says about how many rows it will meet.
+    """``rows`` joined with the one row of ``ones``, a stored table, that has the same ``on``; ``count`` there says about how many rows it will meet.
 
-    Keys with very many rows are dealt over several tasks, each of which gets their row of ``ones``.  A key counts as such from a fixed share of all
-    rows on, so there are never more than ``MAX_HOT_KEYS`` of them to tell the tasks about, however large the tables are.
+    Up to ``FEW_KEYS`` rows of ``ones`` are sent to all tasks.  With more of them both sides are shuffled, and keys with very many rows are dealt over several
+    tasks, each of which gets their row of ``ones``.  A key counts as such from a fixed share of all rows on, so there are never more than
+    ``MAX_HOT_KEYS`` of them to tell the tasks about, however large the tables are.
     """
-    total = ones.agg(F.sum(count)).first()[0] or 0
+    keys, total = ones.agg(F.count("*"), F.coalesce(F.sum(count), F.lit(0))).first()
+    if keys <= FEW_KEYS:
+        return rows.join(F.broadcast(ones), on)
     share = max(MANY_ROWS, -(-total // MAX_HOT_KEYS))
     hot = ones.filter(F.col(count) > share).select(on, F.ceil(F.col(count) / share).alias("deals__"))
-    deal = F.pmod(F.xxhash64(*[c for c in rows.columns]), F.coalesce("deals__", F.lit(1)))
+    deal = F.pmod(F.xxhash64(*rows.columns), F.coalesce("deals__", F.lit(1)))
     dealt = rows.join(F.broadcast(hot), on, "left").withColumn("deal__", deal).drop("deals__")
     copies = ones.withColumn("deal__", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(1), F.ceil(F.col(count) / share)) - 1)))
     return dealt.join(copies, [on, "deal__"]).drop("deal__")

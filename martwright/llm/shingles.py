@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.components import components
-from martwright.llm.frames import stored
+from martwright.llm.frames import meet, stored
 from martwright.llm.language_model import WordHashes
 from martwright.sources.tables import read_table
 
@@ -34,6 +34,7 @@ ROWS = 4  # minimum hashes in a band
 MISSED = 1e-5  # how often two sets at the threshold may miss each other in all bands
 BLOCK = 2_000
 MATRIX_BYTES = 100_000_000
+MAX_BROADCAST_IDS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -178,6 +179,13 @@ def meetings(members: DataFrame, stars: DataFrame) -> DataFrame:
         F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("group"), "id"))
 
 
+def sets_of(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The n-grams of the texts in ``ids``; where these are few enough to tell every task, no other n-grams are shuffled later."""
+    ids = ids.distinct()
+    few = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
+    return sets.select("id", "ngrams").join(F.broadcast(ids) if few else ids, "id", "left_semi")
+
+
 def near_duplicates(df: DataFrame, key: str, text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``df``: its key, ``n_shingles``, and ``component_id``, the smallest key it reaches over links.
 
@@ -185,19 +193,21 @@ def near_duplicates(df: DataFrame, key: str, text: str = "text", n: int = 5, per
     The key is a long.
     """
     sets = stored(ngram_sets(df, key, text, n, percent), "ngram_sets")
-    alike = sets.filter("size > 0").groupBy("same").agg(F.min("id").alias("id"))
+    alike = sets.filter("size > 0").groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     entries = sets.join(alike, ["id", "same"], "left_semi").select("id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("lead"), F.bit_xor(F.xxhash64("id")).alias("ids"))
     # Copies tend to share many buckets; of buckets with the same texts one is enough.
     buckets = buckets.filter("n > 1").groupBy("n", "lead", "ids").agg(F.min("bucket").alias("bucket"))
     members = stored(entries.join(buckets, "bucket").select("bucket", "id", "lead", "n"), "buckets")
-    tokens = sets.select("id", "ngrams")
+    large = members.filter(F.col("n") > BLOCK)
 
-    pairs = members.filter(F.col("n") > BLOCK).select("id", "lead").distinct()
     shared = F.size(F.array_intersect("ngrams", "lead_ngrams"))
     near = 100 * shared >= percent * (F.size("ngrams") + F.size("lead_ngrams") - shared)
-    stars = stored(pairs.join(tokens, "id").join(tokens.select(F.col("id").alias("lead"), F.col("ngrams").alias("lead_ngrams")), "lead")
-                   .filter(near).select("id", "lead").distinct(), "stars")
+    stars = members.select("id", "lead").limit(0)
+    if not large.isEmpty():
+        tokens, pairs = sets_of(sets, large.select("id")), large.select("id", "lead").distinct()
+        stars = stored(pairs.join(tokens, "id").join(tokens.select(F.col("id").alias("lead"), F.col("ngrams").alias("lead_ngrams")), "lead")
+                       .filter(near).select("id", "lead").distinct(), "stars")
 
     def link(rows: pa.Table) -> pa.RecordBatch:
         ids, column = rows["id"].to_numpy(), rows["ngrams"].combine_chunks()
@@ -205,12 +215,16 @@ def near_duplicates(df: DataFrame, key: str, text: str = "text", n: int = 5, per
         found = [(ids[k], ids[other]) for k in range(len(ids)) for other in groups.add(k)]
         return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    tasks = meetings(members, stars).join(tokens, "id").select("group", "id", "ngrams")
+    tasks = stored(meetings(members, stars), "meetings")
+    tasks = tasks.join(sets_of(sets, tasks.select("id")), "id").select("group", "id", "ngrams")
     links = tasks.repartition("group").sortWithinPartitions("group").mapInArrow(by_group(link), "a long, b long")
     reached = components(links.unionByName(stars.select(F.col("id").alias("a"), F.col("lead").alias("b"))))
-    classes = alike.join(reached, alike["id"] == reached["node"], "left").select("same", F.coalesce("component", "id").alias("component_id"))
-    return sets.select("id", "size", "same").join(classes, "same", "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    classes = stored(alike.join(reached, alike["id"] == reached["node"], "left").select(
+        "same", "copies", F.coalesce("component", "id").alias("component_id")), "classes")
+    rows = sets.select("id", "size", "same")
+    found = meet(rows.filter("size > 0"), classes, "same", "copies").select("id", "size", "component_id")
+    return found.unionByName(rows.filter("size = 0").select("id", "size", F.col("id").alias("component_id"))).select(
+        F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id")
 
 
 def one_of_each(df: DataFrame, key: str, text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
