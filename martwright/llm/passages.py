@@ -12,7 +12,7 @@ equal windows have equal anchors at the same place.  Neighbouring windows with o
 4. Overlapping stretches join into the maximal repeats of a document, which are cut out.
 
 Groups that fit a task are worked off there together with others; larger ones take a step at a time as tables, with their rows dealt over many
-tasks.  Texts are shuffled once.
+tasks.  Texts are shuffled once, or not at all if few of them share seeds.
 
 Words are runs of characters other than ASCII white space, compared as written by 64-bit hashes.  Matches never cross documents.  A null or empty text
 has no words.  Rows with the same key do not remove each other's words, and rows without a key come last.  Columns other than the key and the text
@@ -38,6 +38,7 @@ GRAM = 8
 REACH = WINDOW - GRAM  # words of a window on either side of its anchor, at most
 WIDTH = 2 * REACH + GRAM  # columns of a seed's words; the anchor begins at column REACH
 GROUP_ROWS = 20_000
+FEW_TEXTS = 300_000  # up to so many texts that share seeds, their seeds and spans are sent to all tasks
 LAST = (1 << 63) - 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(MIX), -1, 1 << 64))  # its inverse, as it is odd
@@ -104,9 +105,10 @@ def seeds(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(batches, SEED)
 
 
-def with_words(texts: DataFrame, open_seeds: DataFrame) -> DataFrame:
-    """The seeds as items of groups, each with its words in columns around the anchor."""
+def with_words(texts: DataFrame, open_seeds: DataFrame, few: bool) -> DataFrame:
+    """The seeds as items of groups, each with its words in columns around the anchor; ``few`` says whether all tasks can be told the seeds."""
     wanted = open_seeds.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "before", "windows")).alias("seeds"))
+    wanted = F.broadcast(wanted) if few else wanted
 
     def batches(rows):
         for batch in few_rows(rows, 100):
@@ -188,7 +190,7 @@ def finish(items: Items) -> np.ndarray:
     return np.concatenate(found)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 10_000) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 5_000) -> Iterator[pa.Table]:
     """Batches that come sorted by ``group``, joined and cut so that no group is in two of them."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -239,21 +241,25 @@ def one_step(items: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def covered_spans(texts: DataFrame, group_rows: int) -> DataFrame:
-    """Stretches of at least a window that an earlier document holds, by row; they may overlap."""
+    """Stretches of at least a window that an earlier document holds, as a list for each row; they may overlap."""
     every = stored(seeds(texts), "passage_seeds")
-    anchors = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b")
-    shared = stored(meet(every, anchors.select("anchor", "n"), "anchor", "n").select(*every.columns), "shared_seeds")
-    contents = shared.groupBy("content").agg(F.first("anchor").alias("of"), F.count("*").alias("n"), F.min("key").alias("first"))
-    open_groups = contents.groupBy(F.col("of").alias("anchor")).agg(F.sum("n").alias("n"), F.count("*").alias("contents"), F.min("first").alias("a"), F.max("first").alias("b"))
+    anchors = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("key").alias("a"), F.max("key").alias("b"))
+    anchors = stored(anchors.filter("a < b").select("anchor", "n"), "shared_anchors")
+    shared = stored(meet(every, anchors, "anchor", "n").select(*every.columns), "shared_seeds")
+    contents = stored(shared.groupBy("content").agg(F.first("anchor").alias("of"), F.count("*").alias("n"), F.min("key").alias("first")), "contents")
+    open_groups = contents.groupBy(F.col("of").alias("anchor")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("contents"), F.min("first").alias("a"), F.max("first").alias("b"))
+    open_groups = stored(open_groups.filter("a < b").select("anchor", "n", "contents"), "open_groups")
     joined = stored(meet(shared, contents.drop("of"), "content", "n").drop("content", "n"), "joined_seeds")
     whole = joined.filter("first < key").select("row", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
-    left = meet(joined.filter("first = key"), open_groups.filter("a < b").select("anchor", "n", "contents"), "anchor", "n")
+    left = meet(joined.filter("first = key"), open_groups, "anchor", "n")
+    few = joined.select("row").distinct().limit(FEW_TEXTS + 1).count() <= FEW_TEXTS
 
     small, large = left, left.filter(F.col("contents") > group_rows)
     spans = [whole]
-    if not large.isEmpty():
+    if not open_groups.filter(F.col("contents") > group_rows).isEmpty():
         small = left.filter(F.col("contents") <= group_rows)
-        items = stored(with_words(texts, large), "open_seeds")
+        items = stored(with_words(texts, large, few), "open_seeds")
         while True:
             sizes = items.groupBy("group").agg(F.count("*").alias("n"), F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b")
             sizes = stored(sizes, "open_groups")
@@ -265,18 +271,19 @@ def covered_spans(texts: DataFrame, group_rows: int) -> DataFrame:
             step = stored(one_step(items, sizes), "open_seeds")
             spans.append(step.filter("group is null").select("row", "start", "end"))
             items = step.filter("group is not null").drop("end")
-    spans.append(finished(with_words(texts, small)))
+    spans.append(finished(with_words(texts, small, few)))
     found = spans[0]
     for more in spans[1:]:
         found = found.unionByName(more)
-    return found
+    found = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return F.broadcast(found) if few else found
 
 
 def remove_passages(df: DataFrame, key: str, text: str = "text", group_rows: int = GROUP_ROWS) -> DataFrame:
     """Per row of ``df``: its ``key`` (a long), ``n_words``, the maximal runs of words ``removed``, and the words ``kept``, joined by spaces."""
     own = F.coalesce(text, F.lit(""))
     texts = df.select(F.xxhash64(key, own).alias("row"), F.coalesce(key, F.lit(LAST)).cast("long").alias("key"), own.alias("text"))
-    spans = covered_spans(texts, group_rows).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = covered_spans(texts, group_rows)
 
     def batches(rows):
         for batch in few_rows(rows):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from martwright.llm import passages
+from martwright.llm import frames, passages
 
 
 def plain(rows):
@@ -44,8 +44,11 @@ def invented_rows(seed):
     return rows
 
 
-@pytest.mark.parametrize(("seed", "group_rows"), [(1, 20_000), (2, 5)])
-def test_passages_match_brute_force(spark, seed, group_rows):
+@pytest.mark.parametrize(("seed", "group_rows", "few"), [(1, 20_000, 10_000), (2, 5, 3)])
+def test_passages_match_brute_force(spark, monkeypatch, seed, group_rows, few):
+    monkeypatch.setattr(frames, "FEW_KEYS", few)
+    monkeypatch.setattr(frames, "MANY_ROWS", 4)
+    monkeypatch.setattr(passages, "FEW_TEXTS", few)
     rows = invented_rows(seed)
     df = spark.createDataFrame([(k, t, "x") for k, t in rows], "id long, text string, key string").repartition(3)
     found = passages.remove_passages(df, "id", group_rows=group_rows).collect()
