@@ -5,7 +5,7 @@ one of B end at the same byte, a group ends.  All tokens of A in a group are lin
 
 Most groups hold one token of each side with the same bytes.  An array made once from the two vocabularies gives
 for every id of A the id of B with its bytes, so such a pair is known by its A id alone: tasks count these pairs in a vector as long
-as the vocabulary.  Only pairs from other groups are shuffled.
+as the vocabulary.  Only pairs from other groups are shuffled.  There are few different ones, so their counts are usually sent to all tasks.
 
 Texts are cut before spaces that follow something else, where neither tokenizer has a token reaching across, and each stretch
 between two cuts is aligned once.

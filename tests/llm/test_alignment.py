@@ -30,9 +30,10 @@ def plain_groups(text, a, b):
     return groups
 
 
-@pytest.mark.parametrize("many_rows", [10_000, 2])
-def test_alignment_matches_a_plain_walk(spark, monkeypatch, many_rows):
-    monkeypatch.setattr(frames, "MANY_ROWS", many_rows)
+@pytest.mark.parametrize("few_keys", [1_000, 3])
+def test_alignment_matches_a_plain_walk(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(frames, "FEW_KEYS", few_keys)
+    monkeypatch.setattr(frames, "MANY_ROWS", 2)
     folder = os.environ["TOKENIZER_DIR"]
     path_b = f"{folder}/piece_bpe_32k.model"
     aligner = alignment.load_aligner(f"{folder}/byte_bpe_50k.json", path_b)
