@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_start, utc_date, utc_midnight_after
 from martwright.functions.numeric import share_half_away
 from martwright.functions.text import fold, is_ascii_digits, race_group
-from martwright.operators.joins import MAX_BROADCAST_ROWS
 from martwright.operators.ordering import top_k_ranked
 from martwright.operators.quality import Constraints, count_violations, reasons_array, too_long
 from martwright.sources.store import store_table
@@ -117,31 +116,6 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
     return flat.select(*incidents.columns)
 
 
-def merge_latest(current: DataFrame, arriving: DataFrame, arriving_rows: int,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Upsert ``arriving`` into ``current`` (one row per id): a newer ``received_at`` wins.
-
-    Only ids that arrive can change.  When the arriving batch is proven small
-    (``arriving_rows``), its latest versions are broadcast: every stored row
-    without a newer arrival is kept map-side, and arriving rows that are new or
-    newer are added, so the stored table is never shuffled.  A larger batch is
-    merged by one aggregate over both.  Equal ``received_at`` keeps the stored row.
-    """
-    incoming = latest_versions(arriving)
-    if arriving_rows > max_broadcast_rows:
-        return latest_versions(current.unionByName(incoming))
-    newest = F.broadcast(incoming.select("id", F.col("received_at").alias("_new_at")))
-    kept = (current.join(newest, "id", "left")
-            .filter(F.col("_new_at").isNull() | (F.col("received_at") >= F.col("_new_at")))
-            .select(*current.columns))
-    stored_at = current.select("id", F.col("received_at").alias("_old_at")).join(
-        F.broadcast(incoming.select("id")), "id")
-    winners = (incoming.join(stored_at, "id", "left")
-               .filter(F.col("_old_at").isNull() | (F.col("received_at") > F.col("_old_at")))
-               .select(*current.columns))
-    return kept.unionByName(winners)
-
-
 def incident_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every incident, stored as a table."""
     return store_table(latest_versions(_incidents(spark, data_dir)), "incident_current")

@@ -22,7 +22,8 @@ from martwright.functions.labels import label_threshold
 from martwright.plans.dimensions import (
     DIMENSIONS, MAJORITY_THRESHOLD, cleaned_dimension, cleaned_dimensions, dimension_row_bound, match_keys,
     profile_by_key)
-from martwright.sources.store import open_published, publish_version, publish_view, store_table, write_version
+from martwright.sources.store import (
+    is_published, open_published, parts, publish_version, publish_view, published_version, store_table, write_version)
 from martwright.sources.tables import read_table
 
 WAREHOUSE_COLUMNS = ["id", "city", "state", "race", "share_black", "black_pop_ratio",
@@ -31,11 +32,16 @@ WAREHOUSE_COLUMNS = ["id", "city", "state", "race", "share_black", "black_pop_ra
 WAREHOUSE_SCHEMA = ("id bigint, city string, state string, race string, share_black double, black_pop_ratio string, "
                     "percent_completed_hs double, median_income double, avg_poverty_rate double")
 
+# Which load brought a stored row: the first one, or a batch of a stream.
+LOAD = "load"
+FIRST_LOAD = "first"
+
 MATCH_FLAGS = [f"_m_{name}" for name in DIMENSIONS]
 
 
 def fact_keys(incidents: DataFrame, exact_text: bool = False) -> DataFrame:
-    return incidents.select("id", "city", "state", "race", *match_keys("state", "city", exact_text))
+    load = [c for c in incidents.columns if c == LOAD]
+    return incidents.select("id", "city", "state", "race", *load, *match_keys("state", "city", exact_text))
 
 
 def enrich(incidents: DataFrame, cleaned: dict[str, DataFrame], bound: int,
@@ -77,23 +83,55 @@ def accept_warehouse(warehouse: DataFrame, source_rows: int, name: str = "wareho
 
     A version with another row count stays unpublished and raises an error, so readers keep the previous one.
     """
-    spark = warehouse.sparkSession
-    path = write_version(warehouse.select(*WAREHOUSE_COLUMNS), name)
-    stored = spark.read.schema(WAREHOUSE_SCHEMA).parquet(path)
+    return publish_complete(warehouse.sparkSession, write_loads(warehouse.withColumn(LOAD, F.lit(FIRST_LOAD)), name), source_rows, name)
+
+
+def write_loads(warehouse: DataFrame, name: str) -> str:
+    return write_version(warehouse.select(*WAREHOUSE_COLUMNS, LOAD), name, [LOAD])
+
+
+def publish_complete(spark: SparkSession, path: str, source_rows: int, name: str) -> DataFrame:
+    stored = spark.read.schema(f"{WAREHOUSE_SCHEMA}, {LOAD} string").parquet(path).drop(LOAD)
     check_row_counts(source_rows, stored.count())
     publish_version(spark, name, path)
     stored.createOrReplaceTempView(name)
     return stored
 
 
+def open_warehouse(spark: SparkSession, name: str = "warehouse") -> DataFrame:
+    """The rows of the published warehouse ``name``, those that streams added included, with the load that brought each."""
+    return open_published(spark, name, f"{WAREHOUSE_SCHEMA}, {LOAD} string")
+
+
+def revise_warehouse(spark: SparkSession, dimension_dir: str, name: str = "warehouse") -> DataFrame:
+    """Give every row of the published warehouse ``name`` the measures of the place tables in ``dimension_dir``.
+
+    Rows that came by stream are kept and stay marked, so a stream that is resumed afterwards adds none twice.  Readers get the
+    earlier version until the new one is complete.  If a stream adds rows meanwhile, the new version lacks them: it is
+    not published, and an error asks for another run.
+    """
+    loads = parts(spark, published_version(spark, name), LOAD)
+    # A stream only ever repeats its latest batch, so earlier ones can join the first load, which keeps the table in few folders.
+    latest = {load.rsplit("-", 1)[0]: load for load in loads if load != FIRST_LOAD}
+    held = open_warehouse(spark, name).withColumn(LOAD, F.when(F.col(LOAD).isin(*latest.values()), F.col(LOAD)).otherwise(FIRST_LOAD))
+    path = write_loads(enrich(held, cleaned_dimensions(spark, dimension_dir), dimension_row_bound(spark, dimension_dir)), name)
+    return publish_complete(spark, path, open_warehouse(spark, name).count(), name)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four cleaned dimensions and the warehouse, reconcile row counts, and publish it."""
     return build_warehouse_of(read_table(spark, data_dir, "incidents"), data_dir)
 
 
 def build_warehouse_of(incidents: DataFrame, dimension_dir: str, name: str = "warehouse") -> DataFrame:
-    """The warehouse of these ``incidents``, published as ``name``."""
-    cleaned = cleaned_dimensions(incidents.sparkSession, dimension_dir)
+    """The warehouse of these ``incidents``, published as ``name``.
+
+    A name under which a stream has added rows is refused, as they would be lost; see :func:`revise_warehouse`.
+    """
+    spark = incidents.sparkSession
+    if is_published(spark, name) and set(parts(spark, published_version(spark, name), LOAD)) - {FIRST_LOAD}:
+        raise RuntimeError(f"{name} holds rows that a stream added; revise it, or build the warehouse under another name")
+    cleaned = cleaned_dimensions(spark, dimension_dir)
     stored = {dim: store_table(df, f"clean_{DIMENSIONS[dim].table}") for dim, df in cleaned.items()}
     return accept_warehouse(enrich(incidents, stored, row_bound(*stored.values())), incidents.count(), name)
 
@@ -205,7 +243,7 @@ def publish_marts(spark: SparkSession, warehouse_view: str = "warehouse") -> dic
 
 def open_marts(spark: SparkSession, name: str = "warehouse") -> dict[str, DataFrame]:
     """Open the published warehouse ``name`` in this session, with every mart as a view over it."""
-    open_published(spark, name, WAREHOUSE_SCHEMA).createOrReplaceTempView(name)
+    open_warehouse(spark, name).drop(LOAD).createOrReplaceTempView(name)
     return publish_marts(spark, name)
 
 

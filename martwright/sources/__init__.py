@@ -2,8 +2,8 @@
 
 from martwright.sources.csv import CsvDialect, load_csv, read_csv_text, restore_text
 from martwright.sources.store import (
-    append_table, open_published, publish_version, publish_view, store_table, table_folder)
+    append_part, open_published, publish_version, publish_view, store_table, table_folder)
 from martwright.sources.tables import read_table, scan_as_stream, table_path
 
-__all__ = ["CsvDialect", "append_table", "load_csv", "open_published", "publish_version", "publish_view", "read_csv_text",
+__all__ = ["CsvDialect", "append_part", "load_csv", "open_published", "publish_version", "publish_view", "read_csv_text",
            "read_table", "restore_text", "scan_as_stream", "store_table", "table_folder", "table_path"]

@@ -9,6 +9,7 @@ data it did not create.  :func:`publish_version` gives a version a name that lat
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.session import run_id, work_root
 
@@ -35,17 +36,27 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return stored
 
 
-def append_table(df: DataFrame, name: str) -> DataFrame:
-    """Append ``df`` to the append-only table ``name`` and return all its rows.
+def parts(spark: SparkSession, path: str, part: str) -> list[str]:
+    """Values of the partition column ``part`` that the table in folder ``path`` holds."""
+    fs, pattern = _filesystem(spark, f"{path}/{part}=*")
+    return sorted(status.getPath().getName().split("=", 1)[1] for status in fs.globStatus(pattern) or [])
 
-    Each call adds new files to one folder; a failed append leaves no committed files.
+
+def append_part(rows: DataFrame, path: str, part: str, value: str) -> bool:
+    """Append ``rows`` to the table in folder ``path`` as its partition ``part=value``; if that is there already, write nothing and return False.
+
+    Spark writes the files of a partition elsewhere and puts them in place in one step, so a failed attempt
+    leaves none of its rows, and other partitions are not touched.  No rows make no partition.
     """
-    spark = df.sparkSession
-    path = f"{table_folder(spark, name)}/appended"
-    df.write.mode("append").parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    if value in parts(rows.sparkSession, path, part):
+        return False
+    replace_parts(rows.withColumn(part, F.lit(value)), path, part)
+    return True
+
+
+def replace_parts(rows: DataFrame, path: str, part: str) -> None:
+    """Write ``rows`` in place of those partitions of the table in ``path`` that they belong to; the other partitions stay as they are."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
@@ -72,7 +83,7 @@ def _epoch_prefix(epoch_id: int) -> str:
     return f"epoch={epoch_id:012d}."
 
 
-def _stream_name(spark: SparkSession) -> str:
+def stream_name(spark: SparkSession) -> str:
     """Id of the streaming query whose batch is being written; it lives as long as the query's checkpoint."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
@@ -85,17 +96,12 @@ def _committed_epoch(spark: SparkSession, folder: str, epoch_id: int) -> str | N
     """
     fs, pattern = _filesystem(spark, f"{folder}/{_epoch_prefix(epoch_id)}*/_SUCCESS")
     done = sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
-    stream = _stream_name(spark)
+    stream = stream_name(spark)
     if done and stream != "batch" and f".{stream}." not in done[0]:
         raise RuntimeError(f"{folder} belongs to another checkpoint; use a new table folder or the checkpoint that wrote it")
     return done[0] if done else None
 
 
-def epoch_committed(spark: SparkSession, folder: str, epoch_id: int) -> bool:
-    """Whether a version of this epoch is already there, so that a replayed batch has nothing to do."""
-    return _committed_epoch(spark, folder, epoch_id) is not None
-
-
 def write_epoch_version(df: DataFrame, folder: str, epoch_id: int) -> str:
     """Write ``df`` as the version of ``epoch_id``.
 
@@ -106,7 +112,7 @@ def write_epoch_version(df: DataFrame, folder: str, epoch_id: int) -> str:
     done = _committed_epoch(spark, folder, epoch_id)
     if done:
         return f"{folder}/{done}"
-    path = f"{folder}/{_epoch_prefix(epoch_id)}{_stream_name(spark)}.{run_id()}"
+    path = f"{folder}/{_epoch_prefix(epoch_id)}{stream_name(spark)}.{run_id()}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -139,19 +145,13 @@ def read_latest_version(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{first_attempt}")
 
 
-def epoch_slices(spark: SparkSession, folder: str) -> list[str]:
-    """Folders of all epochs written to ``folder``: the first committed attempt of each, in order."""
+def read_epoch_log(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All epochs written to ``folder`` as one table: the first committed attempt of each."""
     chosen: dict[str, str] = {}
     for name in committed_versions(spark, folder):
         if name.startswith("epoch="):
-            chosen.setdefault(name.split(".", 1)[0], name)
-    return [f"{folder}/{chosen[epoch]}" for epoch in sorted(chosen)]
-
-
-def read_epoch_log(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All epochs written to ``folder`` as one table."""
-    slices = epoch_slices(spark, folder)
-    return spark.read.schema(schema).parquet(*slices) if slices else spark.createDataFrame([], schema)
+            chosen.setdefault(name.split(".", 1)[0], f"{folder}/{name}")
+    return spark.read.schema(schema).parquet(*chosen.values()) if chosen else spark.createDataFrame([], schema)
 
 
 # --- tables with a lasting name -----------------------------------------------------------------
@@ -166,21 +166,23 @@ def publish_version(spark: SparkSession, name: str, path: str) -> None:
         f"{work_root(spark)}/martwright/published/{name}/{run_id()}")
 
 
+def _choices(spark: SparkSession, name: str) -> list[str]:
+    folder = f"{work_root(spark)}/martwright/published/{name}"
+    return [f"{folder}/{choice}" for choice in committed_versions(spark, folder)]
+
+
+def is_published(spark: SparkSession, name: str) -> bool:
+    return bool(_choices(spark, name))
+
+
 def published_version(spark: SparkSession, name: str) -> str:
     """Folder of the version that ``name`` stands for."""
-    folder = f"{work_root(spark)}/martwright/published/{name}"
-    choices = committed_versions(spark, folder)
+    choices = _choices(spark, name)
     if not choices:
         raise LookupError(f"no version of {name} has been published under {work_root(spark)}")
-    return spark.read.text(f"{folder}/{choices[-1]}").first()[0]
-
-
-def additions_folder(version: str) -> str:
-    """Where streams put the rows that they add to a stored version, one slice an epoch."""
-    return f"{version}.added"
+    return spark.read.text(choices[-1]).first()[0]
 
 
 def open_published(spark: SparkSession, name: str, schema) -> DataFrame:
-    """The rows of the published version of ``name``, those added since included."""
-    version = published_version(spark, name)
-    return spark.read.schema(schema).parquet(version, *epoch_slices(spark, additions_folder(version)))
+    """The rows of the published version of ``name``."""
+    return spark.read.schema(schema).parquet(published_version(spark, name))

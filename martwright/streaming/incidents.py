@@ -25,13 +25,13 @@ from martwright.functions.dates import utc_midnight_after
 from martwright.functions.numeric import share_half_away
 from martwright.functions.text import race_group
 from martwright.plans.dimensions import cleaned_dimensions, profile_by_key
-from martwright.plans.incidents import LATE_AFTER_DAYS, latest_versions, merge_latest
+from martwright.plans.incidents import LATE_AFTER_DAYS, latest_versions
 from martwright.plans.warehouse import (
-    WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA, build_warehouse_of, enrich_with_profile, mart_income_stats_of)
+    LOAD, WAREHOUSE_COLUMNS, build_warehouse_of, enrich_with_profile, mart_income_stats_of, open_warehouse)
 from martwright.session import run_folder, run_id
 from martwright.sources.store import (
-    additions_folder, epoch_committed, open_published, published_version, read_epoch_log, read_epoch_version,
-    read_latest_version, read_sink, store_table, write_epoch_version)
+    append_part, parts, published_version, read_epoch_log, read_epoch_version, read_latest_version, read_sink, replace_parts,
+    store_table, stream_name, write_epoch_version)
 from martwright.sources.tables import read_table, scan_as_stream
 
 
@@ -94,105 +94,75 @@ def insert_propagate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- current-state upsert ---------------------------------------------------------------------
 
+BUCKETS = 64
+
+
 def run_incident_upsert(spark: SparkSession, drop_dir: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Merge each micro-batch into a table keyed by id; the newest ``received_at`` wins.
 
-    Epoch N's version is epoch N-1's version merged with batch N (see
-    :func:`merge_latest`), so a replay of an epoch reproduces the same version and
-    is skipped.
+    The table is partitioned into buckets by id.  A batch is merged with the buckets that its ids fall into, the result is
+    stored, and then takes the place of these buckets; the files of all others stay.  A batch that is repeated after a stop
+    finds its stored result and only puts it in place again.  ``buckets`` counts for a new table; an existing one keeps its number.
     """
     stream = scan_as_stream(spark, drop_dir, "incidents", max_files_per_trigger)
     schema = stream.schema
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        session = batch.sparkSession
+        held = parts(session, table, "bucket")  # such as 3_of_64
+        n = int(held[0].rsplit("_", 1)[1]) if held else buckets
+        bucket = F.format_string(f"%d_of_{n}", F.pmod(F.xxhash64("id"), F.lit(n)))
+        batch = latest_versions(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            previous = read_epoch_version(batch.sparkSession, table, epoch_id - 1, schema)
-            write_epoch_version(merge_latest(previous, batch, batch.count()), table, epoch_id)
+            touched = [r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+            if held:
+                before = session.read.schema(schema).parquet(table).filter(F.col("bucket").isin(*touched))
+                batch = latest_versions(before.select(*batch.columns).unionByName(batch))
+            merged = session.read.schema(schema).parquet(write_epoch_version(batch, f"{table}.merged", epoch_id))
+            replace_parts(merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), table, "bucket")
         finally:
             batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    return read_latest_version(spark, table, schema)
+    return read_sink(spark, table, schema).select(*schema.names)
 
 
 def incident_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of every incident, kept up to date from the stream."""
     folder = run_folder(spark, "incident_upsert_stream")
     return run_incident_upsert(spark, data_dir, f"{folder}/incident_current", f"{folder}/checkpoint")
 
 
-BUCKETS = 64
-BUCKET_LIST = "bucket int, buckets int, folder string"  # which folder holds each bucket
-
-
-def run_incident_upsert_bucketed(spark: SparkSession, drop_dir: str, table: str, checkpoint: str,
-                                 max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
-    """The same upsert over a table split into buckets by id: a batch rewrites only the buckets its ids fall into.
-
-    An epoch writes new files for these buckets, then a list that says which folder holds each bucket.
-    The list is what commits the epoch: a replay finds it and is skipped, and files of a failed attempt are
-    in no list.  ``buckets`` counts for a new table; an existing one keeps its number.
-    """
-    stream = scan_as_stream(spark, drop_dir, "incidents", max_files_per_trigger)
-    schema, lists = stream.schema, f"{table}/lists"
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        if epoch_committed(session, lists, epoch_id):
-            return
-        # One row per bucket, so a short list.
-        held = {r.bucket: r for r in read_epoch_version(session, lists, epoch_id - 1, BUCKET_LIST).collect()}
-        n = next((r.buckets for r in held.values()), buckets)
-        batch = latest_versions(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-            before = [held[b].folder for b in touched if b in held]
-            rows = batch.drop("bucket")
-            if before:
-                rows = latest_versions(session.read.schema(schema).parquet(*before).unionByName(rows))
-            folder = f"{table}/rows/{run_id()}"
-            (rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
-             .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder))
-            now = {b: r.folder for b, r in held.items()} | {b: f"{folder}/bucket={b}" for b in touched}
-            write_epoch_version(session.createDataFrame([(b, n, f) for b, f in now.items()], BUCKET_LIST), lists, epoch_id)
-        finally:
-            batch.unpersist()
-
-    run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    folders = [r.folder for r in read_latest_version(spark, lists, BUCKET_LIST).collect()]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def incident_upsert_stream_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = run_folder(spark, "incident_upsert_stream_bucketed")
-    return run_incident_upsert_bucketed(spark, data_dir, f"{folder}/incident_current", f"{folder}/checkpoint")
-
-
 # --- rows added to the stored warehouse ---------------------------------------------------------
 
 def run_warehouse_extend(spark: SparkSession, arriving: DataFrame, dimension_dir: str, name: str, checkpoint: str) -> DataFrame:
     """Add the rows of the stream ``arriving`` to the published warehouse ``name`` and return all its rows.
 
-    Each epoch adds one slice beside the rows already there; marts opened by name read both.
+    Each epoch becomes a partition of its own, which a repeated epoch finds there, also in a version that was
+    revised in between.
     """
-    added = additions_folder(published_version(spark, name))
     profile = store_table(profile_by_key(cleaned_dimensions(spark, dimension_dir)), "stream_place_profile")
     rows = enrich_with_profile(arriving, profile, profile.count()).select(*WAREHOUSE_COLUMNS)
-    run_available(rows.writeStream.foreachBatch(lambda batch, epoch_id: write_epoch_version(batch, added, epoch_id)), checkpoint)
-    return open_published(spark, name, WAREHOUSE_SCHEMA)
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        append_part(batch, published_version(session, name), LOAD, f"{stream_name(session)}-{epoch_id:012d}")
+
+    run_available(rows.writeStream.foreachBatch(add), checkpoint)
+    return open_warehouse(spark, name).drop(LOAD)
 
 
-def warehouse_extend_stream(spark: SparkSession, data_dir: str, start: str = "2018-01-01T00:00:00Z",
-                            name: str = "warehouse_extended") -> DataFrame:
+def warehouse_extend_stream(spark: SparkSession, data_dir: str, start: str = "2018-01-01T00:00:00Z") -> DataFrame:
     """Income statistics per race before and after the reports received from ``start`` on join the stored warehouse."""
     early = F.coalesce(F.col("received_at") < F.lit(start).cast("timestamp"), F.lit(False))
+    name = f"warehouse_extended_{run_id()}"
     stored = build_warehouse_of(read_table(spark, data_dir, "incidents").filter(early), data_dir, name)
+    before = mart_income_stats_of(stored).select("race", F.col("n").alias("n_before"), F.col("avg_median_income").alias("avg_income_before"))
+    before = store_table(before, "income_before")
     extended = run_warehouse_extend(spark, scan_as_stream(spark, data_dir, "incidents").filter(~early), data_dir, name,
                                     f"{run_folder(spark, 'warehouse_extend_stream')}/checkpoint")
-    before, after = (mart_income_stats_of(rows).select("race", F.col("n").alias(f"n_{when}"), F.col("avg_median_income").alias(f"avg_income_{when}"))
-                     for when, rows in (("before", stored), ("after", extended)))
+    after = mart_income_stats_of(extended).select("race", F.col("n").alias("n_after"), F.col("avg_median_income").alias("avg_income_after"))
     return before.unionByName(after, allowMissingColumns=True).groupBy("race").agg(
         F.coalesce(F.max("n_before"), F.lit(0)).alias("n_before"), F.max("n_after").alias("n_after"),
         F.max("avg_income_before").alias("avg_income_before"), F.max("avg_income_after").alias("avg_income_after"))
@@ -285,7 +255,6 @@ def _reference_sql() -> dict[str, str]:
         "insert_audit_stream": "SELECT 'new id: ' || CAST(id AS VARCHAR) AS message FROM incidents",
         "insert_propagate_stream": WAREHOUSE_SQL["build_warehouse"],
         "incident_upsert_stream": INCIDENT_SQL["incident_current"],
-        "incident_upsert_stream_bucketed": INCIDENT_SQL["incident_current"],
         "warehouse_extend_stream": (
             f"SELECT upper(w.race) AS race, count(*) FILTER (WHERE early) AS n_before, count(*) AS n_after, "
             f"round_even(avg(median_income) FILTER (WHERE early), 0) AS avg_income_before, "

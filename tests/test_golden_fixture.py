@@ -107,11 +107,10 @@ def test_exact_text_matching_option(spark, sf0001):
     assert exact_hits < folded_hits
 
 
-def test_append_table_keeps_earlier_rows(spark):
-    from martwright.sources.store import append_table
+def test_a_part_is_appended_once(spark, scratch):
+    from martwright.sources.store import append_part, parts
 
     rows = spark.createDataFrame([("new id: 1",), ("new id: 2",)], "message string")
-    name = f"audit_{__import__('uuid').uuid4().hex[:8]}"
-    append_table(rows, name)
-    assert append_table(rows, name).count() == 4
-    assert spark.table(name).count() == 4
+    assert append_part(rows, f"{scratch}/audit", "day", "1") and append_part(rows, f"{scratch}/audit", "day", "2")
+    assert not append_part(rows, f"{scratch}/audit", "day", "1")
+    assert spark.read.parquet(f"{scratch}/audit").count() == 4 and parts(spark, f"{scratch}/audit", "day") == ["1", "2"]

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from martwright.plans.incidents import latest_versions
-from martwright.plans.warehouse import accept_warehouse, build_warehouse_of, open_marts, warehouse_frame
-from martwright.sources.store import open_published
+from martwright.plans import warehouse
+from martwright.plans.warehouse import (
+    accept_warehouse, build_warehouse_of, open_marts, open_warehouse, revise_warehouse, warehouse_frame)
+from martwright.sources.store import append_part, open_published, published_version
 from martwright.sources.tables import read_table, scan_as_stream
-from martwright.streaming.incidents import BUCKET_LIST, run_incident_upsert_bucketed, run_warehouse_extend
-from martwright.sources.store import read_latest_version
+from martwright.streaming.incidents import run_incident_upsert, run_warehouse_extend
 
 
 def fresh_name():
@@ -62,23 +63,63 @@ def test_added_rows_survive_restarts(spark, sf0001, scratch):
     assert open_marts(spark.newSession(), name)["mart_incident_count"].first().n == incidents.count()
 
 
+def test_revision_keeps_streamed_rows_once(spark, sf0001, scratch):
+    name, incidents = fresh_name(), read_table(spark, sf0001, "incidents")
+    part = F.pmod(F.xxhash64("id", "received_at"), F.lit(4))
+    build_warehouse_of(incidents.filter(part == 0), sf0001, name)
+
+    def extend():
+        return run_warehouse_extend(spark, scan_as_stream(spark, f"{scratch}/drops", "incidents"), sf0001, name, f"{scratch}/checkpoint")
+
+    for i in (1, 2):
+        drop(incidents.filter(part == i), scratch, i)
+        extend()
+    with pytest.raises(RuntimeError, match="stream added"):
+        build_warehouse_of(incidents.filter(part == 0), sf0001, name)
+    assert revise_warehouse(spark, sf0001, name).count() == incidents.filter(part < 3).count()
+    # The stream forgets that its last batch was done, as after a stop just before that was noted down.
+    for file in ("1", ".1.crc"):
+        os.rename(f"{scratch}/checkpoint/commits/{file}", f"{scratch}/{file}")
+    drop(incidents.filter(part == 3), scratch, 3)
+    assert not diff(extend().collect(), warehouse_frame(spark, sf0001).collect())
+
+
+def test_rows_added_during_a_revision_are_not_lost(spark, sf0001, monkeypatch):
+    name, rows = fresh_name(), warehouse_frame(spark, sf0001)
+    accept_warehouse(rows, rows.count(), name)
+    real = warehouse.write_loads
+
+    def meanwhile(df, name):
+        path = real(df, name)
+        append_part(rows.limit(3), published_version(spark, name), "load", "stream-0")
+        return path
+
+    monkeypatch.setattr(warehouse, "write_loads", meanwhile)
+    with pytest.raises(RuntimeError, match="rows"):
+        revise_warehouse(spark, sf0001, name)
+    assert open_warehouse(spark, name).count() == rows.count() + 3
+
+
 def test_batch_rewrites_only_its_buckets(spark, sf0001, scratch):
     incidents = read_table(spark, sf0001, "incidents")
     table, last = f"{scratch}/current", incidents.agg(F.max("id")).first()[0]
 
-    def upsert():
-        return run_incident_upsert_bucketed(spark, f"{scratch}/drops", table, f"{scratch}/checkpoint", buckets=8)
+    def upsert(buckets=8):
+        return run_incident_upsert(spark, f"{scratch}/drops", table, f"{scratch}/checkpoint", buckets=buckets)
 
-    def folders():
-        return {r.bucket: r.folder for r in read_latest_version(spark, f"{table}/lists", BUCKET_LIST).collect()}
+    def files():
+        return {b: sorted(os.listdir(f"{table}/{b}")) for b in os.listdir(table) if b.startswith("bucket=")}
 
     drop(incidents.filter(F.col("id") != last), scratch, "first")
     upsert()
-    before = folders()
+    before = files()
     drop(incidents.filter(F.col("id") == last), scratch, "second")
-    rows, after = upsert(), folders()
-    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    rows, after = upsert(buckets=5), files()
+    assert len(before) == 8 and before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1
     assert not diff(rows.collect(), latest_versions(incidents).collect())
-    # An older version that arrives late changes nothing.
+    # An older version that arrives late changes nothing, and neither does a batch that is repeated after a stop.
     drop(incidents.filter(F.col("id") == last).withColumn("received_at", F.col("received_at") - F.expr("interval 9 days")), scratch, "third")
-    assert not diff(upsert().collect(), rows.collect())
+    assert not diff(upsert().collect(), latest_versions(incidents).collect())
+    for file in ("2", ".2.crc"):
+        os.rename(f"{scratch}/checkpoint/commits/{file}", f"{scratch}/{file}")
+    assert not diff(upsert().collect(), latest_versions(incidents).collect())

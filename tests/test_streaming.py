@@ -86,21 +86,17 @@ def test_catalog_ingest_survives_restarts(spark, sf0001, scratch):
     assert not diff(quarantine.collect(), catalog_bad_files(spark, sf0001).collect())
 
 
-def test_merge_latest_broadcast_and_shuffle_paths_agree(spark, sf0001):
-    from martwright.plans.incidents import merge_latest
-
+def test_upsert_keeps_the_newest_version_whichever_arrives_first(spark, sf0001, scratch):
     inc = read_table(spark, sf0001, "incidents")
     # Versions of one id land on either side at random, so a newer version may already be stored when an
     # older one arrives (it must not replace it) or arrive later (it must); every fifth id is on both sides.
     side = F.pmod(F.xxhash64("id", "received_at"), F.lit(2))
     both = F.pmod(F.col("id"), F.lit(5)) == 0
-    first = inc.filter((side == 0) | both)
-    second = inc.filter((side == 1) | both)
-    corrected = inc.groupBy("id").agg(F.count_distinct("received_at").alias("v")).filter("v > 1").count()
-    assert corrected > 0
-    current = latest_versions(first)
-    small = merge_latest(current, second, second.count())
-    large = merge_latest(current, second, second.count(), max_broadcast_rows=0)
-    expected = latest_versions(first.unionByName(second))
-    assert not diff(small.collect(), expected.collect())
-    assert not diff(large.collect(), expected.collect())
+    assert inc.groupBy("id").agg(F.count_distinct("received_at").alias("v")).filter("v > 1").count() > 0
+    drop_dir = f"{scratch}/drops"
+    __import__("os").makedirs(drop_dir)
+    for i in range(2):
+        inc.filter((side == i) | both).coalesce(1).write.parquet(f"{scratch}/stage_{i}")
+        _drop(spark, scratch, i, drop_dir)
+        current = run_incident_upsert(spark, drop_dir, f"{scratch}/current", f"{scratch}/checkpoint")
+    assert not diff(current.collect(), latest_versions(inc).collect())
