@@ -3,7 +3,8 @@
 An automaton finds insult stems and threat verbs.  Only the clauses around them are read further:
 their words become a string of kinds (insult, threat, target, negation, report), and small weighted
 transducers run over it side by side.  Each multiplies the weight of an insult or threat by what
-came before it, so that "you are an idiot" counts for more than "he was never called an idiot".
+stands before it, or, for its target, also behind it.  A learned insult makes a text toxic, aimed at someone or not, unless its clause
+negates or reports it: "you are an idiot" counts, "you are not an idiot" and "he was never called an idiot" do not.
 A text scores by its heaviest word in context, so a long text scores no higher for using mild words often.
 
 The insult stems and the weights of insults and threat verbs are learned from labelled documents; the lists are fixed.
@@ -53,26 +54,34 @@ class Transducer:
         return self.arcs.get((state, kind), (self.otherwise.get(state, state), 1.0))
 
 
-# A negation halves what follows within three words.
+# Learned weights lie between these two.  The least one is enough for LIMIT; turned round by the grammar, even the greatest is not.
+LEAST, MOST = 3.0, 4.6
+TELLING = 3.5  # log odds from which on a term counts as learned
+TURNED, AIMED_AT = 1 / 3, 1.5
+
+# A negation turns round what follows within three words.
 NEGATED = Transducer(
-    {(s, "negation"): (3, 1.0) for s in range(4)} | {(s, k): (s - 1, 0.5) for s in (1, 2, 3) for k in ("insult", "threat")},
+    {(s, "negation"): (3, 1.0) for s in range(4)} | {(s, k): (s - 1, TURNED) for s in (1, 2, 3) for k in ("insult", "threat")},
     {3: 2, 2: 1, 1: 0})
-# What is reported counts half until the clause ends.
-REPORTED = Transducer({(0, "report"): (1, 1.0), (1, "insult"): (1, 0.5), (1, "threat"): (1, 0.5)}, {})
-# A clause that names its target counts for more.
-AIMED = Transducer({(0, "target"): (1, 1.0), (1, "insult"): (1, 1.5), (1, "threat"): (1, 2.0)}, {})
-GRAMMAR = (NEGATED, REPORTED, AIMED)
+# What is reported is turned round until the clause ends.
+REPORTED = Transducer({(0, "report"): (1, 1.0), (1, "insult"): (1, TURNED), (1, "threat"): (1, TURNED)}, {})
+# An insult or threat with a target in its clause counts for more.
+AIMED = Transducer({(0, "target"): (1, 1.0), (1, "insult"): (1, AIMED_AT), (1, "threat"): (1, AIMED_AT)}, {})
+
 
+def factors(kinds: list[str], machine: Transducer) -> list[float]:
+    state, found = 0, []
+    for kind in kinds:
+        state, factor = machine.step(state, kind)
+        found.append(factor)
+    return found
 
-def clause_weight(words: list[tuple[str, float]], grammar: tuple[Transducer, ...] = GRAMMAR) -> float:
-    """Weight of a clause given as (kind, weight): the heaviest word after the transducers ran in step and multiplied their factors."""
-    states, heaviest = [0] * len(grammar), 0.0
-    for kind, weight in words:
-        for k, machine in enumerate(grammar):
-            states[k], factor = machine.step(states[k], kind)
-            weight *= factor
-        heaviest = max(heaviest, weight)
-    return heaviest
+
+def clause_weight(words: list[tuple[str, float]]) -> float:
+    """Weight of a clause given as (kind, weight): its heaviest word, times the factors that the grammar gives it there."""
+    kinds = [kind for kind, _ in words]
+    aimed = map(max, factors(kinds, AIMED), reversed(factors(kinds[::-1], AIMED)))
+    return max((weight * n * r * a for (_, weight), n, r, a in zip(words, factors(kinds, NEGATED), factors(kinds, REPORTED), aimed)), default=0.0)
 
 
 @dataclass(frozen=True)
@@ -118,27 +127,30 @@ def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "
     def weight(term: tuple[str, bool]) -> float:
         return math.log((len(explains.get(term, ())) + 0.1) / (len(bad) + 1) * (n_good + 1) / (harmless[term] + 0.1))
 
-    telling = {t: rows for t, rows in explains.items() if weight(t) >= 3.5 and not (t[1] and harmless[t])}
+    def learned(term: tuple[str, bool]) -> float:
+        return min(MOST, LEAST + (weight(term) - TELLING) / 5)
+
+    telling = {t: rows for t, rows in explains.items() if weight(t) >= TELLING and not (t[1] and harmless[t])}
     lexicon = Lexicon({}, {}, {
-        verb: weight(term) if term in telling else max(0.0, min(THREAT_WEIGHT, weight(term))) if harmless[term] else THREAT_WEIGHT
+        verb: learned(term) if term in telling else max(0.0, min(THREAT_WEIGHT, weight(term))) if harmless[term] else THREAT_WEIGHT
         for verb, term in threats.items()})
     left = set(range(len(bad)))
     while telling:
         best = max(telling, key=lambda t: (len(telling[t]), -harmless[t], t))
         if len(telling[best]) < 2:
             break
-        (lexicon.stems if best[1] else lexicon.words)[best[0]] = weight(best)
+        (lexicon.stems if best[1] else lexicon.words)[best[0]] = learned(best)
         left -= telling[best]
         telling = {t: now for t, rows in telling.items() if (now := rows & left)}
-    return _with_rivals(lexicon, explains, weight, len(bad))
+    return _with_rivals(lexicon, explains, weight, learned, len(bad))
 
 
-def _with_rivals(lexicon: Lexicon, explains: dict, weight, n_toxic: int) -> Lexicon:
+def _with_rivals(lexicon: Lexicon, explains: dict, weight, learned, n_toxic: int) -> Lexicon:
     """Add words as frequent and as telling as those chosen, which greedy choice leaves out when they appear together."""
     often = 0.03 * n_toxic
     for (term, is_stem), rows in explains.items():
         if len(rows) >= often and weight((term, is_stem)) >= 5 and not is_stem and not any(term.startswith(s) for s in lexicon.stems):
-            lexicon.words.setdefault(term, weight((term, is_stem)))
+            lexicon.words.setdefault(term, learned((term, is_stem)))
     return lexicon
 
 
