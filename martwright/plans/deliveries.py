@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start, utc_date
 from martwright.session import run_folder
-from martwright.sources.store import append_part, parts
+from martwright.sources.store import parts, replace_parts
 from martwright.sources.tables import TABLE_SCHEMAS, read_table
 
 AS_OF = date(2020, 1, 1)
@@ -17,12 +17,18 @@ AS_OF = date(2020, 1, 1)
 
 # --- deliveries appended to a lasting table ------------------------------------------------------
 
-def deliver(rows: DataFrame, table: str, delivery: date) -> bool:
-    """Append one delivery to the lasting table in folder ``table``, which is created if missing.
+def deliver(rows: DataFrame, table: str) -> list[str]:
+    """Append monthly deliveries to the lasting table in folder ``table``, which is created if missing, and name those that were added.
 
-    A delivery that is already there adds nothing and gives False.  One that fails leaves none of its rows.
+    A delivery is what arrived in one calendar month (UTC); ``rows`` may hold one or many, which are written in one job.  Deliveries
+    that are already there add nothing.  One that fails leaves none of its rows.
     """
-    return append_part(rows, table, "delivery", delivery.isoformat())
+    held = parts(rows.sparkSession, table, "delivery")
+    rows = rows.withColumn("delivery", month_start(utc_date("received_at"))).filter(F.col("delivery").isNotNull())
+    if held:
+        rows = rows.filter(~F.col("delivery").cast("string").isin(*held))
+    replace_parts(rows.hint("rebalance", "delivery"), table, "delivery")
+    return sorted(set(parts(rows.sparkSession, table, "delivery")) - set(held))
 
 
 def read_deliveries(spark: SparkSession, table: str) -> DataFrame:
@@ -32,16 +38,10 @@ def read_deliveries(spark: SparkSession, table: str) -> DataFrame:
 
 
 def incident_deliveries_append(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Hand in the incidents month by month, each month twice, and count what the lasting table holds afterwards."""
+    """Hand in all monthly deliveries of incidents, hand them in again, and count what the lasting table then holds."""
     table = table or f"{run_folder(spark, 'incident_deliveries')}/incidents"
-    incidents = read_table(spark, data_dir, "incidents")
-    months = [r.month for r in incidents.select(month_start(utc_date("received_at")).alias("month")).distinct().orderBy("month").collect()]
-    for month in months:
-        after = date(month.year + month.month // 12, month.month % 12 + 1, 1)
-        # Bounds on the column itself let the scan skip files and row groups of other months.
-        rows = incidents.filter((F.col("received_at") >= midnight(month)) & (F.col("received_at") < midnight(after)))
-        for _ in range(2):
-            deliver(rows, table, month)
+    for _ in range(2):
+        deliver(read_table(spark, data_dir, "incidents"), table)
     counts = read_deliveries(spark, table).groupBy("delivery").agg(F.count(F.lit(1)).alias("n_rows"))
     # One row per month.
     return counts.withColumn("n_total", F.sum("n_rows").over(Window.orderBy("delivery")))
@@ -96,7 +96,7 @@ REFERENCE_SQL = {
         "SELECT delivery, n_rows, CAST(sum(n_rows) OVER (ORDER BY delivery) AS BIGINT) AS n_total FROM (SELECT "
         "CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS delivery, count(*) AS n_rows FROM incidents GROUP BY 1)"),
     "reporting_delay_nowcast": """
-        WITH f AS (SELECT id, min(received_at) AS r, arg_min(date, received_at) AS d FROM incidents GROUP BY id),
+        WITH f AS (SELECT id, min(received_at) AS r, arg_min({'d': date}, received_at).d AS d FROM incidents GROUP BY id),
         g AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month, 2019 * 12 + 12 - year(d) * 12 - month(d) AS age,
               greatest(0, year(r AT TIME ZONE 'UTC') * 12 + month(r AT TIME ZONE 'UTC') - year(d) * 12 - month(d)) AS delay,
               r < TIMESTAMPTZ '2020-01-01 00:00:00+00' AS known FROM f WHERE d < DATE '2020-01-01'),

@@ -136,6 +136,45 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("product_a", "product_b", "n_orders", "n_a", "n_b", (F.col("n_orders") / by_chance).alias("lift"))
 
 
+# --- the stored sales table ---------------------------------------------------------------------
+
+OUTCOMES = ("loaded", "repeated", "no_order", "no_product", "no_customer")
+
+
+def line_outcomes(details: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order line with its ``outcome``: loaded, or the first reason that keeps it out, and the details of what it sells."""
+    n_products, n_customers = products.count(), customers.count()
+    # Codes that differ only in case are one product.
+    products = products.groupBy(_product_key().alias("_k_product")).agg(F.min(F.struct("productname", "productline")).alias("product"))
+    customers = customers.select("customernumber", F.struct("city", "country").alias("customer"))
+    orders = orders.select("ordernumber", F.struct("orderdate", "customernumber").alias("order"))
+    lines = (details.groupBy(*details.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("_k_product", _product_key())
+             .join(checked_broadcast(products, n_products), "_k_product", "left").join(orders, "ordernumber", "left")
+             .withColumn("customernumber", F.col("order.customernumber"))
+             .join(checked_broadcast(customers, n_customers), "customernumber", "left"))
+    first = (F.when(F.col("order").isNull(), "no_order").when(F.col("product").isNull(), "no_product")
+             .when(F.col("customer").isNull(), "no_customer").otherwise("loaded"))
+    each = F.explode(F.concat(F.array(first), F.array_repeat(F.lit("repeated"), (F.col("copies") - 1).cast("int"))))
+    return lines.select(*details.columns, "product.*", "customer.*", "order.orderdate", each.alias("outcome"))
+
+
+def etl_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all sold lines as ``sales`` and all others as ``sales_quarantine``; return lines and revenue by outcome.
+
+    Both are views over one table, written in one pass and partitioned by outcome.
+    """
+    details, orders, products, customers = (read_table(spark, data_dir, t) for t in ("order_details", "shop_orders", "products", "shop_customers"))
+    stored = store_table(line_outcomes(details, orders, products, customers), "sales_lines", ["outcome"])
+    stored.filter("outcome = 'loaded'").select(*ENRICHED_COLUMNS).createOrReplaceTempView("sales")
+    stored.filter("outcome <> 'loaded'").select(*details.columns, "outcome").createOrReplaceTempView("sales_quarantine")
+    if stored.count() != details.count():
+        raise RuntimeError(f"{stored.count()} order lines have an outcome, but there are {details.count()}")
+    found = stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_lines"), _revenue())
+    every = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    return every.join(found, "outcome", "left").select("outcome", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+                                                       F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 _SOLD_SQL = ("SELECT d.ordernumber, d.priceeach, d.quantityordered, p.productname, p.productline, c.city, c.country, "
@@ -168,6 +207,15 @@ REFERENCE_SQL = {
     "order_details_distinct": "SELECT DISTINCT * FROM order_details",
     "products_never_ordered": ("SELECT * FROM products p WHERE lower(p.productcode) NOT IN "
                                "(SELECT lower(productcode) FROM order_details WHERE productcode IS NOT NULL)"),
+    "etl_sales_warehouse": (
+        "WITH d AS (SELECT *, row_number() OVER (PARTITION BY ordernumber, productcode, quantityordered, priceeach, orderlinenumber) AS copy "
+        "FROM order_details), x AS (SELECT priceeach * quantityordered AS amount, CASE WHEN copy > 1 THEN 'repeated' "
+        "WHEN ordernumber NOT IN (SELECT ordernumber FROM shop_orders) THEN 'no_order' "
+        "WHEN lower(productcode) NOT IN (SELECT lower(productcode) FROM products) THEN 'no_product' "
+        "WHEN NOT EXISTS (SELECT 1 FROM shop_orders o JOIN shop_customers USING (customernumber) WHERE o.ordernumber = d.ordernumber) "
+        "THEN 'no_customer' ELSE 'loaded' END AS outcome FROM d) "
+        "SELECT outcome, count(x.outcome) AS n_lines, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS revenue "
+        "FROM (SELECT unnest(['loaded', 'repeated', 'no_order', 'no_product', 'no_customer']) AS outcome) LEFT JOIN x USING (outcome) GROUP BY 1"),
     "products_bought_together": (
         "WITH b AS (SELECT DISTINCT ordernumber, upper(productcode) AS p FROM order_details WHERE ordernumber IN "
         "(SELECT ordernumber FROM shop_orders) AND upper(productcode) IN (SELECT upper(productcode) FROM products)), "

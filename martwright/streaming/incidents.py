@@ -156,7 +156,7 @@ def run_warehouse_extend(spark: SparkSession, arriving: DataFrame, dimension_dir
 def warehouse_extend_stream(spark: SparkSession, data_dir: str, start: str = "2018-01-01T00:00:00Z") -> DataFrame:
     """Income statistics per race before and after the reports received from ``start`` on join the stored warehouse."""
     early = F.coalesce(F.col("received_at") < F.lit(start).cast("timestamp"), F.lit(False))
-    name = f"warehouse_extended_{run_id()}"
+    name = f"warehouse_extended_{run_id()}".replace("-", "_")
     stored = build_warehouse_of(read_table(spark, data_dir, "incidents").filter(early), data_dir, name)
     before = mart_income_stats_of(stored).select("race", F.col("n").alias("n_before"), F.col("avg_median_income").alias("avg_income_before"))
     before = store_table(before, "income_before")

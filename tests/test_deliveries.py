@@ -19,14 +19,16 @@ def test_table_equals_the_incidents_and_reruns_write_nothing(spark, sf0001, scra
 
 
 def test_failed_delivery_leaves_no_rows(spark, sf0001, scratch):
-    rows = read_table(spark, sf0001, "incidents").limit(100).repartition(4)
+    rows = read_table(spark, sf0001, "incidents").filter("received_at < '2016-01-01'").repartition(4)
+    first, second = rows.filter("received_at < '2015-07-01'"), rows.filter("received_at >= '2015-06-01'")
+    months = [f"2015-{m:02d}-01" for m in range(1, 13)]
+    assert deliver(first, f"{scratch}/table") == months[:6]
     # One of the tasks fails after others have written their files.
-    broken = rows.withColumn("name", rows["name"].substr(1, 5)).selectExpr("*").filter("id % 50 <> 0 or raise_error('broken off') is null")
     with pytest.raises(Exception, match="broken off"):
-        deliver(broken, f"{scratch}/table", date(2019, 1, 1))
-    assert read_deliveries(spark, f"{scratch}/table").count() == 0
-    assert deliver(rows, f"{scratch}/table", date(2019, 1, 1)) and not deliver(rows, f"{scratch}/table", date(2019, 1, 1))
-    assert read_deliveries(spark, f"{scratch}/table").count() == 100
+        deliver(second.filter("id % 50 <> 0 or raise_error('broken off') is null"), f"{scratch}/table")
+    assert read_deliveries(spark, f"{scratch}/table").count() == first.count()
+    assert deliver(second, f"{scratch}/table") == months[6:] and deliver(rows, f"{scratch}/table") == []
+    assert not diff(read_deliveries(spark, f"{scratch}/table").drop("delivery").collect(), rows.collect())
 
 
 def test_nowcast_equals_a_triangle_by_hand(spark):
