@@ -34,7 +34,7 @@ ROWS = 4  # minimum hashes in a band
 MISSED = 1e-5  # how often two sets at the threshold may miss each other in all bands
 BLOCK = 2_000
 MATRIX_BYTES = 100_000_000
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_IDS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -41,6 +41,7 @@ WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 LIMIT = 0.7  # scores from here on count as toxic
 TOXIC_ROWS, CLEAN_ROWS = 3_000, 6_000
+STEMS = (4, 5, 6)  # letters
 
 
 @dataclass(frozen=True)
@@ -104,19 +105,15 @@ def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))
     taken = [rows.filter(F.col("toxic") == label).orderBy("draw").limit(n).select(words.alias("words"))
              for label, n in ((1, toxic_rows), (0, clean_rows))]
-    bad = [set(r.words) for r in taken[0].toLocalIterator()]
 
     def terms(document: set[str]) -> set[tuple[str, bool]]:
-        return {(w, False) for w in document} | {(w[:n], True) for w in document for n in (4, 5, 6) if len(w) > n}
-
-    explains, endings = defaultdict(set), defaultdict(set)
-    for k, document in enumerate(bad):
-        for term in terms(document):
-            explains[term].add(k)
-        for word in document:
-            for n in (4, 5, 6):
-                endings[word[:n]].add(word)
-    explains = {t: rows for t, rows in explains.items() if (len(endings[t[0]]) >= 5 if t[1] else len(rows) >= 3)}
+        return {(w, False) for w in document} | {(w[:n], True) for w in document for n in STEMS if len(w) > n}
+
+    candidates, explains, n_bad = frequent_terms(taken[0]), defaultdict(set), 0
+    for row in taken[0].toLocalIterator():
+        for term in terms(set(row.words)) & candidates:
+            explains[term].add(n_bad)
+        n_bad += 1
     threats = {verb: (verb, False) for verb in KINDS["threat"]}
     counted = {*explains, *threats.values()}
     harmless, n_good = Counter(), 0
@@ -125,7 +122,7 @@ def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "
         n_good += 1
 
     def weight(term: tuple[str, bool]) -> float:
-        return math.log((len(explains.get(term, ())) + 0.1) / (len(bad) + 1) * (n_good + 1) / (harmless[term] + 0.1))
+        return math.log((len(explains.get(term, ())) + 0.1) / (n_bad + 1) * (n_good + 1) / (harmless[term] + 0.1))
 
     def learned(term: tuple[str, bool]) -> float:
         return min(MOST, LEAST + (weight(term) - TELLING) / 5)
@@ -134,7 +131,7 @@ def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "
     lexicon = Lexicon({}, {}, {
         verb: learned(term) if term in telling else max(0.0, min(THREAT_WEIGHT, weight(term))) if harmless[term] else THREAT_WEIGHT
         for verb, term in threats.items()})
-    left = set(range(len(bad)))
+    left = set(range(n_bad))
     while telling:
         best = max(telling, key=lambda t: (len(telling[t]), -harmless[t], t))
         if len(telling[best]) < 2:
@@ -142,7 +139,17 @@ def fit_lexicon(labelled: DataFrame, text: str = "text", toxic: Column | str = "
         (lexicon.stems if best[1] else lexicon.words)[best[0]] = learned(best)
         left -= telling[best]
         telling = {t: now for t, rows in telling.items() if (now := rows & left)}
-    return _with_rivals(lexicon, explains, weight, learned, len(bad))
+    return _with_rivals(lexicon, explains, weight, learned, n_bad)
+
+
+def frequent_terms(documents: DataFrame) -> set[tuple[str, bool]]:
+    """Words that three documents hold, and stems with five endings that two hold; ``documents`` has a list ``words``."""
+    words = documents.select(F.monotonically_increasing_id().alias("document"), F.explode("words").alias("word"))
+    stems = words.withColumn("letters", F.explode(F.array(*map(F.lit, STEMS)))).filter(F.length("word") > F.col("letters"))
+    found = words.groupBy(F.col("word").alias("term"), F.lit(False).alias("stem")).agg(F.count("*").alias("n")).filter("n >= 3").drop("n").unionByName(
+        stems.groupBy(F.expr("left(word, letters)").alias("term"), F.lit(True).alias("stem")).agg(
+            F.count_distinct("document").alias("n"), F.count_distinct("word").alias("endings")).filter("n >= 2 and endings >= 5").drop("n", "endings"))
+    return {(r.term, r.stem) for r in found.toLocalIterator()}
 
 
 def _with_rivals(lexicon: Lexicon, explains: dict, weight, learned, n_toxic: int) -> Lexicon:
@@ -168,7 +175,7 @@ class Scorer:
     def kind(self, word: str) -> tuple[str, float]:
         if word in self.lexicon.words:
             return "insult", self.lexicon.words[word]
-        stem = next((word[:n] for n in (4, 5, 6) if word[:n] in self.lexicon.stems), None)
+        stem = next((word[:n] for n in STEMS if word[:n] in self.lexicon.stems), None)
         if stem:
             return "insult", self.lexicon.stems[stem]
         return KIND_OF.get(word, "other"), self.lexicon.threats.get(word, 0.0)
