@@ -63,6 +63,24 @@ def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.
             yield batch.slice(at, rows)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 5_000) -> Iterator[pa.Table]:
+    """Batches that come sorted by ``group``, joined and cut so that no group is in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            table = pa.Table.from_batches(held)
+            groups = table["group"].to_numpy()
+            cut = int(np.flatnonzero(groups != groups[-1])[-1]) + 1 if groups[0] != groups[-1] else 0
+            if cut:
+                yield table.slice(0, cut)
+                held = table.slice(cut).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def int_lists(values: np.ndarray, sizes: Sequence[int]) -> pa.Array:
     """An Arrow array of int lists: ``values`` cut into rows of these sizes."""
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype=np.int32)), pa.array(values.astype(np.int32)))

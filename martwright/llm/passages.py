@@ -21,14 +21,12 @@ are ignored.  No rows give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.chunks import few_rows
+from martwright.llm.chunks import few_rows, whole_groups
 from martwright.llm.frames import meet, stored
 from martwright.llm.language_model import WordHashes
 from martwright.sources.tables import read_table
@@ -190,24 +188,6 @@ def finish(items: Items) -> np.ndarray:
     return np.concatenate(found)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 5_000) -> Iterator[pa.Table]:
-    """Batches that come sorted by ``group``, joined and cut so that no group is in two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            table = pa.Table.from_batches(held)
-            groups = table["group"].to_numpy()
-            cut = int(np.flatnonzero(groups != groups[-1])[-1]) + 1 if groups[0] != groups[-1] else 0
-            if cut:
-                yield table.slice(0, cut)
-                held = table.slice(cut).to_batches()
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def span_batch(spans: np.ndarray) -> list[pa.Array]:
     return [pa.array(spans[:, 0], pa.int64()), pa.array(spans[:, 1], pa.int32()), pa.array(spans[:, 2], pa.int32())]
 

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
-Vectors are rotated by sign flips and fast Hadamard transforms.  The nearest signed axis after two such
-rotations names a bucket, and the next-nearest axes name a few more that the vector also enters.  Every
+Vectors are rotated by sign flips and fast Hadamard transforms.  The nearest signed axes after a few such
+rotations name a bucket, and next-nearest axes name a few more that the vector also enters.  More rows get more rotations, so that
+buckets stay small and work grows with the rows, not with their square.  Every
 pair that shares a bucket in any of several tables is verified by its cosine in double precision.
 
 Equal vectors are collapsed first and counted with their number of copies.  Buckets too large for one
@@ -15,11 +16,15 @@ repeat an id count as copies.  Columns other than those named are ignored.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
+from martwright.llm.chunks import whole_groups
 from martwright.llm.components import components
 from martwright.llm.frames import stored
 from martwright.sources.tables import read_table
@@ -28,6 +33,7 @@ COSINE = 0.93
 TABLES = 10
 PROBES = 3
 BLOCK = 2_048
+SMALL = 64  # groups up to this size are compared many at a time
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -41,51 +47,80 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
-def bucket_codes(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES) -> np.ndarray:
-    """For each vector its ``probes`` buckets in every table, as integers that differ between tables."""
+def bucket_codes(vectors: np.ndarray, rotations: int, tables: int = TABLES, probes: int = PROBES) -> np.ndarray:
+    """For each vector its ``probes`` buckets in every table, as integers.
+
+    A bucket stands for the nearest axes after several rotations.  Each further bucket takes the second-nearest axis of one rotation,
+    starting with that where it is hardly farther than the nearest.
+    """
     n, size = vectors.shape
     width = 1 << max(1, (size - 1).bit_length())
     padded = np.zeros((n, width))
     padded[:, :size] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    signs = np.random.default_rng(7).choice([-1.0, 1.0], (tables, 2, 3, width))  # the same in every task
-    codes = np.empty((n, tables, probes), np.int64)
+    signs = np.random.default_rng(7).choice([-1.0, 1.0], (rotations, tables, 3, width))  # the same in every task
+    codes = np.empty((n, tables, probes), np.int32)
     for t in range(tables):
-        best, second, loss = [], [], []
-        for flips in signs[t]:
+        axes, loss = np.empty((n, rotations, 2), np.int64), np.empty((n, rotations))
+        for r in range(rotations):
             turned = padded
-            for flip in flips:
+            for flip in signs[r, t]:
                 turned = hadamard(turned * flip) / np.sqrt(width)
-            order = np.argpartition(-np.abs(turned), 1, axis=1)[:, :2]
-            size_of = np.take_along_axis(turned, order, 1)
-            first = np.abs(size_of).argmax(axis=1)[:, None]
-            axes = 2 * order + (size_of < 0)
-            best.append(np.take_along_axis(axes, first, 1)[:, 0])
-            second.append(np.take_along_axis(axes, 1 - first, 1)[:, 0])
-            loss.append(np.abs(np.take_along_axis(size_of, first, 1)) - np.abs(np.take_along_axis(size_of, 1 - first, 1)))
-        swap = (loss[0] > loss[1])[:, 0]  # the rotation whose second axis is nearer is varied first
-        choices = [(best[0], best[1]),
-                   (np.where(swap, best[0], second[0]), np.where(swap, second[1], best[1])),
-                   (np.where(swap, second[0], best[0]), np.where(swap, best[1], second[1])),
-                   (second[0], second[1])]
-        for p in range(probes):
-            codes[:, t, p] = (t * 2 * width + choices[p][0]) * 2 * width + choices[p][1]
+            nearest = np.argpartition(-np.abs(turned), 1, axis=1)[:, :2]
+            nearest = np.take_along_axis(nearest, np.argsort(-np.abs(np.take_along_axis(turned, nearest, 1)), axis=1, kind="stable"), 1)
+            reach = np.take_along_axis(turned, nearest, 1)
+            axes[:, r], loss[:, r] = 2 * nearest + (reach < 0), np.abs(reach[:, 0]) - np.abs(reach[:, 1])
+        vary = np.argsort(loss, axis=1, kind="stable")
+        for probe in range(probes):
+            chosen = axes[:, :, 0].copy()
+            if probe:
+                own = vary[:, probe - 1]
+                chosen[np.arange(n), own] = axes[np.arange(n), own, 1]
+            code = np.full(n, t, np.int64)
+            for axis in chosen.T:
+                code = (code * 1_000_003 + axis) % ((1 << 31) - 1)
+            codes[:, t, probe] = code
     return codes.reshape(n, -1)
 
 
-def linked_pairs(vectors: np.ndarray, codes: np.ndarray, bucket: int, side: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a bucket with enough cosine, and for each whether no smaller bucket holds it too.
+def rotations_for(rows: int, size: int) -> int:
+    """So many rotations that evenly spread vectors would leave at most some tens in a bucket, and two at least."""
+    return max(PROBES - 1, math.ceil(math.log(max(1, rows / SMALL)) / math.log(2 * max(2, size))))
+
+
+def linked_pairs(vectors: np.ndarray, groups: np.ndarray, side: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows in one group with enough cosine; the rows come sorted by group.
 
     ``side`` tells the two blocks of a cut bucket apart; pairs within one block are found elsewhere.
     """
-    close = np.triu(vectors @ vectors.T >= cosine, 1)
-    if side.any():
-        close &= side[:, None] != side[None, :]
-    a, b = np.nonzero(close)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+    sizes = np.diff(np.r_[starts, len(groups)])
+    for start, size in zip(starts[sizes > SMALL], sizes[sizes > SMALL]):
+        part = slice(start, start + size)
+        close = np.triu(vectors[part] @ vectors[part].T >= cosine, 1)
+        if side[part].any():
+            close &= side[part, None] != side[None, part]
+        found.append(tuple(at + start for at in np.nonzero(close)))
+    # Small groups are compared together: each row with the first, second, ... one after it.
+    left = np.repeat(np.where(sizes > SMALL, starts + 1, starts + sizes), sizes)
+    cut = np.repeat(np.maximum.reduceat(side, starts) > 0, sizes)
+    rows = np.arange(len(groups))
+    for step in range(1, SMALL):
+        rows = rows[rows + step < left[rows]]
+        if not len(rows):
+            break
+        a = rows[~cut[rows] | (side[rows] != side[rows + step])]
+        a = a[np.einsum("ij,ij->i", vectors[a], vectors[a + step]) >= cosine]
+        found.append((a, a + step))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def first_meeting(codes: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """For each pair met in ``bucket`` whether no smaller bucket holds it too."""
     new = np.ones(len(a), bool)
-    for column in range(codes.shape[1]):
-        shared = (codes[a, column][:, None] == codes[b]).any(axis=1)
-        new &= ~(shared & (codes[a, column] < bucket))
-    return a, b, new
+    for column in codes.T:
+        new &= (column[a] >= bucket[a]) | ~(column[a][:, None] == codes[b]).any(axis=1)
+    return new
 
 
 def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,46 +136,41 @@ def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _links(cosine: float):
-    """A function for mapInArrow over rows sorted by bucket; gives id, found neighbours, and a node it hangs on."""
-
-    def one_bucket(rows: pa.Table) -> dict[str, np.ndarray]:
-        ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        codes = rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        a, b, new = linked_pairs(vectors, codes, rows["bucket"][0].as_py(), rows["side"].to_numpy(), cosine)
-        count = np.bincount(a[new], copies[b[new]], len(ids)) + np.bincount(b[new], copies[a[new]], len(ids))
-        root = roots(len(ids), a, b)
-        some = (count > 0) | (root != np.arange(len(ids)))
-        return {"id": ids[some], "links": count[some].astype(np.int64), "root": ids[root][some]}
+    """A function for mapInArrow over rows sorted by group; gives id, found neighbours, and a node it hangs on."""
 
     def batches(rows):
-        held = None
-        for batch in rows:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            group = held["group"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-            for start, end in zip(starts[:-1], starts[1:], strict=True):
-                if end - start > 1:
-                    yield pa.RecordBatch.from_pydict(one_bucket(held.slice(start, end - start)))
-            held = held.slice(starts[-1])
-        if held is not None and len(held) > 1:
-            yield pa.RecordBatch.from_pydict(one_bucket(held))
+        for table in whole_groups(rows):
+            ids, copies, groups, bucket, side = (table[c].to_numpy() for c in ("id", "copies", "group", "bucket", "side"))
+            sizes = table["size"].to_numpy()
+            for size in np.unique(sizes):
+                own = np.flatnonzero(sizes == size)
+                part = table.take(pa.array(own))
+                vectors = part["vector"].combine_chunks().flatten().to_numpy().reshape(len(own), -1).astype(np.float64)
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                codes = part["codes"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
+                a, b = linked_pairs(vectors, groups[own], side[own], cosine)
+                new = first_meeting(codes, a, b, bucket[own])
+                count = np.bincount(a[new], copies[own][b[new]], len(own)) + np.bincount(b[new], copies[own][a[new]], len(own))
+                root = roots(len(own), a, b)
+                some = (count > 0) | (root != np.arange(len(own)))
+                yield pa.RecordBatch.from_pydict({"id": ids[own][some], "links": count[some].astype(np.int64), "root": ids[own][root][some]})
 
     return batches
 
 
-def near_duplicates(df: DataFrame, key: str, vector: str, label: str, cosine: float = COSINE) -> DataFrame:
+def near_duplicates(df: DataFrame, key: str, vector: str, label: str, cosine: float = COSINE, rotations: int | None = None) -> DataFrame:
     """Per row of ``df``: its key, ``n_links`` (other vectors linked with it) and ``component_id`` (smallest key it reaches)."""
+    kind = "float" if df.schema[vector].dataType.elementType == FloatType() else "double"
     usable = F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0) & F.forall(
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = df.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).cast("string").alias("label"))
+    rows = df.select(F.col(key).alias("id"), F.col(vector).cast(f"array<{kind}>").alias("vector"), F.col(label).cast("string").alias("label"))
     rows = rows.withColumn("same", F.when(F.coalesce(usable, F.lit(False)), F.struct(
         F.xxhash64("label", "vector").alias("x"), F.xxhash64(F.lit(1), "label", "vector").alias("y"))))
     distinct = rows.filter("same is not null").groupBy("same").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
 
+    n_rows = df.count()
+
     def hashed(batches):
         for batch in batches:
             column = batch.column(batch.schema.get_field_index("vector"))
@@ -148,13 +178,13 @@ def near_duplicates(df: DataFrame, key: str, vector: str, label: str, cosine: fl
             codes = [None] * len(batch)
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
-                found = bucket_codes(column.take(pa.array(at)).flatten().to_numpy().reshape(len(at), size))
+                found = bucket_codes(column.take(pa.array(at)).flatten().to_numpy().reshape(len(at), size).astype(np.float64), rotations or rotations_for(n_rows, size))
                 for k, own in zip(at, found, strict=True):
                     codes[k] = own
-            yield batch.append_column("codes", pa.array(codes, pa.list_(pa.int64())))
+            yield batch.append_column("codes", pa.array(codes, pa.list_(pa.int32())))
 
     distinct = stored(distinct.select("id", "copies", "label", "vector").mapInArrow(
-        hashed, "id long, copies long, label string, vector array<double>, codes array<long>"), "hashed_vectors")
+        hashed, f"id long, copies long, label string, vector array<{kind}>, codes array<int>"), "hashed_vectors")
     entries = distinct.withColumn("bucket", F.explode(F.array_distinct("codes")))
     place = ["label", F.size("vector").alias("size"), "bucket"]
     blocks = entries.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).filter("n > 1")
@@ -162,7 +192,7 @@ def near_duplicates(df: DataFrame, key: str, vector: str, label: str, cosine: fl
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("other")
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.xxhash64("label", "size", "bucket", F.least(own, other), F.greatest(own, other)).alias("group"),
-        "bucket", "id", "copies", "vector", "codes", ((own > other)).cast("int").alias("side"))
+        "bucket", "id", "copies", "size", "vector", "codes", ((own > other)).cast("int").alias("side"))
     found = stored(entries.repartition("group").sortWithinPartitions("group").mapInArrow(
         _links(cosine), "id long, links long, root long"), "vector_links")
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
