@@ -22,7 +22,7 @@ from martwright.sources.tables import read_table
 BIGRAM_SHARE = 0.7
 UNSEEN = 2.0 ** -20  # chance of each word before any is counted
 PRIOR_WORDS = 1_000.0  # weight of that chance, in words
-START = np.uint64(1)
+START = np.uint64(0x5851F42D4C957F2D)  # stands before the first word; far from 0, as keys are sent without their lowest bits
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

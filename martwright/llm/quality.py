@@ -3,6 +3,9 @@
 Every figure is a built-in column expression, so no row leaves the JVM.  A null text counts
 as an empty one.  An empty text has no words, so the minimum length rejects it.  Rows are judged
 one by one: repeated rows get equal verdicts, and other columns are neither read nor changed.
+
+The stop words are those of English, German, French and Spanish.  Longer texts in other languages hold too few of them and are rejected;
+give rules without ``stop_word_ratio`` to keep them.
 """
 
 from __future__ import annotations
