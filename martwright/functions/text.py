@@ -19,13 +19,13 @@ CITY_SUFFIX_TOKENS = (" city", " town", " CDP")
 
 @lru_cache(maxsize=1)
 def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin and Greek letters and their unaccented base letters.
+    """Precomposed Latin, Greek and Cyrillic letters and their unaccented base letters.
 
-    Built by rule: every code point in the Latin and Greek blocks whose canonical
+    Built by rule: every code point in the Latin, Greek and Cyrillic blocks whose canonical
     decomposition is a letter followed only by combining accents.
     """
     src, dst = [], []
-    ranges = [(0x00C0, 0x0250), (0x0370, 0x0400), (0x1E00, 0x2000)]
+    ranges = [(0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x2000)]
     for lo, hi in ranges:
         for cp in range(lo, hi):
             ch = chr(cp)

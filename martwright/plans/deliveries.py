@@ -81,7 +81,7 @@ def nowcast(incidents: DataFrame, as_of: date = AS_OF) -> DataFrame:
                                                F.coalesce(F.sum(F.when(~F.col("known"), F.col("n"))), F.lit(0)).alias("arrived_later"))
     ahead = F.filter("factors", lambda f: f["step"] >= F.col("age"))
     expected = F.aggregate(ahead, F.col("reported").cast("double"), lambda total, f: total * f["factor"])
-    return months.filter("reported > 0").join(F.broadcast(factors)).select("month", "reported", expected.alias("expected"), "arrived_later")
+    return months.filter("reported > 0").withColumn("factors", factors.scalar()).select("month", "reported", expected.alias("expected"), "arrived_later")
 
 
 def reporting_delay_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
