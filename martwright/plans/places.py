@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import label_threshold
 from martwright.functions.text import fold
+from martwright.operators.asof import last_before
 from martwright.operators.cleaning import duplicate_places, normalize_places
 from martwright.operators.joins import checked_broadcast, row_bound
 from martwright.operators.quality import Constraints, count_violations
@@ -264,6 +265,15 @@ def field_reports_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def report_with_last_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand-typed report with the latest incident received earlier in the same place, names matched but for case, accents and outer spaces."""
+    place = {"_k_state": fold(F.trim("state")), "_k_city": fold(F.trim("city"))}
+    reports = read_table(spark, data_dir, "field_reports").withColumns(place)
+    incidents = read_table(spark, data_dir, "incidents").withColumns(place).select(*place, "received_at", "id")
+    return last_before(reports, incidents, list(place), "received_at", "id").select(
+        "report_id", "received_at", F.col("last.id").alias("incident_id"), F.col("last.received_at").alias("incident_received_at"))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 def _place_reference_sql() -> dict[str, str]:
