@@ -35,6 +35,14 @@ def test_lines_meet_their_orders_whichever_comes_first(spark, sf0001, scratch, a
     assert spark.table("order_lines_waiting").count() == sum(r.orderdate is None for r in found) > 0
 
 
+def test_tables_may_be_folders_of_files(spark, sf0001, scratch):
+    tables = {t: read_table(spark, sf0001, t) for t in ("order_details", "shop_orders")}
+    for name, rows in tables.items():
+        rows.repartition(3).write.parquet(f"{scratch}/drops/{name}.parquet")
+    found = run_order_lines(spark, f"{scratch}/drops", f"{scratch}/joined", f"{scratch}/checkpoint").collect()
+    assert not diff(found, tables["order_details"].join(tables["shop_orders"], "ordernumber", "left").select(*found[0].__fields__).collect())
+
+
 def test_sales_are_stored_once_and_reruns_agree(spark, sf0001):
     first = etl_sales_warehouse(spark, sf0001).collect()
     stored, left_out = spark.table("sales").collect(), spark.table("sales_quarantine").collect()
