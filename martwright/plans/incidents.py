@@ -104,12 +104,13 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
     """The newest received version of every non-NULL id.
 
     One aggregate per id picks the row with the greatest ``received_at`` (rows
-    equal in id and received_at are identical copies); partial aggregation
-    collapses re-sends before the shuffle.
+    equal in id and received_at are identical copies).  Whole rows are sorted for
+    it, so they are first dealt over tasks by id: a task then sorts a share that
+    the number of shuffle partitions sets, not all rows of a large compressed file.
     """
     others = [c for c in incidents.columns if c not in ("id", "received_at")]
     latest = (incidents.filter(F.col("id").isNotNull())
-              .groupBy("id")
+              .repartition("id").groupBy("id")
               .agg(F.max(F.struct("received_at", *others)).alias("_v")))
     flat = latest.select("id", F.col("_v.received_at").alias("received_at"),
                          *[F.col(f"_v.{c}").alias(c) for c in others])

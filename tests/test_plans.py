@@ -6,6 +6,7 @@ import io
 import pytest
 
 from martwright.plans import catalog, incidents, places, sales, strikes, warehouse
+from martwright.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -68,3 +69,9 @@ def test_enrichment_falls_back_to_merge_join_above_the_bound(spark, sf0001):
     large = plan_text(enrich(incidents, cleaned_dimensions(spark, sf0001), bound=10**12))
     assert "BroadcastHashJoin" in small and "LeftOuter" in small
     assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large.split("SortMergeJoin")[0]
+
+
+def test_current_versions_are_dealt_by_id_before_they_are_sorted(spark, sf0001):
+    current = incidents.latest_versions(read_table(spark, sf0001, "incidents"))
+    above, below = current._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(id", 1)
+    assert "Sort" in above and "Sort" not in below and "Exchange" not in below
