@@ -15,42 +15,47 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.chunks import ChunkIds, byte_letters, few_rows
+from martwright.llm.chunks import byte_letters, few_rows
 from martwright.llm.frames import stored
 from martwright.sources.tables import read_table
 
 LENGTH = 4096
 END_ID = 1
 SHARD_PIECES = 65_536
-# The tokenizer drops white space and never joins across it.  These four control characters are
-# white space to Python alone.
-NOT_SPACE = re.compile("[\x1c-\x1f]")
-CHUNK = re.compile("[^ \t\r\n]+")
-
-
 # Letters that the tokenizer only writes small, then marks that form a token group of their own.  Apostrophes may
 # belong to a short form and "<" may begin a special token.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+LETTERS = string.ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+MARKS = string.punctuation.replace("'", "").replace("<", "")
+PLAIN = f"^[{LETTERS}]+[{re.escape(MARKS)}]*$"
+
+
+def split(texts: pa.Array) -> pa.ListArray:
+    """The words of each text: the tokenizer drops white space and never joins across it."""
+    # It ignores case, except in the names of its special tokens.
+    any_case = pc.and_not(pc.string_is_ascii(texts), pc.match_substring(texts, "<|"))
+    return pc.ascii_split_whitespace(pc.if_else(any_case, pc.ascii_lower(texts), texts))
 
 
-def split(text: str) -> list[str]:
-    if NOT_SPACE.search(text):
-        return CHUNK.findall(text)
-    # The tokenizer ignores case, except in the names of its special tokens.
-    return (text.lower() if text.isascii() and "<|" not in text else text).split()
+def each_once(encode: Callable[[list[str]], list[bytes]], values: pa.Array) -> pa.Array:
+    """What ``encode`` gives for each value; equal ones are encoded once."""
+    found = values.dictionary_encode()
+    return pa.array(encode(found.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(found.indices)
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> ChunkIds:
-    """The tokenizer with its memory of chunks, made once in each Python process."""
+def load_tokenizer(path: str) -> Callable[[pa.Array], pa.Array]:
+    """A function that gives the packed token ids of texts.  The tokenizer is read once in each Python process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
     from tokenizers import Tokenizer
 
@@ -62,16 +67,21 @@ def load_tokenizer(path: str) -> ChunkIds:
         """Letters or marks alone need no more than the merging of their bytes."""
         return [b"".join([packed[t.id] for t in merge(p if p.isascii() else "".join(map(letters.__getitem__, p.encode())))]) for p in parts]
 
-    known = ChunkIds(merged)
+    def whole(words: list[str]) -> list[bytes]:
+        return [b"".join(map(packed.__getitem__, e.ids)) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        found = [PLAIN.fullmatch(c) for c in chunks]
-        parts = [p for m in found if m for p in (m[1].lower(), m[2])]
-        ids = iter(known.chunks(parts))
-        other = iter(tokenizer.encode_batch_fast([c for c, m in zip(chunks, found, strict=True) if not m], add_special_tokens=False))
-        return [next(ids) + next(ids) if m else b"".join(map(packed.__getitem__, next(other).ids)) for m in found]
+    def encode(texts: pa.Array) -> pa.Array:
+        split_texts = split(texts)
+        found = split_texts.flatten().dictionary_encode()
+        words = found.dictionary
+        is_plain = pc.match_substring_regex(words, PLAIN)
+        plain, other = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        stems, marks = pc.utf8_lower(pc.utf8_rtrim(plain, MARKS)), pc.utf8_ltrim(plain, LETTERS)
+        ids = pc.replace_with_mask(words.cast(pa.binary()), is_plain, pc.binary_join_element_wise(each_once(merged, stems), each_once(merged, marks), b""))
+        ids = pc.replace_with_mask(ids, pc.invert(is_plain), pa.array(whole(other.to_pylist()), pa.binary()))
+        return pc.binary_join(pa.ListArray.from_arrays(split_texts.offsets, ids.take(found.indices)), b"")
 
-    return ChunkIds(encode)
+    return encode
 
 
 def token_pieces(df: DataFrame, key: str, text: str = "text", tokenizer: str | None = None,
@@ -81,11 +91,11 @@ def token_pieces(df: DataFrame, key: str, text: str = "text", tokenizer: str | N
     end = np.array([end_id], np.uint32).tobytes()
 
     def batches(rows):
-        known = load_tokenizer(path)
-        for batch in few_rows(rows):
+        encode = load_tokenizer(path)
+        encoded = (pa.record_batch([b.column(0), encode(b.column(1).fill_null(""))], ["key", "ids"]) for b in rows)
+        for batch in few_rows(encoded):
             row, piece, ids = [], [], []
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for k, packed in enumerate(known.texts(texts, split)):
+            for k, packed in enumerate(batch.column(1).to_pylist()):
                 packed += end
                 cut = [packed[i:i + 4 * length] for i in range(0, len(packed), 4 * length)]
                 row += [k] * len(cut)
