@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,35 +37,45 @@ class WordHashes(dict):
         return found
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in turn, and how many words each text has."""
-    known, parts = WordHashes(), []
-    for text in texts:
-        parts.append(np.fromiter(map(known.__getitem__, (text or "").lower().split()), np.uint64))
-    return np.concatenate([np.empty(0, np.uint64), *parts]), np.array([len(p) for p in parts], np.int64)
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each word of all texts in turn, the hashes of the words so numbered, and how many words each text has."""
+    split = pc.utf8_split_whitespace(texts)
+    found = split.flatten().dictionary_encode()
+    numbers = found.indices.to_numpy()
+    distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+    hashes = np.fromiter(map(WordHashes().__getitem__, map(str.lower, distinct)), np.uint64, len(distinct))
+    # White space at either end of a text leaves an empty word there.
+    real = numbers != pc.index(found.dictionary, "").as_py()
+    text = np.repeat(np.arange(len(split)), split.value_lengths().to_numpy())
+    return numbers[real], hashes, np.bincount(text[real], minlength=len(split))
 
 
-def _ngrams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word, context and bigram key of each word in the block's documents; words by document; whether each document is a target."""
+def _ngrams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.ChunkedArray]:
+    """Ascending keys of the block; places there of the word, context and bigram at each word of its documents; words by document; whether each
+    document is a target; their ids.  Key 0 stands for all words."""
     flagged = rows["text"].is_null().to_numpy() & rows["target"].to_numpy()
     targets = np.unique(rows["key"].to_numpy()[flagged])
     documents = rows.filter(pa.array(~flagged))
-    words, sizes = word_hashes(documents["text"].to_pylist())
+    numbers, hashes, sizes = numbered_words(documents["text"].combine_chunks())
+    first = (np.cumsum(sizes) - sizes)[sizes > 0]
+    words = hashes[numbers]
     before = np.r_[START, words[:-1]][:len(words)]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
-    pairs = (before * MIX + (words >> np.uint64(7))) * MIX ^ words
-    return np.stack([words, before, pairs]), sizes, np.isin(documents["key"].to_numpy(), targets), documents["key"]
+    before[first] = START
+    pairs, pair = np.unique((before * MIX + (words >> np.uint64(7))) * MIX ^ words, return_inverse=True)
+    keys, place = np.unique(np.r_[np.uint64(0), START, hashes, pairs], return_inverse=True)
+    word = place[2 + numbers]
+    context = np.r_[place[1], word[:-1]][:len(word)]
+    context[first] = place[1]
+    return keys, np.stack([word, context, place[2 + len(hashes) + pair]]), sizes, np.isin(documents["key"].to_numpy(), targets), documents["key"]
 
 
 def _question(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of the block with their counts in target and in all documents; key 0 counts all words."""
-    (words, before, pairs), sizes, target, _ = _ngrams(rows)
+    """Distinct keys of the block with their counts in target and in all documents."""
+    keys, (word, context, pair), sizes, target, _ = _ngrams(rows)
     of_target = np.repeat(target, sizes)
-    counted = np.r_[np.zeros_like(words), words, np.where(before == START, START, np.uint64(0)), pairs]
-    weights = np.r_[np.ones(2 * len(words)), before == START, np.ones(len(words))]
-    keys, where = np.unique(np.r_[np.uint64(0), counted], return_inverse=True)
-    where = where[1:]
-    counts = [np.bincount(where, w, len(keys)) for w in (weights * np.tile(of_target, 4), weights)]
+    starts = context == np.searchsorted(keys, START)
+    counted = np.r_[np.zeros_like(word), word, context[starts], pair]
+    counts = [np.bincount(counted, w, len(keys)) for w in (np.r_[of_target, of_target, of_target[starts], of_target], None)]
     return keys, np.stack(counts, axis=1).astype(np.uint32)
 
 
@@ -76,15 +87,13 @@ def _answer(keys: np.ndarray, data: list[bytes], _) -> np.ndarray:
 
 
 def _use(rows: pa.Table, answers: list[bytes]) -> pa.Table:
-    (words, before, pairs), sizes, _, ids = _ngrams(rows)
-    keys = np.unique(np.r_[np.uint64(0), words, before, pairs])
+    _, places, sizes, _, ids = _ngrams(rows)
     counts = np.frombuffer(b"".join(answers), np.float32).reshape(-1, 2)
-    word, context, pair = (counts[np.searchsorted(keys, k)].astype(np.float64) for k in (words, before, pairs))
+    word, context, pair = (counts[k].astype(np.float64) for k in places)
     single = (word + PRIOR_WORDS * UNSEEN) / (counts[0] + PRIOR_WORDS)
     chance = BIGRAM_SHARE * pair / np.maximum(context, 1) + (1 - BIGRAM_SHARE) * single
-    loss = np.zeros((len(sizes), 2))
-    np.add.at(loss, np.repeat(np.arange(len(sizes)), sizes), -np.log2(chance))
-    loss /= np.maximum(sizes, 1)[:, None]
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    loss = np.stack([np.bincount(document, bits, len(sizes)) for bits in -np.log2(chance).T], axis=1) / np.maximum(sizes, 1)[:, None]
     return pa.table({"key": ids, "n_words": sizes, "target_loss": loss[:, 0], "background_loss": loss[:, 1], "difference": loss[:, 0] - loss[:, 1]})
 
 

@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from martwright.llm import exchange, language_model
@@ -36,3 +38,13 @@ def test_losses_match_plain_counting(spark, monkeypatch, block_bytes):
     found = {r["id"]: (r.target_loss, r.background_loss) for r in language_model.cross_entropy_difference(df, df.filter("id < 9").select("id"), "id").collect()}
     target, background = plain_losses(texts, range(9)), plain_losses(texts, texts)
     assert found == {k: pytest.approx((target[k], background[k]), abs=1e-4) for k in texts}
+
+
+def test_words_are_numbered_once_and_split_at_any_white_space():
+    texts = ["", " ", " a  B\nA\tb ", "ΑΣ ΑΣΑ Σ.", "\x1cx\x85y\u3000İ", "a " * 50]
+    numbers, hashes, sizes = language_model.numbered_words(pa.array(texts))
+    words = [t.lower().split() for t in texts]
+    known = language_model.WordHashes()
+    assert sizes.tolist() == [len(w) for w in words]
+    assert hashes[numbers].tolist() == [known[w] for ws in words for w in ws]
+    assert len(hashes) == len(np.unique(numbers)) + 1  # the empty word at the ends of texts has a number, too
