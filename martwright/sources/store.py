Incident upsert: write the first batch of a new table only once

Symptom: incident_upsert_stream cached the first batch, stored it beside the table, read it back and wrote it again into the buckets.
Evidence: 2.68 M incidents in one batch took 7,878,558 rows read and 1,090 CPU seconds a GB; the copy beside the table only guards rows that a bucket already held, and an empty table has none.
Fix: while the table is empty, the newest versions go straight into the buckets; a stop halfway is mended by repeating the batch. Later batches are stored first, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1462 -> 696 s, shuffle 5.43 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.58 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5098 -> 3032 s, shuffle 32.64 -> 32.64 GB, spill 0.00 -> 0.00 GB, read 27.64 -> 9.44 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1131 -> 630 s, shuffle 5.38 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 1.57 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -88,7 +88,7 @@ def stream_name(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
-def _committed_epoch(spark: SparkSession, folder: str, epoch_id: int) -> str | None:
+def committed_epoch(spark: SparkSession, folder: str, epoch_id: int) -> str | None:
     """The committed version of one epoch, found by its name.
 
     Inside a stream, a version that another checkpoint wrote is an error: its epoch numbers
@@ -109,7 +109,7 @@ def write_epoch_version(df: DataFrame, folder: str, epoch_id: int) -> str:
     a replayed epoch whose earlier attempt committed is skipped.
     """
     spark = df.sparkSession
-    done = _committed_epoch(spark, folder, epoch_id)
+    done = committed_epoch(spark, folder, epoch_id)
     if done:
         return f"{folder}/{done}"
     path = f"{folder}/{_epoch_prefix(epoch_id)}{stream_name(spark)}.{run_id()}"
@@ -121,7 +121,7 @@ def read_epoch_version(spark: SparkSession, folder: str, epoch_id: int, schema)
     """The committed version of ``epoch_id``; an empty table before the first epoch, an error if a version is missing."""
     if epoch_id < 0:
         return spark.createDataFrame([], schema)
-    done = _committed_epoch(spark, folder, epoch_id)
+    done = committed_epoch(spark, folder, epoch_id)
     if not done:
         raise RuntimeError(f"{folder} has no version of epoch {epoch_id}, which its checkpoint counts as written")
     return spark.read.schema(schema).parquet(f"{folder}/{done}")

@@ -30,8 +30,8 @@ from martwright.plans.warehouse import (
     LOAD, WAREHOUSE_COLUMNS, build_warehouse_of, enrich_with_profile, mart_income_stats_of, open_warehouse)
 from martwright.session import run_folder, run_id
 from martwright.sources.store import (
-    append_part, parts, published_version, read_epoch_log, read_epoch_version, read_latest_version, read_sink, replace_parts,
-    store_table, stream_name, write_epoch_version)
+    append_part, committed_epoch, parts, published_version, read_epoch_log, read_epoch_version, read_latest_version, read_sink,
+    replace_parts, store_table, stream_name, write_epoch_version)
 from martwright.sources.tables import read_table, scan_as_stream
 
 
@@ -103,24 +103,33 @@ def run_incident_upsert(spark: SparkSession, drop_dir: str, table: str, checkpoi
 
     The table is partitioned into buckets by id.  A batch is merged with the buckets that its ids fall into, the result is
     stored, and then takes the place of these buckets; the files of all others stay.  A batch that is repeated after a stop
-    finds its stored result and only puts it in place again.  ``buckets`` counts for a new table; an existing one keeps its number.
+    finds its stored result and only puts it in place again.  While the table is empty, a stop can lose no earlier row, so a
+    batch is put in place at once.  ``buckets`` counts for a new table; an existing one keeps its number.
     """
     stream = scan_as_stream(spark, drop_dir, "incidents", max_files_per_trigger)
-    schema = stream.schema
+    schema, results = stream.schema, f"{table}.merged"
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         held = parts(session, table, "bucket")  # such as 3_of_64
         n = int(held[0].rsplit("_", 1)[1]) if held else buckets
         bucket = F.format_string(f"%d_of_{n}", F.pmod(F.xxhash64("id"), F.lit(n)))
+
+        def put_in_place(rows: DataFrame) -> None:
+            replace_parts(rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), table, "bucket")
+
+        if not held and not committed_epoch(session, results, epoch_id):
+            put_in_place(latest_versions(batch))
+            # Nothing is left to put in place if this batch is repeated; the empty result also ties the table to this checkpoint.
+            write_epoch_version(batch.limit(0), results, epoch_id)
+            return
         batch = latest_versions(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = [r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()]
             if held:
                 before = session.read.schema(schema).parquet(table).filter(F.col("bucket").isin(*touched))
                 batch = latest_versions(before.select(*batch.columns).unionByName(batch))
-            merged = session.read.schema(schema).parquet(write_epoch_version(batch, f"{table}.merged", epoch_id))
-            replace_parts(merged.withColumn("bucket", bucket).hint("rebalance", "bucket"), table, "bucket")
+            put_in_place(session.read.schema(schema).parquet(write_epoch_version(batch, results, epoch_id)))
         finally:
             batch.unpersist()
 

@@ -13,6 +13,7 @@ from martwright.plans.warehouse import (
     accept_warehouse, build_warehouse_of, open_marts, open_warehouse, revise_warehouse, warehouse_frame)
 from martwright.sources.store import append_part, open_published, published_version
 from martwright.sources.tables import read_table, scan_as_stream
+from martwright.streaming import incidents as stream
 from martwright.streaming.incidents import run_incident_upsert, run_warehouse_extend
 
 
@@ -123,3 +124,26 @@ def test_batch_rewrites_only_its_buckets(spark, sf0001, scratch):
     for file in ("2", ".2.crc"):
         os.rename(f"{scratch}/checkpoint/commits/{file}", f"{scratch}/{file}")
     assert not diff(upsert().collect(), latest_versions(incidents).collect())
+
+
+def test_first_batch_is_written_once_and_survives_a_stop(spark, sf0001, scratch, monkeypatch):
+    incidents = read_table(spark, sf0001, "incidents")
+    expected = latest_versions(incidents).collect()
+    # A row without an id is left out; such a row is made up here, as the table has none.
+    drop(incidents.unionByName(incidents.limit(1).withColumn("id", F.lit(None).cast("bigint"))), scratch, "first")
+    real = stream.replace_parts
+
+    def stopped(rows, path, part):
+        real(rows.filter(F.col(part).startswith("3_")), path, part)
+        raise RuntimeError("stopped halfway")
+
+    def upsert(name):
+        return run_incident_upsert(spark, f"{scratch}/drops", f"{scratch}/{name}", f"{scratch}/{name}_checkpoint", buckets=8)
+
+    assert not diff(upsert("whole").collect(), expected)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/whole", f"{scratch}/whole.merged").count() == len(expected)
+    monkeypatch.setattr(stream, "replace_parts", stopped)
+    with pytest.raises(Exception, match="stopped halfway"):
+        upsert("halfway")
+    monkeypatch.setattr(stream, "replace_parts", real)
+    assert os.listdir(f"{scratch}/halfway") and not diff(upsert("halfway").collect(), expected)
