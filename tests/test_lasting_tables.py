@@ -147,3 +147,37 @@ def test_first_batch_is_written_once_and_survives_a_stop(spark, sf0001, scratch,
         upsert("halfway")
     monkeypatch.setattr(stream, "replace_parts", real)
     assert os.listdir(f"{scratch}/halfway") and not diff(upsert("halfway").collect(), expected)
+
+
+def test_later_batch_is_sorted_once_with_the_rows_held(spark, sf0001, scratch, monkeypatch):
+    incidents = read_table(spark, sf0001, "incidents")
+    real, plans = stream.write_epoch_version, []
+
+    def noted(rows, folder, epoch_id):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return real(rows, folder, epoch_id)
+
+    def upsert():
+        return run_incident_upsert(spark, f"{scratch}/drops", f"{scratch}/current", f"{scratch}/checkpoint", buckets=8)
+
+    def repeat(batch):
+        for file in (f"{batch}", f".{batch}.crc"):
+            os.rename(f"{scratch}/checkpoint/commits/{file}", f"{scratch}/{file}")
+        return upsert()
+
+    def files():
+        return sorted(os.path.join(at, name) for at, _, names in os.walk(f"{scratch}/current") for name in names if name.endswith(".parquet"))
+
+    monkeypatch.setattr(stream, "write_epoch_version", noted)
+    drop(incidents.filter("id % 3 > 0"), scratch, "first")
+    upsert()
+    assert not diff(repeat(0).collect(), latest_versions(incidents.filter("id % 3 > 0")).collect())
+    drop(incidents.filter("id % 3 < 2"), scratch, "second")
+    assert not diff(upsert().collect(), latest_versions(incidents).collect())
+    assert plans[-1].count("Aggregate") == 1
+    written = len(plans)
+    assert not diff(repeat(1).collect(), latest_versions(incidents).collect()) and len(plans) == written
+    # Rows without an id, made up here, belong to no bucket and rewrite none.
+    before = files()
+    drop(incidents.limit(5).withColumn("id", F.lit(None).cast("bigint")), scratch, "third")
+    assert not diff(upsert().collect(), latest_versions(incidents).collect()) and files() == before
